@@ -19,6 +19,7 @@ Steps, each over the whole selection at once:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,6 +108,16 @@ def _ids_in_range(ids: DataFrame, bounds) -> DataFrame:
     return ids.where(F.col("id").between(low, high))
 
 
+@dataclass
+class LoadResult:
+    """What one load wrote: its log rows, the fact rows it added and, for loads where
+    the earliest line wins, the fact rows it replaced (their earlier state)."""
+
+    log_rows: DataFrame
+    new_facts: DataFrame
+    replaced_facts: DataFrame | None = None
+
+
 def load_hours(
     spark: SparkSession,
     wh: Warehouse,
@@ -115,6 +126,76 @@ def load_hours(
     raise_on_failure: bool = True,
 ) -> DataFrame:
     """Load the selected hours from ``lines``; returns this run's log rows."""
+    return load(spark, wh, lines, selected, raise_on_failure=raise_on_failure).log_rows
+
+
+def _replace_earlier_lines(wh: Warehouse, first: DataFrame, bounds, started) -> DataFrame | None:
+    """Rows loaded earlier from a later line of their id are replaced by the earlier
+    line, so the result does not depend on the order in which files arrive. Rows
+    adopted from an earlier loader (no line number) are never replaced.
+
+    Only the date partitions holding a replaced row, before or after, are rewritten.
+    Returns the replaced fact rows as they were, or None when nothing changed.
+    """
+    stored = _ids_in_range(wh.read("raw_events"), bounds).select(
+        "id",
+        F.col("archive_hour").alias("old_hour"),
+        F.col("line_no").alias("old_line"),
+        F.col("archive_date").alias("old_date"),
+    )
+    earlier = F.struct("archive_hour", "line_no") < F.struct("old_hour", "old_line")
+    repl = wh.stage(
+        first.join(stored, "id").where(F.col("old_line").isNotNull() & earlier),
+        "replacements",
+    )
+    if repl.limit(1).count() == 0:
+        return None
+    raw_dates = repl.select(F.col("old_date").alias("archive_date")).unionByName(
+        repl.select(F.to_date("archive_hour").alias("archive_date"))
+    ).distinct()
+    raw_kept = wh.read("raw_events").join(raw_dates, "archive_date", "left_semi").join(
+        repl.select("id"), "id", "left_anti"
+    )
+    raw_new = repl.select(
+        "id",
+        "archive_hour",
+        "type",
+        "created_at",
+        F.col("doc").alias("raw_event"),
+        F.lit(started).alias("ingested_at"),
+        "line_no",
+        F.to_date("archive_hour").alias("archive_date"),
+    )
+    wh.replace_partitions("raw_events", wh.stage(raw_kept.unionByName(raw_new), "raw-replaced"))
+
+    old_facts = wh.stage(
+        _ids_in_range(wh.read("events"), bounds).join(repl.select("id"), "id", "left_semi"), "facts-replaced"
+    )
+    fact_dates = old_facts.select("event_date").unionByName(
+        repl.select(F.to_date("created_at").alias("event_date"))
+    ).distinct()
+    fact_kept = wh.read("events").join(fact_dates, "event_date", "left_semi").join(
+        repl.select("id"), "id", "left_anti"
+    )
+    fact_new = repl.select(*fact_columns(F.col("doc")), F.to_date("created_at").alias("event_date"))
+    wh.replace_partitions("events", wh.stage(fact_kept.unionByName(fact_new), "facts-merged"))
+    return old_facts
+
+
+def load(
+    spark: SparkSession,
+    wh: Warehouse,
+    lines: DataFrame,
+    selected: DataFrame,
+    raise_on_failure: bool = True,
+    earliest_line_wins: bool = False,
+) -> LoadResult:
+    """Load the selected hours from ``lines``.
+
+    With ``earliest_line_wins`` an id loaded earlier from a later line is replaced
+    by an earlier line arriving now (used by the continuous load, where files may
+    arrive out of hour order); otherwise stored rows never change.
+    """
     started = datetime.now(timezone.utc)
     hours = wh.stage(selected.select("archive_hour").distinct(), "hours")
     hour_lines = lines.withColumn("_hour", J.archive_hour(F.col("archive_file"))).join(
@@ -165,6 +246,7 @@ def load_hours(
 
     first = wh.stage(first_lines(with_hour_verdict(staged, stats)), "first-lines")
     bounds = tuple(first.agg(F.min("id"), F.max("id")).first())
+    replaced = _replace_earlier_lines(wh, first, bounds, started) if earliest_line_wins else None
 
     stored_raw_ids = _ids_in_range(wh.read("raw_events").select("id"), bounds)
     new_raw = wh.stage(
@@ -226,7 +308,7 @@ def load_hours(
     failed = [r.archive_hour for r in log_rows.where(F.col("status") == "failed").select("archive_hour").collect()]
     if failed and raise_on_failure:
         raise IngestFailed(failed, log_rows)
-    return log_rows
+    return LoadResult(log_rows, new_fact, replaced)
 
 
 def ingest(

@@ -418,3 +418,26 @@ def repo_star_growth_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_active_developers(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.approx_daily_active_developers(_snap(spark, data_dir).events())
+
+
+# The warehouse as a whole.
+
+
+def warehouse_init(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create tables and named views twice over an adopted snapshot (idempotence),
+    and list them with their row counts."""
+    from eventide.jobs import refresh
+
+    root = session.new_run_dir(spark, "init")
+    ingest_job.adopt_snapshot(spark, root, data_dir)
+    refresh.init_catalog(spark, root, _snap(spark, data_dir).as_of)
+    return refresh.init_catalog(spark, root, _snap(spark, data_dir).as_of)
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hourly run over an adopted snapshot: every report at one as_of."""
+    from eventide.jobs import refresh
+
+    snap = _snap(spark, data_dir)
+    wh = _warehouse(spark, data_dir, "refresh")
+    return refresh.refresh(spark, wh, snap.lines, snap.as_of)
