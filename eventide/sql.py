@@ -1,3 +1,5 @@
-"""DuckDB statements that state some report results independently of Spark."""
+"""DuckDB statements, by report name, that state results independently of Spark."""
 
-ORACLES: dict[str, str] = {}
+from eventide.plans.duckdb_sql import ORACLES
+
+__all__ = ["ORACLES"]
