@@ -70,7 +70,8 @@ def adopt_snapshot(spark: SparkSession, root: str, data_dir: str) -> Warehouse:
     load log and its push details."""
     wh = init_warehouse(spark, root)
     stored = stored_raw_documents(tables.raw_events(spark, data_dir))
-    raw = wh.stage(
+    wh.append(
+        "raw_events",
         stored.select(
             "id",
             "archive_hour",
@@ -81,9 +82,8 @@ def adopt_snapshot(spark: SparkSession, root: str, data_dir: str) -> Warehouse:
             "line_no",
             F.to_date("archive_hour").alias("archive_date"),
         ),
-        "adopt-raw",
     )
-    wh.append("raw_events", raw)
+    raw = wh.read("raw_events")
     wh.append(
         "events",
         raw.select(*fact_columns(F.col("raw_event")), F.to_date("created_at").alias("event_date")),

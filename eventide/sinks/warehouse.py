@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,18 +79,21 @@ class Warehouse:
         return fs.exists(p)
 
     def stored_columns(self, name: str) -> list[str]:
-        return self.spark.read.parquet(self.path(name)).columns
+        """Columns of the table's files; an empty table has all its columns."""
+        try:
+            return self.spark.read.parquet(self.path(name)).columns
+        except AnalysisException:
+            return [f.name for f in TABLES[name][0].fields]
 
     def create(self, name: str) -> None:
-        """Create an empty table if it is missing; an existing table is left alone."""
-        if self.exists(name):
-            return
-        schema, parts = TABLES[name]
-        empty = self.spark.createDataFrame([], schema)
-        writer = empty.write.mode("append")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(name))
+        """Create an empty table if it is missing; an existing table is left alone.
+
+        A table is its folder; an empty folder reads as an empty table because every
+        read passes the table's schema.
+        """
+        fs, p = self._fs_path(self.path(name))
+        if not fs.exists(p):
+            fs.mkdirs(p)
 
     def read(self, name: str) -> DataFrame:
         schema, _ = TABLES[name]

@@ -78,8 +78,7 @@ class Snapshot:
     def push_details_after_upsert(self) -> DataFrame:
         """The given push detail table with every event of R re-extracted (last write wins)."""
         new = self.details("PushEvent").drop("event_date")
-        old = self.given_push_details.join(new.select("event_id"), "event_id", "left_anti")
-        return old.unionByName(new)
+        return last_write_wins(self.given_push_details, new, "event_id")
 
     def detail_tables_before_backfill(self) -> dict[str, DataFrame]:
         """Detail tables as they stand before any backfill: push as given, others empty."""
@@ -92,6 +91,18 @@ class Snapshot:
         return out
 
 
+def last_write_wins(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Rows of ``new`` replace rows of ``old`` with the same key; other rows stay.
+
+    One union and one aggregate on the key: each input is read once, and the
+    aggregate keeps, per key, the row of the newest write.
+    """
+    tagged = old.withColumn("_write", F.lit(0)).unionByName(new.withColumn("_write", F.lit(1)))
+    cols = [c for c in new.columns]
+    picked = tagged.groupBy(key).agg(F.max_by(F.struct(*[c for c in cols if c != key]), "_write").alias("r"))
+    return picked.select(key, "r.*").select(cols)
+
+
 def raw_for_output(raw: DataFrame) -> DataFrame:
     """R with the document as JSON text, in the raw table's column order."""
     return raw.select("id", "archive_hour", "type", "created_at", "raw_event", "ingested_at")
