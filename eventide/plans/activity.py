@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.plans.common import distinct_count, instant, trailing
+from eventide.plans.metrics import approx_distinct
 
 AsOf = datetime | str | None
 
@@ -229,10 +230,10 @@ def repo_star_growth_daily(events: DataFrame) -> DataFrame:
     return daily.withColumn("cumulative_star_count", F.sum("star_count").over(running))
 
 
-def approx_daily_active_developers(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Daily events (exact) with HyperLogLog++ estimates of developers and repositories."""
+def approx_daily_active_developers(events: DataFrame) -> DataFrame:
+    """Daily events (exact) with HLL-sketch estimates of developers and repositories."""
     return events.groupBy(_date()).agg(
         F.count(F.lit(1)).alias("event_count"),
-        F.approx_count_distinct("actor_id", rsd).alias("approx_developer_count"),
-        F.approx_count_distinct("repo_id", rsd).alias("approx_repo_count"),
+        approx_distinct("actor_id").alias("approx_developer_count"),
+        approx_distinct("repo_id").alias("approx_repo_count"),
     )

@@ -228,17 +228,25 @@ def filtered_top_repos(
     return top_active_repos_24h(filtered, as_of, k)
 
 
-def approx_active_repos_24h(
-    events: DataFrame, as_of: AsOf = None, k: int = LEADERBOARD_SIZE, rsd: float = 0.01
-) -> DataFrame:
-    """Leaderboard with HyperLogLog++ developer counts, for windows too large for
-    exact distinct counts. The ranking uses only exact columns."""
+def approx_distinct(col: str, lg_config_k: int = 14):
+    """Estimated distinct count of non-null values with a DataSketches HLL sketch.
+
+    Small sets are counted exactly (the sketch keeps a coupon list until it grows);
+    with 2**14 buckets the relative error is about 0.8%. Sketches are mergeable, so
+    partial sketches combine map-side and no group is ever gathered whole.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_config_k))
+
+
+def approx_active_repos_24h(events: DataFrame, as_of: AsOf = None, k: int = LEADERBOARD_SIZE) -> DataFrame:
+    """Leaderboard with estimated developer counts, for windows too large for exact
+    distinct counts. The ranking uses only exact columns."""
     grouped = (
         events.where(trailing(as_of) & F.col("repo_id").isNotNull())
         .groupBy("repo_id", "repo_name")
         .agg(
             F.count(F.lit(1)).alias("event_count"),
-            F.approx_count_distinct("actor_id", rsd).alias("approx_developer_count"),
+            approx_distinct("actor_id").alias("approx_developer_count"),
             F.max("created_at").alias("latest_event_at"),
         )
     )
