@@ -29,7 +29,7 @@ from eventide import schemas
 from eventide.functions import json_fields as J
 from eventide.operators.first_write import first_lines, stored_raw_documents, with_hour_verdict
 from eventide.operators.projection import fact_columns
-from eventide.operators.validation import validate
+from eventide.operators.validation import per_hour, validate
 from eventide.plans.landing import incremental_skip, landed_hours
 from eventide.sinks.warehouse import Warehouse
 from eventide.sources import tables
@@ -199,7 +199,7 @@ def load(
     started = datetime.now(timezone.utc)
     hours = wh.stage(selected.select("archive_hour").distinct(), "hours")
     hour_lines = lines.withColumn("_hour", J.archive_hour(F.col("archive_file"))).join(
-        hours.withColumnRenamed("archive_hour", "_hour"), "_hour", "left_semi"
+        per_hour(hours.withColumnRenamed("archive_hour", "_hour")), "_hour", "left_semi"
     ).drop("_hour")
 
     validated = validate(hour_lines).select(
@@ -230,7 +230,7 @@ def load(
     quarantined = (
         staged.dropDuplicates(["archive_file", "line_no"])
         .where(F.col("reject_reason").isNotNull())
-        .join(stats.select("archive_hour", F.col("line_count").alias("lines_in_hour")), "archive_hour")
+        .join(per_hour(stats.select("archive_hour", F.col("line_count").alias("lines_in_hour"))), "archive_hour")
         .select(
             "archive_file",
             "line_no",
@@ -353,12 +353,12 @@ def quarantine_all(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> Data
         "quarantine",
     )
     wh.append("quarantine", bad)
-    per_hour = bad.groupBy("archive_hour").agg(
+    hour_rows = bad.groupBy("archive_hour").agg(
         F.first("lines_in_hour").alias("lines_in_hour"),
         F.count(F.lit(1)).alias("rejected"),
         F.min_by(F.struct("archive_file", "line_no", "reject_reason"), F.col("line_no")).alias("first"),
     )
-    failed = per_hour.select(
+    failed = hour_rows.select(
         "archive_hour",
         J.archive_file(F.col("archive_hour")).alias("archive_url"),
         F.lit("failed").alias("status"),

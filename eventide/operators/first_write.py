@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import json_fields as J
 from eventide.operators.projection import event_type
-from eventide.operators.validation import hour_status, validate
+from eventide.operators.validation import hour_status, per_hour, validate
 from eventide.sources.archive import spread
 
 FIRST_COLUMNS = ["id", "archive_hour", "line_no", "archive_file", "type", "created_at", "doc"]
@@ -23,7 +23,7 @@ FIRST_COLUMNS = ["id", "archive_hour", "line_no", "archive_file", "type", "creat
 def with_hour_verdict(validated: DataFrame, hours: DataFrame | None = None) -> DataFrame:
     """Validated lines with ``loadable``: the line is valid and so is its whole hour."""
     status = hours if hours is not None else hour_status(validated)
-    flagged = validated.join(status.select("archive_hour", "hour_valid"), "archive_hour", "left")
+    flagged = validated.join(per_hour(status.select("archive_hour", "hour_valid")), "archive_hour", "left")
     loadable = F.col("reject_reason").isNull() & F.coalesce(F.col("hour_valid"), F.lit(False))
     return flagged.withColumn("loadable", loadable)
 

@@ -65,10 +65,21 @@ def hour_status(validated: DataFrame) -> DataFrame:
     ).withColumn("hour_valid", F.col("rejected_count") == 0)
 
 
+def per_hour(table: DataFrame) -> DataFrame:
+    """Mark a table keyed by archive hour for broadcast.
+
+    Such a table has at most one row per hour of the archive span (24 per day), so
+    its size is bounded by the span, not by the number of events. Broadcasting it
+    keeps the line-level side from being shuffled on the hour, which would put a
+    hot hour file in a single task.
+    """
+    return F.broadcast(table)
+
+
 def line_validation(lines: DataFrame) -> DataFrame:
     """One row per non-blank line with its verdict and its hour's verdict."""
     validated = validate(lines)
-    hours = hour_status(validated).select("archive_hour", "hour_valid")
+    hours = per_hour(hour_status(validated).select("archive_hour", "hour_valid"))
     per_line = validated.dropDuplicates(["archive_file", "line_no"])
     return per_line.join(hours, "archive_hour", "left").select(
         "archive_file",
@@ -84,7 +95,7 @@ def line_validation(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Rejected lines with their reason and the number of non-blank lines of the file."""
     validated = validate(lines)
-    hours = hour_status(validated).select("archive_hour", F.col("line_count").alias("lines_in_hour"))
+    hours = per_hour(hour_status(validated).select("archive_hour", F.col("line_count").alias("lines_in_hour")))
     bad = validated.dropDuplicates(["archive_file", "line_no"]).where(F.col("reject_reason").isNotNull())
     return bad.join(hours, "archive_hour", "left").select(
         "archive_file",
