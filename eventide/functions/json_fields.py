@@ -31,8 +31,12 @@ def blank(line: Column) -> Column:
 
 
 def scrub_nul(text: Column) -> Column:
-    """Remove NUL escapes from JSON text, keeping escaped backslashes."""
-    return F.regexp_replace(text, NUL_ESCAPE_PATTERN, "$1")
+    """Remove NUL escapes from JSON text, keeping escaped backslashes.
+
+    Almost no line holds one, so the regular expression only runs on lines where a
+    plain substring search finds the escape text.
+    """
+    return F.when(text.contains("\\u0000"), F.regexp_replace(text, NUL_ESCAPE_PATTERN, "$1")).otherwise(text)
 
 
 def nul_count(text: Column, scrubbed: Column) -> Column:
