@@ -71,14 +71,17 @@ def landing_table_stream(spark: SparkSession, landing_dir: str, max_files_per_tr
 
 
 def hour_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Gzip JSON-lines hour files as they land, oldest first."""
+    """Gzip JSON-lines hour files as they land, oldest first.
+
+    Line numbers are taken per micro-batch (see :func:`load_batch`), where the batch
+    is a plain scan of whole files.
+    """
     reader = spark.readStream.format("text").option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.load(landing_dir)
     return raw.select(
         F.col("_metadata.file_name").alias("archive_file"),
-        F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
@@ -141,7 +144,13 @@ def _update_live_feed(wh: Warehouse, new: DataFrame, replaced_ids: DataFrame | N
 
 
 def load_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> None:
-    """Load one micro-batch of landing lines and update the report tables."""
+    """Load one micro-batch of landing lines and update the report tables.
+
+    Batches of raw hour files carry no line numbers yet; they are taken directly on
+    the batch's scan, where they increase down each file.
+    """
+    if "line_no" not in batch.columns:
+        batch = batch.select("archive_file", F.monotonically_increasing_id().alias("line_no"), "line", "landed_at")
     hours = batch.select(J.archive_hour(F.col("archive_file")).alias("archive_hour")).distinct()
     result = ingest_job.load(spark, wh, batch, hours, raise_on_failure=False, earliest_line_wins=True)
     replaced_ids = result.replaced_facts.select("id") if result.replaced_facts is not None else None
