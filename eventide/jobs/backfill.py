@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from eventide import schemas
 from eventide.operators.projection import detail_rows
 from eventide.sinks.warehouse import Warehouse
+from eventide.snapshot import last_write_wins
 
 
 class OrphanDetailRows(RuntimeError):
@@ -35,11 +36,18 @@ def replay_scan(raw: DataFrame, types: list[str], limit: int | None = None) -> D
 
 
 def upsert_by_event_id(wh: Warehouse, table: str, new: DataFrame) -> None:
-    """Replace rows with the same ``event_id``, keep all other rows."""
+    """Replace rows with the same ``event_id``, keep all other rows.
+
+    When no stored row shares a date partition with the new rows, they are simply
+    appended; otherwise the touched partitions are rebuilt (newest write per
+    ``event_id``), staged, and swapped in with a dynamic partition overwrite.
+    """
     touched = new.select("event_date").distinct()
     old = wh.read(table).join(touched, "event_date", "left_semi")
-    kept = old.join(new.select("event_id"), "event_id", "left_anti")
-    merged = wh.stage(kept.unionByName(new), f"upsert-{table}")
+    if old.limit(1).count() == 0:
+        wh.append(table, new)
+        return
+    merged = wh.stage(last_write_wins(old, new, "event_id"), f"upsert-{table}")
     wh.replace_partitions(table, merged)
 
 

@@ -248,8 +248,13 @@ def load(
     bounds = tuple(first.agg(F.min("id"), F.max("id")).first())
     replaced = _replace_earlier_lines(wh, first, bounds, started) if earliest_line_wins else None
 
+    # The new ids and their hours are staged first (narrow rows) for the counts; the
+    # append then writes the same anti-join once. The append job reads the table as
+    # it was before its own commit, so both see the same stored ids.
     stored_raw_ids = _ids_in_range(wh.read("raw_events").select("id"), bounds)
-    new_raw = wh.stage(
+    new_raw = wh.stage(first.select("id", "archive_hour").join(stored_raw_ids, "id", "left_anti"), "new-raw-ids")
+    wh.append(
+        "raw_events",
         first.join(stored_raw_ids, "id", "left_anti").select(
             "id",
             "archive_hour",
@@ -260,21 +265,22 @@ def load(
             "line_no",
             F.to_date("archive_hour").alias("archive_date"),
         ),
-        "new-raw",
     )
-    wh.append("raw_events", new_raw)
 
     stored_fact_ids = _ids_in_range(wh.read("events").select("id"), bounds)
-    new_fact = wh.stage(
+    new_fact_ids = wh.stage(
+        first.select("id", "archive_hour").join(stored_fact_ids, "id", "left_anti"), "new-fact-ids"
+    )
+    wh.append(
+        "events",
         first.join(stored_fact_ids, "id", "left_anti").select(
-            "archive_hour", *fact_columns(F.col("doc")), F.to_date("created_at").alias("event_date")
+            *fact_columns(F.col("doc")), F.to_date("created_at").alias("event_date")
         ),
-        "new-facts",
     )
-    wh.append("events", new_fact)
+    new_fact = _ids_in_range(wh.read("events"), bounds).join(new_fact_ids.select("id"), "id", "left_semi")
 
     raw_counts = new_raw.groupBy("archive_hour").agg(F.count(F.lit(1)).alias("raw_inserted"))
-    fact_counts = new_fact.groupBy("archive_hour").agg(F.count(F.lit(1)).alias("inserted"))
+    fact_counts = new_fact_ids.groupBy("archive_hour").agg(F.count(F.lit(1)).alias("inserted"))
     has_file = F.col("line_count").isNotNull()
     ok = has_file & F.col("hour_valid")
     reason = F.when(~has_file, F.lit("no archive file for this hour")).otherwise(
