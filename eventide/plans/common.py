@@ -38,6 +38,12 @@ def since_local_midnight(as_of: datetime | str | None, zone: str = REPORT_ZONE)
     return F.col("created_at") >= start
 
 
+def whole_seconds(later: Column, earlier: Column) -> Column:
+    """``later - earlier`` in whole seconds, from the exact microsecond difference,
+    truncated toward zero."""
+    return ((F.unix_micros(later) - F.unix_micros(earlier)) / 1_000_000).cast("bigint")
+
+
 def distinct_count(name: str) -> Column:
     """Exact distinct count of non-null values."""
     return F.count_distinct(F.col(name))

@@ -34,6 +34,10 @@ def _string_only(doc: str, path: str) -> str:
     return f"(CASE WHEN json_type({doc}, '{path}') = 'VARCHAR' THEN {_text(doc, path)} END)"
 
 
+def _whole_seconds(later: str, earlier: str) -> str:
+    return f"CAST(trunc((epoch_us({later}) - epoch_us({earlier})) / 1000000.0) AS BIGINT)"
+
+
 def _utc_hour(ts: str) -> str:
     return f"timezone('UTC', date_trunc('hour', timezone('UTC', {ts})))"
 
@@ -359,8 +363,8 @@ WITH files AS (
     SELECT archive_file, min(landed_at) AS landed_at FROM archive_lines GROUP BY archive_file
 )
 SELECT f.archive_file, {_FILE_HOUR} AS archive_hour, f.landed_at,
-       CAST(epoch(f.landed_at) - epoch({_FILE_HOUR} + INTERVAL 1 HOUR) AS BIGINT) AS landing_lag_seconds,
-       CAST(epoch(g.finished_at) - epoch(f.landed_at) AS BIGINT) AS load_lag_seconds
+       {_whole_seconds('f.landed_at', _FILE_HOUR + ' + INTERVAL 1 HOUR')} AS landing_lag_seconds,
+       {_whole_seconds('g.finished_at', 'f.landed_at')} AS load_lag_seconds
 FROM files f LEFT JOIN ingest_log g ON g.archive_hour = {_FILE_HOUR} AND g.status = 'success'
 """
 
@@ -373,12 +377,11 @@ LEFT JOIN ingest_log g USING (archive_hour)
 WHERE (g.status IS NULL OR g.status <> 'success') AND (h.archive_hour IS NULL OR NOT h.hour_valid)
 """
 
-LATE_AND_EARLY_LINES = EVENT_TABLES + """
+LATE_AND_EARLY_LINES = EVENT_TABLES + f"""
 SELECT archive_hour, count(*) AS line_count,
        count(*) FILTER (WHERE created_at < archive_hour) AS late_count,
        count(*) FILTER (WHERE created_at >= archive_hour + INTERVAL 1 HOUR) AS early_count,
-       CAST(max(CASE WHEN created_at < archive_hour THEN floor(epoch(archive_hour) - epoch(created_at)) END) AS BIGINT)
-           AS max_late_seconds
+       max(CASE WHEN created_at < archive_hour THEN {_whole_seconds('archive_hour', 'created_at')} END) AS max_late_seconds
 FROM validated WHERE reject_reason IS NULL GROUP BY archive_hour
 HAVING count(*) FILTER (WHERE created_at < archive_hour) > 0
     OR count(*) FILTER (WHERE created_at >= archive_hour + INTERVAL 1 HOUR) > 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from eventide.functions import json_fields as J
 from eventide.operators.first_write import stored_raw_documents
 from eventide.operators.validation import hour_status, validate
-from eventide.plans.common import instant
+from eventide.plans.common import instant, whole_seconds
 
 
 def _valid_lines(lines: DataFrame, columns: list) -> DataFrame:
@@ -72,7 +72,7 @@ def late_event_report(lines: DataFrame) -> DataFrame:
     valid = _valid_lines(lines, ["archive_file", "line_no", "archive_hour", "created_at"])
     hour_end = F.col("archive_hour") + F.expr("INTERVAL 1 HOUR")
     late = F.col("created_at") < F.col("archive_hour")
-    lag = F.unix_seconds("archive_hour") - F.unix_seconds("created_at")
+    lag = whole_seconds(F.col("archive_hour"), F.col("created_at"))
     return (
         valid.groupBy("archive_hour")
         .agg(
@@ -95,8 +95,8 @@ def landed_files(lines: DataFrame) -> DataFrame:
 def ingest_lag_monitor(lines: DataFrame, log: DataFrame) -> DataFrame:
     files = landed_files(lines)
     done = log.where(F.col("status") == "success").select("archive_hour", "finished_at")
-    landing_lag = F.unix_seconds("landed_at") - F.unix_seconds(F.col("archive_hour") + F.expr("INTERVAL 1 HOUR"))
-    load_lag = F.unix_seconds("finished_at") - F.unix_seconds("landed_at")
+    landing_lag = whole_seconds(F.col("landed_at"), F.col("archive_hour") + F.expr("INTERVAL 1 HOUR"))
+    load_lag = whole_seconds(F.col("finished_at"), F.col("landed_at"))
     return files.join(done, "archive_hour", "left").select(
         "archive_file",
         "archive_hour",
