@@ -97,6 +97,8 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "repo_commit_daily_trend": lambda t: activity.repo_commit_daily_trend(t.detail("PushEvent")),
     "repo_star_growth_daily": lambda t: activity.repo_star_growth_daily(t.events()),
     "pr_change_volume_by_repo": lambda t: activity.pr_change_volume_by_repo(t.detail("PullRequestEvent")),
+    "pull_request_lifecycle": lambda t: activity.pull_request_lifecycle(t.detail("PullRequestEvent")),
+    "repo_owner_activity_24h": lambda t: activity.repo_owner_activity_24h(t.events(True), t.as_of),
 }
 
 

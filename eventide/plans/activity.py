@@ -237,3 +237,39 @@ def approx_daily_active_developers(events: DataFrame) -> DataFrame:
         approx_distinct("actor_id").alias("approx_developer_count"),
         approx_distinct("repo_id").alias("approx_repo_count"),
     )
+
+
+def pull_request_lifecycle(pulls: DataFrame) -> DataFrame:
+    """Per pull request id: its repository and number from its earliest event, when it
+    was first opened and first closed, when it merged, and how many events it had."""
+    first = F.struct("created_at", "event_id")
+    return (
+        pulls.where(F.col("pull_request_id").isNotNull())
+        .groupBy("pull_request_id")
+        .agg(
+            F.min_by("repo_id", first).alias("repo_id"),
+            F.min_by("pull_request_number", first).alias("pull_request_number"),
+            F.min(F.when(F.col("action") == "opened", F.col("created_at"))).alias("opened_at"),
+            F.min(F.when(F.col("action") == "closed", F.col("created_at"))).alias("closed_at"),
+            F.max("merged_at").alias("merged_at"),
+            F.count(F.lit(1)).alias("event_count"),
+        )
+    )
+
+
+def repo_owner_activity_24h(events: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Owners (the part of the repository name before '/') ranked by trailing-24-hour
+    events, with their active repositories and developers."""
+    owner = F.when(F.instr("repo_name", "/") > 0, F.substring_index("repo_name", "/", 1))
+    return (
+        events.where(trailing(as_of))
+        .select(owner.alias("repo_owner"), "repo_id", "actor_id")
+        .where(F.col("repo_owner").isNotNull())
+        .groupBy("repo_owner")
+        .agg(
+            F.count(F.lit(1)).alias("event_count"),
+            distinct_count("repo_id").alias("repo_count"),
+            distinct_count("actor_id").alias("developer_count"),
+        )
+        .orderBy(F.desc("event_count"), "repo_owner")
+    )

@@ -441,3 +441,12 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = _snap(spark, data_dir)
     wh = _warehouse(spark, data_dir, "refresh")
     return refresh.refresh(spark, wh, snap.lines, snap.as_of)
+
+
+def pull_request_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.pull_request_lifecycle(_snap(spark, data_dir).details("PullRequestEvent"))
+
+
+def repo_owner_activity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
+    snap = _snap(spark, data_dir)
+    return activity.repo_owner_activity_24h(snap.events(), snap.as_of)

@@ -290,3 +290,46 @@ def test_refresh_runs_every_report(spark, small_dir):
     assert out["latest_events"] == 200
     tables = {(r["name"], r["kind"]) for r in rows(q.warehouse_init(spark, small_dir))}
     assert ("events", "table") in tables and ("top_active_repos_24h", "view") in tables
+
+
+def test_pull_request_lifecycle(spark, small_dir, model):
+    by_pr = defaultdict(list)
+    for d in _details(model, "PullRequestEvent"):
+        if d["pull_request_id"] is not None:
+            by_pr[d["pull_request_id"]].append(d)
+    expected = []
+    for pr, ds in by_pr.items():
+        first = min(ds, key=lambda d: (d["created_at"], d["event_id"]))
+        opened = [d["created_at"] for d in ds if d["action"] == "opened"]
+        closed = [d["created_at"] for d in ds if d["action"] == "closed"]
+        merged = [d["merged_at"] for d in ds if d["merged_at"] is not None]
+        expected.append(
+            {
+                "pull_request_id": pr,
+                "repo_id": first["repo_id"],
+                "pull_request_number": first["pull_request_number"],
+                "opened_at": min(opened) if opened else None,
+                "closed_at": min(closed) if closed else None,
+                "merged_at": max(merged) if merged else None,
+                "event_count": len(ds),
+            }
+        )
+    assert_same(rows(q.pull_request_lifecycle(spark, small_dir)), expected, ("pull_request_id",))
+
+
+def test_repo_owner_activity(spark, small_dir, model):
+    owners = defaultdict(list)
+    for e in model.events():
+        name = e["repo_name"]
+        if e["created_at"] >= WINDOW and name is not None and "/" in name:
+            owners[name.split("/", 1)[0]].append(e)
+    expected = [
+        {
+            "repo_owner": o,
+            "event_count": len(es),
+            "repo_count": _distinct(e["repo_id"] for e in es),
+            "developer_count": _distinct(e["actor_id"] for e in es),
+        }
+        for o, es in owners.items()
+    ]
+    assert_same(rows(q.repo_owner_activity_24h(spark, small_dir)), expected, ("repo_owner",))
