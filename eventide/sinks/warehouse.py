@@ -46,6 +46,18 @@ ROLLUP_DAILY_DEVELOPER = T.StructType(
     ]
 )
 
+#: name -> sort key inside each file. Files ordered by key keep Parquet min/max
+#: statistics narrow, so a range predicate on the key (the stored-id check of a load)
+#: skips row groups.
+SORT_KEYS: dict[str, list[str]] = {
+    "raw_events": ["id"],
+    "events": ["id"],
+    "ingest_log": ["archive_hour"],
+    "quarantine": ["archive_file", "line_no"],
+    "daily_repo_activity": ["repo_id"],
+    "daily_developer_activity": ["actor_id"],
+}
+
 #: name -> (schema, partition columns)
 TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "raw_events": (schemas.RAW_EVENTS, ["archive_date"]),
@@ -57,6 +69,7 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
 }
 for _type, (_name, _schema) in schemas.DETAIL_TABLES.items():
     TABLES[_name] = (_schema, ["event_date"])
+    SORT_KEYS[_name] = ["event_id"]
 
 
 class Warehouse:
@@ -107,9 +120,18 @@ class Warehouse:
             )
         return df
 
-    def append(self, name: str, df: DataFrame) -> None:
+    def _shaped(self, name: str, df: DataFrame) -> DataFrame:
+        """Rows in the table's column order and types, sorted inside each task by
+        partition columns and then the table's key (one open file at a time, and
+        narrow statistics on the key)."""
         schema, parts = TABLES[name]
         out = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        order = [*parts, *SORT_KEYS.get(name, [])]
+        return out.sortWithinPartitions(*order) if order else out
+
+    def append(self, name: str, df: DataFrame) -> None:
+        schema, parts = TABLES[name]
+        out = self._shaped(name, df)
         writer = out.write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)
@@ -118,14 +140,14 @@ class Warehouse:
     def replace_partitions(self, name: str, df: DataFrame) -> None:
         """Overwrite exactly the partitions present in ``df`` (dynamic overwrite)."""
         schema, parts = TABLES[name]
-        out = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        out = self._shaped(name, df)
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(
             self.path(name)
         )
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         schema, parts = TABLES[name]
-        out = df.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        out = self._shaped(name, df)
         writer = out.write.mode("overwrite")
         if parts:
             writer = writer.partitionBy(*parts)

@@ -33,7 +33,7 @@ from eventide.functions import json_fields as J
 from eventide.jobs import ingest as ingest_job
 from eventide.plans.common import FEED_SIZE
 from eventide.plans.metrics import FEED_COLUMNS
-from eventide.sinks.warehouse import TABLES, Warehouse
+from eventide.sinks.warehouse import SORT_KEYS, TABLES, Warehouse
 
 HOURLY_TREND = T.StructType(
     [
@@ -53,6 +53,8 @@ REPO_STARS = T.StructType(
 )
 LIVE_FEED = T.StructType([f for f in schemas.EVENTS.fields if f.name in FEED_COLUMNS])
 
+SORT_KEYS.setdefault("hourly_trend", ["event_hour"])
+SORT_KEYS.setdefault("repo_stars", ["repo_id"])
 TABLES.setdefault("hourly_trend", (HOURLY_TREND, ["event_date"]))
 TABLES.setdefault("repo_stars", (REPO_STARS, []))
 TABLES.setdefault("live_feed", (LIVE_FEED, []))
