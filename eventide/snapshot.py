@@ -103,14 +103,5 @@ def last_write_wins(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return picked.select(key, "r.*").select(cols)
 
 
-def raw_for_output(raw: DataFrame) -> DataFrame:
-    """R with the document as JSON text, in the raw table's column order."""
-    return raw.select("id", "archive_hour", "type", "created_at", "raw_event", "ingested_at")
-
-
 def drop_partition_column(df: DataFrame) -> DataFrame:
     return df.drop("event_date") if "event_date" in df.columns else df
-
-
-def with_date(df: DataFrame) -> DataFrame:
-    return df.withColumn("event_date", F.to_date("created_at"))
