@@ -69,17 +69,12 @@ def backfill(
     if orphans.limit(1).count() > 0:
         raise OrphanDetailRows("raw events without a fact row; load the fact table first")
 
-    written = {}
     for event_type in chosen:
         table, _ = schemas.DETAIL_TABLES[event_type]
-        new = wh.stage(detail_rows(rows, event_type), f"detail-{table}")
-        upsert_by_event_id(wh, table, new)
-        written[event_type] = new
-    counts = None
-    for event_type in schemas.SUPPORTED_TYPES:
-        n = written[event_type].agg(F.count(F.lit(1)).alias("rows_written")) if event_type in written else (
-            spark.range(1).select(F.lit(0).cast("bigint").alias("rows_written"))
-        )
-        n = n.select(F.lit(event_type).alias("event_type"), "rows_written")
-        counts = n if counts is None else counts.unionByName(n)
+        upsert_by_event_id(wh, table, detail_rows(rows, event_type))
+    per_type = rows.groupBy("type").agg(F.count(F.lit(1)).alias("rows_written"))
+    names = spark.range(1).select(F.explode(F.array(*[F.lit(t) for t in schemas.SUPPORTED_TYPES])).alias("event_type"))
+    counts = names.join(
+        per_type.where(F.col("type").isin(*chosen)).withColumnRenamed("type", "event_type"), "event_type", "left"
+    ).select("event_type", F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"))
     return counts
