@@ -51,15 +51,34 @@ def archive_scan(lines: DataFrame) -> DataFrame:
     return scan_lines(lines).dropDuplicates(["archive_file", "line_no"])
 
 
-def read_hour_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+#: Hour files above this compressed size are parsed by many tasks, not one.
+LARGE_HOUR_FILE_BYTES = 256 * 1024 * 1024
+
+
+def read_hour_files(
+    spark: SparkSession, paths: list[str] | str, large_file_bytes: int = LARGE_HOUR_FILE_BYTES
+) -> DataFrame:
     """Read gzip JSON-lines hour files as landing lines.
 
     ``landed_at`` is the file's modification time, the moment it arrived in storage.
+    Gzip cannot be split, so each file is decompressed by one task. Lines of files
+    larger than ``large_file_bytes`` (a burst hour can hold a large share of all
+    lines) are then redistributed round-robin, so their parsing is spread over the
+    cluster; smaller files are parsed where they are read. Line numbers are taken on
+    the scan, before any redistribution, so they follow line order inside a file.
     """
-    raw = spark.read.format("text").load(paths)
-    return raw.select(
-        F.col("_metadata.file_name").alias("archive_file"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-    )
+
+    def scan() -> DataFrame:
+        raw = spark.read.format("text").load(paths)
+        return raw.select(
+            F.col("_metadata.file_name").alias("archive_file"),
+            F.monotonically_increasing_id().alias("line_no"),
+            F.col("value").alias("line"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.col("_metadata.file_size").alias("file_size"),
+        )
+
+    small = scan().where(F.col("file_size") <= large_file_bytes).drop("file_size")
+    large = scan().where(F.col("file_size") > large_file_bytes).drop("file_size")
+    spread_large = large.repartition(spark.sparkContext.defaultParallelism)
+    return small.unionByName(spread_large)

@@ -53,3 +53,18 @@ def test_gzip_hour_files_stream(spark):
     assert raw[7] == datetime(2024, 1, 30, 4, tzinfo=timezone.utc)
     stars = rows(wh.read("hourly_trend"))
     assert sorted((r["event_hour"].hour, r["event_count"]) for r in stars) == [(4, 1), (5, 1)]
+
+
+def test_large_hour_files_are_spread_and_keep_line_order(spark):
+    folder = tempfile.mkdtemp(prefix="hours-", dir="/tmp")
+    docs = [_doc(100 + i, 3, f"u{i}") for i in range(50)] + [_doc(100, 3, "copy")]
+    _write_hour(folder, "2024-01-30-3.json.gz", docs)
+    _write_hour(folder, "2024-01-30-4.json.gz", [_doc(1, 4, "small")])
+    lines = read_hour_files(spark, folder, large_file_bytes=200)
+    got = rows(lines.select("archive_file", "line_no", "line"))
+    big = sorted((r for r in got if r["archive_file"] == "2024-01-30-3.json.gz"), key=lambda r: r["line_no"])
+    assert [json.loads(r["line"])["actor"]["login"] for r in big] == [f"u{i}" for i in range(50)] + ["copy"]
+    wh = ingest_job.init_warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    ingest_job.ingest(spark, wh, lines)
+    facts = {r["id"]: r["actor_login"] for r in rows(wh.read("events"))}
+    assert facts[100] == "u0" and facts[1] == "small" and len(facts) == 51
