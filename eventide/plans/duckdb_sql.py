@@ -387,8 +387,41 @@ HAVING count(*) FILTER (WHERE created_at < archive_hour) > 0
     OR count(*) FILTER (WHERE created_at >= archive_hour + INTERVAL 1 HOUR) > 0
 """
 
-#: Report name -> statement.
-ORACLES: dict[str, str] = {
+def _utc_wall_clock(statement: str, columns: tuple[str, ...]) -> str:
+    """The statement with its instant columns as UTC wall-clock ``TIMESTAMP`` values,
+    the form Spark returns timestamps in."""
+    if not columns:
+        return statement
+    replaced = ", ".join(f"timezone('UTC', {c}) AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({replaced}) FROM ({statement})"
+
+
+_INSTANT_COLUMNS: dict[str, tuple[str, ...]] = {
+    "archive_scan": ("archive_hour", "landed_at"),
+    "line_validation": ("archive_hour", "created_at"),
+    "fact_sink_first_write": ("created_at",),
+    "raw_replay_scan": ("created_at", "archive_hour"),
+    "incremental_skip": ("archive_hour",),
+    "today_event_summary": ("first_event_at", "latest_event_at"),
+    "top_active_repos_24h": ("latest_event_at",),
+    "top_active_developers_24h": ("latest_event_at",),
+    "top_starred_repos_24h": ("latest_star_at",),
+    "starred_repos_detail_24h": ("latest_star_at",),
+    "forked_repos_24h": ("latest_fork_at",),
+    "latest_events": ("created_at",),
+    "event_hourly_trend_24h": ("event_hour",),
+    "event_hourly_quality": ("event_hour",),
+    "org_activity_24h": ("latest_event_at",),
+    "filtered_top_repos": ("latest_event_at",),
+    "ingest_hourly_status": ("archive_hour", "started_at", "finished_at"),
+    "failed_ingest_hours": ("archive_hour", "started_at", "finished_at"),
+    "ingest_lag_monitor": ("archive_hour", "landed_at"),
+    "missing_hour_report": ("archive_hour",),
+    "late_event_report": ("archive_hour",),
+}
+
+#: Report name -> statement, as written above.
+STATEMENTS: dict[str, str] = {
     "archive_scan": NON_BLANK_LINES,
     "line_validation": LINE_VERDICTS,
     "fact_sink_first_write": FACT_TABLE,
@@ -421,3 +454,8 @@ ORACLES: dict[str, str] = {
     "missing_hour_report": UNLOADABLE_HOURS,
     "late_event_report": LATE_AND_EARLY_LINES,
 }
+
+#: Report name -> statement with instants as UTC wall-clock timestamps.
+ORACLES: dict[str, str] = {
+    name: _utc_wall_clock(sql, _INSTANT_COLUMNS.get(name, ())) for name, sql in STATEMENTS.items()
+}
