@@ -219,12 +219,24 @@ def top_committers_24h(push: DataFrame, as_of: AsOf = None, k: int = LEADERBOARD
 def filtered_top_repos(
     events: DataFrame,
     as_of: AsOf = None,
-    languages: tuple[str, ...] = ("Python",),
-    types: tuple[str, ...] = ("IssuesEvent", "PullRequestEvent", "CreateEvent"),
+    languages: tuple[str, ...] | None = ("Python",),
+    types: tuple[str, ...] | None = ("IssuesEvent", "PullRequestEvent", "CreateEvent"),
+    repo_ids: tuple[int, ...] | None = None,
+    actor_ids: tuple[int, ...] | None = None,
     k: int = LEADERBOARD_SIZE,
 ) -> DataFrame:
-    """The repository leaderboard restricted to some languages and event types."""
-    filtered = events.where(F.col("language").isin(*languages) & F.col("type").isin(*types))
+    """The repository leaderboard restricted by report filters; a filter left as None
+    does not apply. Values are compared exactly."""
+    filters = [
+        ("language", languages),
+        ("type", types),
+        ("repo_id", repo_ids),
+        ("actor_id", actor_ids),
+    ]
+    filtered = events
+    for column, values in filters:
+        if values is not None:
+            filtered = filtered.where(F.col(column).isin(*values))
     return top_active_repos_24h(filtered, as_of, k)
 
 

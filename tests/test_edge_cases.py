@@ -323,3 +323,20 @@ def test_hour_selection_rules(spark):
         landing.hour_selection(spark, log, start=as_of, end=as_of - timedelta(hours=1))
     with pytest.raises(ValueError):
         landing.hour_selection(spark, log, start=as_of)
+
+
+def test_report_filters(spark):
+    t = "2024-01-30T12:00:00Z"
+    items = [
+        ("2024-01-30-12.json.gz", 0, event("1", created=t, etype="IssuesEvent", repo={"id": 1, "name": "o/a"}, actor={"id": 7}, payload={"repository": {"language": "Python"}})),
+        ("2024-01-30-12.json.gz", 1, event("2", created=t, etype="IssuesEvent", repo={"id": 2, "name": "o/b"}, actor={"id": 8}, payload={"repository": {"language": "python"}})),
+        ("2024-01-30-12.json.gz", 2, event("3", created=t, etype="PushEvent", repo={"id": 3, "name": "o/c"}, actor={"id": 7}, payload={"repository": {"language": "Python"}})),
+    ]
+    f = loaded_facts(spark, items)
+    assert [r["repo_id"] for r in rows(metrics.filtered_top_repos(f, AS_OF))] == [1]
+    everything = metrics.filtered_top_repos(f, AS_OF, languages=None, types=None)
+    assert sorted(r["repo_id"] for r in rows(everything)) == [1, 2, 3]
+    by_actor = metrics.filtered_top_repos(f, AS_OF, languages=None, types=None, actor_ids=(7,))
+    assert sorted(r["repo_id"] for r in rows(by_actor)) == [1, 3]
+    by_repo = metrics.filtered_top_repos(f, AS_OF, languages=None, types=None, repo_ids=(2,))
+    assert [r["repo_id"] for r in rows(by_repo)] == [2]
