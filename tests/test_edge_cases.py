@@ -340,3 +340,33 @@ def test_report_filters(spark):
     assert sorted(r["repo_id"] for r in rows(by_actor)) == [1, 3]
     by_repo = metrics.filtered_top_repos(f, AS_OF, languages=None, types=None, repo_ids=(2,))
     assert [r["repo_id"] for r in rows(by_repo)] == [2]
+
+
+def test_copies_of_a_line_count_once(spark):
+    f = "2024-01-30-8.json.gz"
+    items = [(f, 0, event("1")), (f, 0, event("1")), (f, 1, event("2")), (f, 1, event("2")), (f, 2, event("1"))]
+    out = rows(line_validation(lines_df(spark, items)))
+    assert sorted(r["line_no"] for r in out) == [0, 1, 2]
+    dups = rows(landing.duplicate_event_report(lines_df(spark, items), empty_raw(spark)))
+    assert [(r["event_id"], r["line_count"], r["file_count"]) for r in dups] == [(1, 2, 1)]
+    late = rows(landing.late_event_report(lines_df(spark, items)))
+    assert [r["line_count"] for r in late] == [3]
+
+
+def test_load_counts_copies_once(spark, tmp_path):
+    from eventide.jobs import ingest as ingest_job
+
+    f = "2024-01-30-8.json.gz"
+    items = [(f, 0, event("1", created="2024-01-30T08:00:00Z")), (f, 0, event("1", created="2024-01-30T08:00:00Z"))]
+    wh = ingest_job.init_warehouse(spark, str(tmp_path / "wh"))
+    [log] = rows(ingest_job.ingest(spark, wh, lines_df(spark, items)))
+    assert log["event_count"] == 1 and log["inserted_count"] == 1
+
+
+def test_checkpoint_root_prefers_the_cluster_setting(spark):
+    from eventide import session
+
+    configured = spark.conf.get("spark.checkpoint.dir")
+    assert session.checkpoint_root(spark) == configured.rstrip("/")
+    run = session.new_run_dir(spark, "probe")
+    assert run.startswith(configured.rstrip("/") + "/eventide-probe-")
