@@ -216,10 +216,10 @@ def test_rename_gives_two_rows_and_star_without_repo(spark):
         ("2024-01-30-12.json.gz", 2, event("3", created=t, etype="WatchEvent", payload=star)),
     ]
     raw = raw_after_load(lines_df(spark, items), empty_raw(spark))
-    v5 = rows(metrics.top_starred_repos_24h(facts(raw), AS_OF))
-    v10 = rows(metrics.starred_repos_detail_24h(detail_rows(raw, "WatchEvent"), AS_OF))
-    assert [(r["repo_id"], r["repo_name"]) for r in v5] == [(5, "o/A"), (5, "o/a")]
-    assert len(v10) == 3 and v10[-1]["repo_id"] is None
+    from_facts = rows(metrics.top_starred_repos_24h(facts(raw), AS_OF))
+    from_details = rows(metrics.starred_repos_detail_24h(detail_rows(raw, "WatchEvent"), AS_OF))
+    assert [(r["repo_id"], r["repo_name"]) for r in from_facts] == [(5, "o/A"), (5, "o/a")]
+    assert len(from_details) == 3 and from_details[-1]["repo_id"] is None
 
 
 def test_merged_count_counts_events(spark):
