@@ -77,4 +77,6 @@ def backfill(
     counts = names.join(
         per_type.where(F.col("type").isin(*chosen)).withColumnRenamed("type", "event_type"), "event_type", "left"
     ).select("event_type", F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"))
+    counts = wh.stage(counts, "rows-written")
+    wh.release_staging(keep=(counts,))
     return counts

@@ -312,6 +312,7 @@ def load(
     wh.append("ingest_log", log_rows)
 
     failed = [r.archive_hour for r in log_rows.where(F.col("status") == "failed").select("archive_hour").collect()]
+    wh.release_staging(keep=(log_rows, new_fact_ids, replaced))
     if failed and raise_on_failure:
         raise IngestFailed(failed, log_rows)
     return LoadResult(log_rows, new_fact, replaced)
