@@ -347,7 +347,7 @@ def force_reload(spark: SparkSession, wh: Warehouse, lines: DataFrame, raise_on_
 
 def quarantine_all(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Write every rejected landing line to the quarantine table and log each hour
-    holding one as failed. Returns the quarantined rows."""
+    holding one as failed. Returns the rows this run quarantined."""
     from eventide.operators.validation import rejected_lines
 
     started = datetime.now(timezone.utc)
@@ -383,4 +383,5 @@ def quarantine_all(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> Data
         F.current_timestamp().alias("finished_at"),
     )
     wh.append("ingest_log", failed)
-    return bad
+    wh.release_staging()
+    return wh.read("quarantine").where(F.col("quarantined_at") == F.lit(started))

@@ -169,6 +169,7 @@ def load_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> None:
     _update_hourly_trend(wh, touched)
     _update_repo_stars(wh, result.new_facts, replaced_ids, result.replaced_facts)
     _update_live_feed(wh, new, replaced_ids)
+    wh.release_staging()
 
 
 def start_ingest_stream(
