@@ -141,6 +141,19 @@ watch AS (
 ),
 fork AS (
     SELECT *, {_lenient('doc', '$.payload.forkee.id')} AS forkee_id FROM common WHERE type = 'ForkEvent'
+),
+issues AS (
+    SELECT *, {_text('doc', '$.payload.action')} AS action FROM common WHERE type = 'IssuesEvent'
+),
+pulls AS (
+    SELECT *,
+        {_lenient('doc', '$.payload.pull_request.id')} AS pull_request_id,
+        CASE WHEN json_type(doc, '$.payload.pull_request.merged') = 'BOOLEAN'
+             THEN json_extract_string(doc, '$.payload.pull_request.merged') = 'true' END AS merged,
+        TRY_CAST({_lenient('doc', '$.payload.pull_request.additions')} AS INTEGER) AS additions,
+        TRY_CAST({_lenient('doc', '$.payload.pull_request.deletions')} AS INTEGER) AS deletions,
+        TRY_CAST({_lenient('doc', '$.payload.pull_request.changed_files')} AS INTEGER) AS changed_files
+    FROM common WHERE type = 'PullRequestEvent'
 )
 """
 
@@ -420,6 +433,23 @@ _INSTANT_COLUMNS: dict[str, tuple[str, ...]] = {
     "late_event_report": ("archive_hour",),
 }
 
+PULL_REQUEST_CHANGE_VOLUME = EVENT_TABLES + """
+SELECT repo_id, count(DISTINCT pull_request_id) AS pull_request_count, count(*) AS event_count,
+       count(*) FILTER (WHERE merged) AS merged_event_count,
+       coalesce(sum(additions), 0) AS additions_sum, coalesce(sum(deletions), 0) AS deletions_sum,
+       coalesce(sum(changed_files), 0) AS changed_files_sum
+FROM pulls WHERE repo_id IS NOT NULL GROUP BY repo_id
+"""
+
+DAILY_ISSUE_ACTIONS = EVENT_TABLES + f"""
+SELECT {_utc_date('created_at')} AS event_date, count(*) AS event_count,
+       count(*) FILTER (WHERE action = 'opened') AS opened_count,
+       count(*) FILTER (WHERE action = 'closed') AS closed_count,
+       count(*) FILTER (WHERE action = 'reopened') AS reopened_count,
+       count(DISTINCT repo_id) AS repo_count
+FROM issues GROUP BY 1
+"""
+
 #: Report name -> statement, as written above.
 STATEMENTS: dict[str, str] = {
     "archive_scan": NON_BLANK_LINES,
@@ -453,6 +483,8 @@ STATEMENTS: dict[str, str] = {
     "ingest_lag_monitor": LANDING_AND_LOAD_LAG,
     "missing_hour_report": UNLOADABLE_HOURS,
     "late_event_report": LATE_AND_EARLY_LINES,
+    "pr_change_volume_by_repo": PULL_REQUEST_CHANGE_VOLUME,
+    "issue_open_close_trend": DAILY_ISSUE_ACTIONS,
 }
 
 #: Report name -> statement with instants as UTC wall-clock timestamps.
