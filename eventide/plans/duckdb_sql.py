@@ -145,6 +145,15 @@ fork AS (
 issues AS (
     SELECT *, {_text('doc', '$.payload.action')} AS action FROM common WHERE type = 'IssuesEvent'
 ),
+pushes AS (
+    SELECT *,
+        coalesce(len(list_filter(
+            CASE WHEN json_type(doc, '$.payload.commits') = 'ARRAY'
+                 THEN json_extract(doc, '$.payload.commits[*]') END,
+            lambda c: json_type(c) = 'OBJECT' AND json_type(c, '$.sha') = 'VARCHAR'
+                 AND json_extract_string(c, '$.sha') <> '')), 0) AS commit_count
+    FROM common WHERE type = 'PushEvent'
+),
 pulls AS (
     SELECT *,
         {_lenient('doc', '$.payload.pull_request.id')} AS pull_request_id,
@@ -450,6 +459,15 @@ SELECT {_utc_date('created_at')} AS event_date, count(*) AS event_count,
 FROM issues GROUP BY 1
 """
 
+TOP_COMMITTERS_24H = EVENT_TABLES + f"""
+SELECT actor_id, actor_login, count(*) AS push_event_count, sum(commit_count) AS commit_count,
+       count(DISTINCT repo_id) AS repo_count
+FROM pushes WHERE created_at >= {WINDOW_START} AND actor_id IS NOT NULL
+GROUP BY actor_id, actor_login
+ORDER BY commit_count DESC, push_event_count DESC, actor_id, actor_login NULLS LAST
+LIMIT 100
+"""
+
 #: Report name -> statement, as written above.
 STATEMENTS: dict[str, str] = {
     "archive_scan": NON_BLANK_LINES,
@@ -485,6 +503,7 @@ STATEMENTS: dict[str, str] = {
     "late_event_report": LATE_AND_EARLY_LINES,
     "pr_change_volume_by_repo": PULL_REQUEST_CHANGE_VOLUME,
     "issue_open_close_trend": DAILY_ISSUE_ACTIONS,
+    "top_committers_24h": TOP_COMMITTERS_24H,
 }
 
 #: Report name -> statement with instants as UTC wall-clock timestamps.
