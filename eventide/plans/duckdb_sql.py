@@ -435,6 +435,7 @@ _INSTANT_COLUMNS: dict[str, tuple[str, ...]] = {
     "event_hourly_quality": ("event_hour",),
     "org_activity_24h": ("latest_event_at",),
     "filtered_top_repos": ("latest_event_at",),
+    "push_active_repos_24h": ("latest_push_at",),
     "ingest_hourly_status": ("archive_hour", "started_at", "finished_at"),
     "failed_ingest_hours": ("archive_hour", "started_at", "finished_at"),
     "ingest_lag_monitor": ("archive_hour", "landed_at"),
@@ -468,6 +469,21 @@ ORDER BY commit_count DESC, push_event_count DESC, actor_id, actor_login NULLS L
 LIMIT 100
 """
 
+PUSHED_COMMITS_BY_REPO_24H = EVENT_TABLES + f"""
+, upserted AS (
+    SELECT event_id, repo_id, repo_name, actor_id, created_at, commit_count FROM pushes
+    UNION ALL
+    SELECT event_id, repo_id, repo_name, actor_id, created_at, commit_count FROM push_details d
+    WHERE NOT EXISTS (SELECT 1 FROM pushes p WHERE p.event_id = d.event_id)
+)
+SELECT repo_id, repo_name, count(*) AS push_event_count, coalesce(sum(commit_count), 0) AS commit_count,
+       count(DISTINCT actor_id) AS developer_count, max(created_at) AS latest_push_at
+FROM upserted WHERE created_at >= {WINDOW_START}
+GROUP BY repo_id, repo_name
+ORDER BY commit_count DESC, push_event_count DESC, latest_push_at DESC, repo_id NULLS LAST, repo_name NULLS LAST
+LIMIT 100
+"""
+
 #: Report name -> statement, as written above.
 STATEMENTS: dict[str, str] = {
     "archive_scan": NON_BLANK_LINES,
@@ -504,6 +520,7 @@ STATEMENTS: dict[str, str] = {
     "pr_change_volume_by_repo": PULL_REQUEST_CHANGE_VOLUME,
     "issue_open_close_trend": DAILY_ISSUE_ACTIONS,
     "top_committers_24h": TOP_COMMITTERS_24H,
+    "push_active_repos_24h": PUSHED_COMMITS_BY_REPO_24H,
 }
 
 #: Report name -> statement with instants as UTC wall-clock timestamps.
