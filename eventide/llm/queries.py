@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import mixing, quality, sharding, simhash, staging
+from eventide.llm import decontamination, grid_join, host_reputation, mixing, quality, sharding, simhash, staging
 
 #: Share of good documents a score must reach for a document to be accepted.
 ACCEPT = 0.7
@@ -61,6 +61,40 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture(docs, epochs=4).select("doc_id", "epoch", "lang", "source", mixing.word_count(F.col("text")).alias("n_words"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, verbatim or reworded: one row per pair."""
+    docs = table(spark, data_dir, "documents")
+    found = decontamination.found_items(docs, table(spark, data_dir, "benchmark"))
+    return docs.select("doc_id", F.inline(found))
+
+
+#: Rules that come before a host's reputation.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: whether its URL is allowed, by rule or by the reputation of its host.
+
+    A page's path names the document made from it, and that document's quality label is the
+    page's outcome."""
+    pages = table(spark, data_dir, "pages").select("page_id", "url")
+    made = F.expr("try_cast(nullif(regexp_extract(path, '/([0-9]+)', 1), '') as bigint)")
+    outcomes = (
+        pages.select(host_reputation.url_host(F.col("url")).alias("host"), host_reputation.url_path(F.col("url")).alias("path"))
+        .select("host", made.alias("doc_id"))
+        .join(table(spark, data_dir, "labels"), "doc_id")
+        .select("host", F.col("quality").alias("good"))
+    )
+    judged = host_reputation.judge(pages, outcomes, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "good_share", "bound")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector: how many others of its label are near, and the component they form."""
+    found = grid_join.similar_vectors(table(spark, data_dir, "embeddings"), cosine=0.93)
+    return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight shards of equal row counts along a Hilbert curve over language, source and
     length."""
