@@ -71,41 +71,45 @@ def _place(directions: np.ndarray):
     return place
 
 
-def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _pack(size: int):
     """Sorted rows to blocks of one label and length; ``at`` numbers them within the task."""
-    waiting: list[pd.DataFrame] = []
-    number = 0
-
-    def block(rows: pd.DataFrame) -> pd.DataFrame:
-        places = np.stack(rows["place"])
-        return pd.DataFrame(
-            {
-                "label": [rows["label"].iloc[0]],
-                "length": [rows["length"].iloc[0]],
-                "part": [rows["part"].iloc[0]],
-                "at": [number],
-                "ids": [rows["node"].to_numpy(np.int64).tobytes()],
-                "copies": [rows["copies"].to_numpy(np.int64).tobytes()],
-                "vectors": [np.stack(rows["vector"]).astype(np.float64).tobytes()],
-                "lo": [places.min(axis=0)],
-                "hi": [places.max(axis=0)],
-            }
-        )
 
-    for batch in batches:
-        starts = (batch[["label", "length"]].diff().fillna(0) != 0).any(axis=1).cumsum()
-        for _, run in batch.groupby(starts):
-            if waiting and (waiting[0]["label"].iloc[0], waiting[0]["length"].iloc[0]) != (run["label"].iloc[0], run["length"].iloc[0]):
-                yield block(pd.concat(waiting))
-                number, waiting = number + 1, []
-            waiting.append(run)
-            rows = pd.concat(waiting)
-            while len(rows) >= BLOCK:
-                yield block(rows.iloc[:BLOCK])
-                number, rows = number + 1, rows.iloc[BLOCK:]
-            waiting = [rows] if len(rows) else []
-    if waiting:
-        yield block(pd.concat(waiting))
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[pd.DataFrame] = []
+        number = 0
+
+        def block(rows: pd.DataFrame) -> pd.DataFrame:
+            places = np.stack(rows["place"])
+            return pd.DataFrame(
+                {
+                    "label": [rows["label"].iloc[0]],
+                    "length": [rows["length"].iloc[0]],
+                    "part": [rows["part"].iloc[0]],
+                    "at": [number],
+                    "ids": [rows["node"].to_numpy(np.int64).tobytes()],
+                    "copies": [rows["copies"].to_numpy(np.int64).tobytes()],
+                    "vectors": [np.stack(rows["vector"]).astype(np.float64).tobytes()],
+                    "lo": [places.min(axis=0)],
+                    "hi": [places.max(axis=0)],
+                }
+            )
+
+        for batch in batches:
+            starts = (batch[["label", "length"]].diff().fillna(0) != 0).any(axis=1).cumsum()
+            for _, run in batch.groupby(starts):
+                if waiting and (waiting[0]["label"].iloc[0], waiting[0]["length"].iloc[0]) != (run["label"].iloc[0], run["length"].iloc[0]):
+                    yield block(pd.concat(waiting))
+                    number, waiting = number + 1, []
+                waiting.append(run)
+                rows = pd.concat(waiting)
+                while len(rows) >= size:
+                    yield block(rows.iloc[:size])
+                    number, rows = number + 1, rows.iloc[size:]
+                waiting = [rows] if len(rows) else []
+        if waiting:
+            yield block(pd.concat(waiting))
+
+    return pack
 
 
 def _close_blocks(boxes: DataFrame, distance: float) -> DataFrame:
@@ -204,7 +208,7 @@ def similar_vectors(embeddings: DataFrame, cosine: float) -> DataFrame:
         "label long, length int, part int, at int, ids binary, copies binary, vectors binary, lo array<double>, hi array<double>"
     )
     batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    blocks = staging.stage(ordered.mapInPandas(_pack, packed), "vector-blocks")
+    blocks = staging.stage(ordered.mapInPandas(_pack(BLOCK), packed), "vector-blocks")
     place = Window.partitionBy("label", "length").orderBy("part", "at")
     boxes = blocks.select("label", "length", "part", "at", "lo", "hi").withColumn("node", F.row_number().over(place) - 1)
     boxes = staging.stage(boxes, "vector-boxes")

@@ -4,10 +4,25 @@ its production settings over the whole table and returns the full result."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import decontamination, grid_join, host_reputation, mixing, quality, sharding, simhash, staging
+from eventide import session
+from eventide.llm import (
+    cross_entropy,
+    decontamination,
+    grid_join,
+    host_reputation,
+    mixing,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    staging,
+    token_store,
+)
 
 #: Share of good documents a score must reach for a document to be accepted.
 ACCEPT = 0.7
@@ -95,6 +110,33 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(False)))
 
 
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenise all documents into a new token store and report what its files hold."""
+    docs = table(spark, data_dir, "documents")
+    path = session.new_run_dir(spark, "tokens")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    token_store.write(docs, path, tokenizer, end_id=1, by_word=True)
+    return token_store.read_documents(spark, path)
+
+
+def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how much more it reads like good, harmless documents than like the whole
+    corpus, in nats per word."""
+    docs = table(spark, data_dir, "documents")
+    good = table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    marked = docs.select("doc_id", "text").join(good.withColumn("target", F.lit(True)), "doc_id", "left")
+    return docs.select("doc_id", cross_entropy.score_column(marked).alias("score"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: what goes when every string of 200 bytes that occurs elsewhere is removed."""
+    done = repeats.remove_repeats(table(spark, data_dir, "documents"), length=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return done.select(
+        "doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight shards of equal row counts along a Hilbert curve over language, source and
     length."""
