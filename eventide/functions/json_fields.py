@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: JSON text of a NUL character is the six characters backslash, u, 0, 0, 0, 0. An
-#: escaped backslash (two backslashes) followed by ``u0000`` is literal text and must
-#: survive, so the pattern consumes escaped backslashes first and puts them back.
-NUL_ESCAPE_PATTERN = r"(\\\\)|\\u0000"
+#: A NUL character in JSON text is the six characters backslash, u, 0, 0, 0, 0. An escaped
+#: backslash followed by ``u0000`` is literal text, so the pattern takes escaped backslashes
+#: first and puts them back. An escape whose string is followed by a colon is in a key.
+NUL_IN_VALUE_PATTERN = r'(\\\\)|\\u0000(?![^"\\]*+(?:\\.[^"\\]*+)*+"\s*:)'
+
+#: Closes the array that a line is wrapped in to tell whether it is exactly one value.
+END_OF_LINE = "end of line"
 
 #: A complete ISO-8601 date-time with seconds and an explicit zone.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
@@ -30,25 +33,31 @@ def blank(line: Column) -> Column:
     return F.coalesce(~line.rlike(r"[^ \t\r\n]"), F.lit(True))
 
 
-def scrub_nul(text: Column) -> Column:
-    """Remove NUL escapes from JSON text, keeping escaped backslashes.
+def parse_document(line: Column) -> Column:
+    """The document as a variant, or NULL when the line is not exactly one JSON object.
 
-    Almost no line holds one, so the regular expression only runs on lines where a
-    plain substring search finds the escape text.
-    """
-    return F.when(text.contains("\\u0000"), F.regexp_replace(text, NUL_ESCAPE_PATTERN, "$1")).otherwise(text)
+    The parser stops after the first value and ignores the rest of its text. Wrapped in an
+    array with a closing mark, a line with anything beside one value has no mark in second
+    place. White space around the object is allowed."""
+    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{END_OF_LINE}"]')))
+    whole = F.coalesce(_get(wrapped, "$[1]", "string") == END_OF_LINE, F.lit(False))
+    return F.when(line.rlike(r"^\s*\{") & whole, _get(wrapped, "$[0]", "variant"))
 
 
-def nul_count(text: Column, scrubbed: Column) -> Column:
-    """Number of NUL characters a scrub removed (each escape is six characters)."""
-    return ((F.length(text) - F.length(scrubbed)) / 6).cast("bigint")
+def values_with_nul(line: Column, doc: Column) -> Column:
+    """JSON text of the document where the line may hold NUL characters, else NULL. Keys that
+    the line repeats are gone from it, and with them the values they had before."""
+    return F.when(line.contains("\\u0000"), F.to_json(doc))
 
 
-def parse_document(scrubbed: Column) -> Column:
-    """The document as a variant, or NULL when the text is not one JSON object."""
-    trimmed = F.trim(scrubbed)
-    looks_like_object = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(looks_like_object, F.try_parse_json(scrubbed))
+def scrub_nul(text: Column) -> Column:
+    """Remove NUL characters from string values of JSON text; keys keep theirs."""
+    return F.regexp_replace(text, NUL_IN_VALUE_PATTERN, "$1")
+
+
+def nul_count(text: Column, scrubbed: Column) -> Column:
+    """Number of NUL characters a scrub removed (each escape is six characters)."""
+    return F.coalesce(((F.length(text) - F.length(scrubbed)) / 6).cast("bigint"), F.lit(0).cast("bigint"))
 
 
 def field(v: Column, path: str) -> Column:

@@ -29,7 +29,8 @@ def _as_datetime(as_of) -> datetime:
     if isinstance(as_of, datetime):
         return as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
     if isinstance(as_of, str):
-        return datetime.fromisoformat(as_of.replace("Z", "+00:00")).replace(tzinfo=timezone.utc)
+        given = datetime.fromisoformat(as_of.replace("Z", "+00:00"))
+        return given.astimezone(timezone.utc) if given.tzinfo else given.replace(tzinfo=timezone.utc)
     return datetime.now(timezone.utc)
 
 
@@ -155,6 +156,7 @@ def refresh(spark: SparkSession, wh: Warehouse, lines: DataFrame, as_of=None) ->
     wh.replace_partitions("daily_repo_activity", activity.daily_repo_activity(events))
     wh.replace_partitions("daily_developer_activity", activity.daily_developer_activity(events))
     tables = Tables(wh, as_of)
+    register_views(spark, wh, as_of)
     stamp = instant(tables.as_of)
     parts = []
     for name, plan in REPORTS.items():

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventide.functions import json_fields as J
 from eventide.operators.projection import event_type
 from eventide.operators.validation import hour_status, per_hour, validate
 from eventide.sources.archive import spread
@@ -64,7 +63,7 @@ def stored_raw_documents(raw_text: DataFrame) -> DataFrame:
         "raw_event",
         "ingested_at",
         F.lit(None).cast("bigint").alias("line_no"),
-        F.try_parse_json(J.scrub_nul(F.col("raw_event"))).alias("doc"),
+        F.try_parse_json("raw_event").alias("doc"),
     )
 
 

@@ -29,11 +29,13 @@ def validate(lines: DataFrame) -> DataFrame:
     would parse the document again for every reference in the predicate.
     """
     scanned = scan_lines(lines)
-    scrubbed = J.scrub_nul(F.col("line"))
-    parsed = scanned.select(
-        "*",
-        J.nul_count(F.col("line"), scrubbed).alias("nul_count"),
-        J.parse_document(scrubbed).alias("doc"),
+    parsed = scanned.select("*", J.parse_document(F.col("line")).alias("_doc"))
+    texts = parsed.select("*", J.values_with_nul(F.col("line"), F.col("_doc")).alias("_text"))
+    scrubbed = texts.select("*", J.scrub_nul(F.col("_text")).alias("_scrubbed"))
+    parsed = scrubbed.select(
+        *scanned.columns,
+        J.nul_count(F.col("_text"), F.col("_scrubbed")).alias("nul_count"),
+        F.when(F.col("_scrubbed").isNull(), F.col("_doc")).otherwise(F.try_parse_json("_scrubbed")).alias("doc"),
     )
     with_fields = parsed.select(
         "*",

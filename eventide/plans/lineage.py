@@ -51,6 +51,9 @@ def fork_lineage(forks: DataFrame) -> DataFrame:
         state = stepped.drop("moved")
         if stepped.where("moved").limit(1).count() == 0:
             break
+    else:
+        stuck = stepped.where("moved").agg(F.min("node")).first()[0]
+        raise ValueError(f"repository {stuck} is on or below a cycle of forks, so it has no root")
     return state.select(
         F.col("node").alias("forkee_id"), F.col("anc").alias("root_repo_id"), F.col("depth").cast("int")
     )

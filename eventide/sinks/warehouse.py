@@ -78,7 +78,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = session.prepare(spark)
         self.root = root.rstrip("/")
-        self._staged: dict[int, str] = {}
+        self._staged: list[tuple[DataFrame, str]] = []
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -164,19 +164,20 @@ class Warehouse:
         path = self.staging(label)
         df.write.parquet(path)
         staged = self.spark.read.parquet(path)
-        self._staged[id(staged)] = path
+        self._staged.append((staged, path))
         return staged
 
     def release_staging(self, keep: tuple[DataFrame | None, ...] = ()) -> None:
         """Delete the staging folders this warehouse object wrote, except those behind
         the DataFrames in ``keep`` (results still to be read)."""
-        kept = {id(df) for df in keep if df is not None}
-        for key, path in list(self._staged.items()):
-            if key in kept:
+        left = []
+        for df, path in self._staged:
+            if any(df is k for k in keep):
+                left.append((df, path))
                 continue
             fs, p = self._fs_path(path)
             fs.delete(p, True)
-            del self._staged[key]
+        self._staged = left
 
     def latest_log(self) -> DataFrame:
         """One row per hour: its latest load attempt."""

@@ -20,16 +20,11 @@ SCAN_COLUMNS = ["archive_file", "line_no", "archive_hour", "landed_at", "line"]
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when the scan has fewer splits than cores.
+    """Deal rows evenly over the cluster before they are parsed, which is the costly step.
 
-    Parsing JSON is the costly step. A landing table stored as one small file gives
-    one scan task; then the rows are redistributed round-robin first. A large table
-    already splits into many tasks and is left as it is, so no shuffle is added.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    Scans may be uneven: one small file is one task, and so is a compressed hour file, however
+    large."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
@@ -51,34 +46,16 @@ def archive_scan(lines: DataFrame) -> DataFrame:
     return scan_lines(lines).dropDuplicates(["archive_file", "line_no"])
 
 
-#: Hour files above this compressed size are parsed by many tasks, not one.
-LARGE_HOUR_FILE_BYTES = 256 * 1024 * 1024
-
-
-def read_hour_files(
-    spark: SparkSession, paths: list[str] | str, large_file_bytes: int = LARGE_HOUR_FILE_BYTES
-) -> DataFrame:
+def read_hour_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Read gzip JSON-lines hour files as landing lines.
 
-    ``landed_at`` is the file's modification time, the moment it arrived in storage.
-    Gzip cannot be split, so each file is decompressed by one task. Lines of files
-    larger than ``large_file_bytes`` (a burst hour can hold a large share of all
-    lines) are then redistributed round-robin, so their parsing is spread over the
-    cluster; smaller files are parsed where they are read. Line numbers are taken on
-    the scan, before any redistribution, so they follow line order inside a file.
+    ``landed_at`` is the file's modification time, the moment it arrived in storage. Gzip
+    cannot be split, so each file is decompressed by one task. Line numbers are taken there and
+    follow line order inside a file; :func:`scan_lines` then spreads the lines.
     """
-
-    def scan() -> DataFrame:
-        raw = spark.read.format("text").load(paths)
-        return raw.select(
-            F.col("_metadata.file_name").alias("archive_file"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.col("_metadata.file_size").alias("file_size"),
-        )
-
-    small = scan().where(F.col("file_size") <= large_file_bytes).drop("file_size")
-    large = scan().where(F.col("file_size") > large_file_bytes).drop("file_size")
-    spread_large = large.repartition(spark.sparkContext.defaultParallelism)
-    return small.unionByName(spread_large)
+    return spark.read.format("text").load(paths).select(
+        F.col("_metadata.file_name").alias("archive_file"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
