@@ -32,9 +32,11 @@ RANK, EXTRA, PASSES = 64, 16, 2
 BLOCK = 2000
 #: Cosine from which a window is a candidate, and the shares of an item's and its answer's
 #: words that must occur in order.
-COSINE, COMMON, ANSWER = 0.4, 0.7, 0.6
+COSINE, COMMON, ANSWER = 0.5, 0.7, 0.6
 #: Shorter items cannot be told from chance and are never reported.
 LEAST_WORDS = 8
+#: Words on either side of a window in which the words of an item of up to this length lie.
+NEARBY = 2 * WINDOW
 FOUND = "array<struct<item_id:long,cosine:double,common:double,answer:double>>"
 
 
@@ -72,6 +74,9 @@ class Index:
     passages: np.ndarray  # passage x latent dimension, unit length
     owners: np.ndarray  # item of each passage
     items: list[tuple[int, int, dict[int, int], int, dict[int, int]]]
+    item_terms: np.ndarray  # vocabulary numbers of all items' words, one item after the other
+    item_starts: np.ndarray
+    lengths: np.ndarray
 
     def search(self, words: np.ndarray) -> list[tuple[int, float, float, float]]:
         if not len(words) or not len(self.passages):
@@ -88,16 +93,27 @@ class Index:
         norms = np.sqrt(np.einsum("ij,ij->i", windows, windows)) + 1e-9
         cosines = windows @ self.passages.T / norms[:, None]
         best: dict[int, tuple[int, float, float, float]] = {}
-        for w, p in zip(*np.nonzero(cosines >= COSINE), strict=True):
-            item_id, length, masks, answer_length, answer_masks = self.items[self.owners[p]]
-            reach = max(half, length)
-            near = words[max(0, w * half - reach) : w * half + WINDOW + reach].tolist()
-            share = common_words(masks, length, near) / length
-            if share < COMMON or share <= best.get(self.owners[p], (0, 0, 0.0, 0))[2]:
-                continue
-            answer = common_words(answer_masks, answer_length, near) / answer_length if answer_length else 1.0
-            if answer >= ANSWER:
-                best[self.owners[p]] = (item_id, float(cosines[w, p]), share, answer)
+        present = np.zeros(len(self.vocabulary) + 1, bool)
+        terms = np.where(self.vocabulary[at] == words, at, len(self.vocabulary))
+        close = cosines >= COSINE
+        for w in np.flatnonzero(close.any(axis=1)).tolist():
+            # An item's words that occur nearby at all, in any order, bound those in order.
+            nearby = terms[max(0, w * half - NEARBY) : w * half + WINDOW + NEARBY]
+            present[nearby] = True
+            hits = np.add.reduceat(present[self.item_terms], self.item_starts, dtype=np.int64)
+            present[nearby] = False
+            possible = (hits >= COMMON * self.lengths) | (self.lengths > NEARBY)
+            for p in np.flatnonzero(close[w] & possible[self.owners]).tolist():
+                owner = self.owners[p]
+                item_id, length, masks, answer_length, answer_masks = self.items[owner]
+                reach = max(half, length)
+                near = words[max(0, w * half - reach) : w * half + WINDOW + reach].tolist()
+                share = common_words(masks, length, near) / length
+                if share < COMMON or share <= best.get(owner, (0, 0, 0.0, 0))[2]:
+                    continue
+                answer = common_words(answer_masks, answer_length, near) / answer_length if answer_length else 1.0
+                if answer >= ANSWER:
+                    best[owner] = (item_id, float(cosines[w, p]), share, answer)
         return list(best.values())
 
 
@@ -153,7 +169,7 @@ def _latent_space(passages: DataFrame, terms: int, rank: int) -> np.ndarray:
 
 def build_index(docs: DataFrame, items: list[tuple[int, str, str | None]]) -> Index | None:
     """Index one block of items (id, text, answer or none)."""
-    kept, owners, passages = [], [], []
+    kept, owners, passages, whole = [], [], [], []
     for item_id, text, answer in items:
         words = hash_words(text)
         if len(words) < LEAST_WORDS:
@@ -162,6 +178,7 @@ def build_index(docs: DataFrame, items: list[tuple[int, str, str | None]]) -> In
         for start in range(0, max(1, len(words) - WINDOW // 2), WINDOW // 2):
             passages.append(words[start : start + WINDOW])
             owners.append(len(kept))
+        whole.append(words)
         kept.append((item_id, len(words), _masks(words.tolist()), len(said), _masks(said)))
     if not kept:
         return None
@@ -177,7 +194,17 @@ def build_index(docs: DataFrame, items: list[tuple[int, str, str | None]]) -> In
     space = _latent_space(table, len(vocabulary), RANK)
     folded = np.stack([np.asarray(v) @ space[t] for t, v in rows])
     folded /= np.linalg.norm(folded, axis=1, keepdims=True) + 1e-9
-    return Index(vocabulary, (space * weight[:, None]).astype(np.float32), folded.astype(np.float32), np.array(owners), kept)
+    lengths = np.array([len(w) for w in whole])
+    return Index(
+        vocabulary=vocabulary,
+        folding=(space * weight[:, None]).astype(np.float32),
+        passages=folded.astype(np.float32),
+        owners=np.array(owners),
+        items=kept,
+        item_terms=np.searchsorted(vocabulary, np.concatenate(whole)),
+        item_starts=np.cumsum(lengths) - lengths,
+        lengths=lengths,
+    )
 
 
 def found_items(docs: DataFrame, benchmark: DataFrame) -> Column:

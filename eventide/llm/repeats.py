@@ -126,15 +126,20 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
 
     def open_(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for r in batch.itertuples(index=False):
-                raw = _raw(r.text)
-                for p in r.places:
-                    part = _Hashes(raw[p["start"] : p["start"] + p["n"] + length - 1])
+            found: list[tuple] = []
+            for i, (text, places) in enumerate(zip(batch["text"], batch["places"], strict=True)):
+                raw = _raw(text)
+                for p in places:
+                    hashes = _Hashes(raw[p["start"] : p["start"] + p["n"] + length - 1])
                     at = np.arange(p["n"])
-                    strings = part.of(at, at + length).view(np.int64)
-                    yield pd.DataFrame(
-                        {"id": r.id, "mark": r.mark, "start": at + p["start"], "alone": p["times"] == 1, "marker": p["marker"], "string": strings}
-                    )
+                    same = (np.full(p["n"], x) for x in (i, p["times"] == 1, p["marker"]))
+                    found.append((at + p["start"], hashes.of(at, at + length), *same))
+            if found:
+                start, string, row, alone, marker = (np.concatenate(x) for x in zip(*found, strict=True))
+                yield pd.DataFrame(
+                    {"id": batch["id"].to_numpy(object)[row], "mark": batch["mark"].to_numpy()[row], "start": start}
+                    | {"alone": alone, "marker": marker, "string": string.view(np.int64)}
+                )
 
     places = opened.select("at.*", "times", "marker").groupBy(*ROW).agg(
         F.collect_list(F.struct("start", "n", "times", "marker")).alias("places")

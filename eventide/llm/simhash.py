@@ -20,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm import staging
@@ -122,15 +122,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) ->
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """``docs`` with one document per component: the one that names it. Of several rows
     with that ``doc_id`` one stays. Rows with a null ``doc_id`` cannot be named as copies
-    and stay."""
-    groups = staging.stage(
-        near_duplicates(docs, shingle_words, radius)
-        .where("doc_id is not null")
-        .groupBy("doc_id")
-        .agg(F.min("component_id").alias("component_id"), F.count(F.lit(1)).alias("n")),
-        "near-duplicates",
+    and stay.
+
+    Texts are shuffled once, at every size: the join leaves them dealt and sorted by
+    ``doc_id``, which is also what telling repeated rows apart needs."""
+    named = near_duplicates(docs, shingle_words, radius).where("doc_id is not null")
+    roots = named.groupBy("doc_id").agg(F.min("component_id").alias("_root"))
+    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    return (
+        docs.join(roots.hint("merge"), "doc_id", "left")
+        .withColumn("_repeat", repeat)
+        .where("doc_id is null or (doc_id = _root and _repeat = 1)")
+        .select(*[F.col(f"`{c}`") for c in docs.columns])
     )
-    settled = groups.where("doc_id <> component_id or n > 1").select("doc_id")
-    repeated = groups.where("doc_id = component_id and n > 1").select("doc_id")
-    single = docs.join(settled, "doc_id", "left_anti").select(docs.columns)
-    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))

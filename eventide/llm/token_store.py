@@ -9,6 +9,7 @@ the shards as rows of Parquet files, so a lost task is simply written again.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -109,6 +110,9 @@ class Encoder:
     join across it, each word is tokenised once and remembered."""
 
     def __init__(self, tokenizer_file: str, by_word: bool):
+        # Spark already runs a task on every core; threads of the tokenizer would compete with
+        # them, and cost more than they bring on batches of a few words.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
