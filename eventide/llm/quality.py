@@ -2,9 +2,8 @@
 
 A text is the set of its byte trigrams, hashed to a fixed number of features, and one
 feature for word pairs that repeat a word. Each feature is scaled by the log ratio of its
-smoothed frequency in the two classes, vectors are brought near unit length (short texts
-stay shorter, as they say less), and a linear hinge-loss model is fitted by dual
-coordinate descent. A logistic curve over margin and text size, fitted on rows left out of
+smoothed frequency in the two classes, vectors are brought to unit length, and a linear
+hinge-loss model is fitted by dual coordinate descent. A logistic curve over margin and text size, fitted on rows left out of
 that fit, turns margins into probabilities.
 
 The fit reads a bounded sample of labelled rows (``max_rows``, the lowest hashes of their
@@ -29,8 +28,6 @@ MAX_ROWS = 12_000
 EPOCHS = 12
 #: The feature of word pairs that repeat a word; trigrams have the others.
 REPEATED_WORD = np.int32(0)
-#: Part of the mean squared length that is added to every text's own.
-DAMPING = 0.02
 COST = 10.0
 
 
@@ -61,13 +58,12 @@ class Model:
 
     weights: np.ndarray
     ratios: np.ndarray
-    damping: float
     bias: float
     curve: np.ndarray
 
     def length(self, ids: np.ndarray) -> float:
         r = self.ratios[ids]
-        return float(np.sqrt(float(r @ r) + self.damping))
+        return max(float(np.sqrt(float(r @ r))), 1e-6)
 
     def margin(self, ids: np.ndarray) -> float:
         return self.bias + float(self.weights[ids].sum(dtype=np.float64)) / self.length(ids)
@@ -83,7 +79,7 @@ class Model:
 
 def _constant(share: float) -> Model:
     zero = np.zeros(FEATURES, np.float32)
-    return Model(zero, zero, 1.0, 0.0, np.array([0, 0, 0, np.log((share + 1e-6) / (1 - share + 1e-6))]))
+    return Model(zero, zero, 0.0, np.array([0, 0, 0, np.log((share + 1e-6) / (1 - share + 1e-6))]))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -112,8 +108,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> Model:
     for i in used:
         counts[y[i]][rows[i]] += 1
     ratios = (np.log(counts[1.0] / counts[1.0].sum()) - np.log(counts[-1.0] / counts[-1.0].sum())).astype(np.float32)
-    damping = DAMPING * float(np.mean([ratios[rows[i]] @ ratios[rows[i]] for i in used])) + 1e-9
-    model = Model(np.zeros(0, np.float32), ratios, damping, 0.0, np.zeros(4))
+    model = Model(np.zeros(0, np.float32), ratios, 0.0, np.zeros(4))
     norms = [model.length(r) for r in rows]
 
     weights, bias, alpha = np.zeros(FEATURES), 0.0, np.zeros(len(rows))
@@ -154,7 +149,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Model
         rows = rows.sort_values(["doc_id", "label"], kind="stable")
         m = fit([np.frombuffer(b, np.int32) for b in rows["ids"]], rows["label"].to_numpy())
         return pd.DataFrame(
-            {"weights": [m.weights.tobytes()], "ratios": [m.ratios.tobytes()], "numbers": [[m.damping, m.bias, *m.curve]]}
+            {"weights": [m.weights.tobytes()], "ratios": [m.ratios.tobytes()], "numbers": [[m.bias, *m.curve]]}
         )
 
     # The sample has at most max_rows pairs of numbers, so it is small enough to broadcast.
@@ -168,8 +163,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Model
     if not rows:
         return _constant(0.5)
     weights, ratios = (np.frombuffer(rows[0][c], np.float32) for c in ("weights", "ratios"))
-    damping, bias, *curve = rows[0]["numbers"]
-    return Model(weights, ratios, damping, bias, np.array(curve))
+    bias, *curve = rows[0]["numbers"]
+    return Model(weights, ratios, bias, np.array(curve))
 
 
 def score_column(spark, model: Model):
