@@ -95,14 +95,18 @@ class Index:
         best: dict[int, tuple[int, float, float, float]] = {}
         present = np.zeros(len(self.vocabulary) + 1, bool)
         terms = np.where(self.vocabulary[at] == words, at, len(self.vocabulary))
-        close = cosines >= COSINE
+
+        def enough(within: np.ndarray) -> np.ndarray:
+            """Items of whose words enough occur at all, in any order: a bound for those in order."""
+            present[within] = True
+            hits = np.add.reduceat(present[self.item_terms], self.item_starts, dtype=np.int64)
+            present[within] = False
+            return hits >= COMMON * self.lengths
+
+        close = (cosines >= COSINE) & enough(terms)[self.owners]
         for w in np.flatnonzero(close.any(axis=1)).tolist():
-            # An item's words that occur nearby at all, in any order, bound those in order.
             nearby = terms[max(0, w * half - NEARBY) : w * half + WINDOW + NEARBY]
-            present[nearby] = True
-            hits = np.add.reduceat(present[self.item_terms], self.item_starts, dtype=np.int64)
-            present[nearby] = False
-            possible = (hits >= COMMON * self.lengths) | (self.lengths > NEARBY)
+            possible = enough(nearby) | (self.lengths > NEARBY)
             for p in np.flatnonzero(close[w] & possible[self.owners]).tolist():
                 owner = self.owners[p]
                 item_id, length, masks, answer_length, answer_masks = self.items[owner]
