@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,10 @@ from eventide.llm import staging
 SHARD_TOKENS = 1 << 21
 #: Words whose ids a tokenizing process remembers.
 KNOWN_WORDS = 1_000_000
+#: Characters of text whose new words are tokenised together.
+TOGETHER = 1 << 20
+#: A word put between new words, so that one call of the tokenizer serves them all.
+BETWEEN = "|"
 FORMAT = (
     "part int, number int, n_tokens long, doc_ids array<long>, lengths array<long>, "
     "zeros array<long>, planes array<binary>"
@@ -123,17 +127,42 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
 
-    def encode(self, text: str | None) -> bytes:
+    def _learn(self, words: set[str]) -> None:
+        plain = [w for w in words if BETWEEN not in w]
+        mark, joined = self._ids([BETWEEN, f" {BETWEEN} ".join(plain)])
+        cuts = 4 * np.flatnonzero(np.frombuffer(joined, np.uint32) == np.frombuffer(mark, np.uint32)[0]) if len(mark) == 4 else []
+        if len(cuts) == len(plain) - 1:
+            ends = [*cuts, len(joined)]
+            self.known.update((w, joined[a:b]) for w, a, b in zip(plain, [0, *(cuts + 4)], ends, strict=True))
+            words = words.difference(plain)
+        alone = list(words)
+        self.known.update(zip(alone, self._ids(alone), strict=True))
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text, in order."""
         if not self.by_word:
-            return self._ids([text or ""])[0]
-        words = (text or "").replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in self.known})
+            yield from (self._ids([text or ""])[0] for text in texts)
+            return
+        waiting: list[list[str]] = []
+        size = 0
+        for text in texts:
+            waiting.append((text or "").replace("\n", " ").split(" "))
+            size += len(text or "")
+            if size >= TOGETHER:
+                yield from self._looked_up(waiting)
+                waiting, size = [], 0
+        yield from self._looked_up(waiting)
+
+    def _looked_up(self, texts: list[list[str]]) -> Iterator[bytes]:
+        words = set().union(*texts)
+        new = words.difference(self.known)
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known = {"": b""}
+            new = words - {""}
         if new:
-            if len(self.known) + len(new) > KNOWN_WORDS:
-                self.known = {"": b""}
-                new = list(set(words))
-            self.known.update(zip(new, self._ids(new), strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+            self._learn(new)
+        for text in texts:
+            yield b"".join(map(self.known.__getitem__, text))
 
 
 _encoders: dict[tuple[str, bool], Encoder] = {}
@@ -161,9 +190,9 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word:
             return pd.DataFrame([row], columns=["part", "number", "n_tokens", "doc_ids", "lengths", "zeros", "planes"])
 
         for batch in batches:
-            for doc_id, text in zip(batch["id"], batch["text"], strict=True):
+            for doc_id, ids in zip(batch["id"], encoder.encode(batch["text"]), strict=True):
                 names.append(int(doc_id) if doc_id else None)
-                texts.append(encoder.encode(text) + end)
+                texts.append(ids + end)
                 size += len(texts[-1]) // 4
                 if size >= SHARD_TOKENS:
                     yield shard()

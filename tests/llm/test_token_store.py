@@ -26,11 +26,20 @@ def test_planes_answer_like_the_ids(n, top):
 
 def test_word_by_word_equals_whole_texts():
     rng = random.Random(4)
-    pieces = ["the", "it's", "Straße", "ΣΑΣ", "é", "́x", "<|endoftext|>", " ", "\t", "\r\n", "\x85", "\x1c", "12", "漢字", "a_b***", "İ", "\U0001f600", " "]
+    pieces = ["the", "it's", "Straße", "ΣΑΣ", "é", "́x", "<|endoftext|>", " ", "\t", "\r\n", "\x85", "\x1c", "12", "|", "a|b", "漢字", "a_b***", "İ", "\U0001f600", " "]
     encoder = token_store.Encoder(TOKENIZER, by_word=True)
-    for _ in range(2000):
-        text = "".join(rng.choice(pieces) + rng.choice(["", " ", "  ", "\n"]) for _ in range(rng.randint(0, 12)))
-        assert np.frombuffer(encoder.encode(text), np.uint32).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    for _ in range(500):
+        texts = ["".join(rng.choice(pieces) + rng.choice(["", " ", "  ", "\n"]) for _ in range(rng.randint(0, 12))) for _ in range(4)]
+        whole = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [np.frombuffer(ids, np.uint32).tolist() for ids in encoder.encode(texts)] == whole
+
+
+def test_forgetting_words_changes_nothing(monkeypatch):
+    monkeypatch.setattr(token_store, "KNOWN_WORDS", 5)
+    monkeypatch.setattr(token_store, "TOGETHER", 8)
+    texts = ["a b c", None, "d e f g h i", "a b", "", "i h g"]
+    by_word, whole = (token_store.Encoder(TOKENIZER, by_word=b) for b in (True, False))
+    assert list(by_word.encode(texts)) == list(whole.encode(texts))
 
 
 def test_round_trip(spark, tmp_path, monkeypatch):
@@ -44,10 +53,10 @@ def test_round_trip(spark, tmp_path, monkeypatch):
     got = sorted(token_store.read_documents(spark, path).collect(), key=lambda r: r["start"])
     assert [r["doc_id"] for r in got] == sorted((r[0] for r in rows), key=lambda i: -1 if i is None else i)
     encode = token_store.Encoder(TOKENIZER, by_word=False).encode
-    ids = [(i, encode(t) + np.uint32(1).tobytes()) for i, t in rows]
+    ids = [(i, t + np.uint32(1).tobytes()) for (i, _), t in zip(rows, encode([t for _, t in rows]), strict=True)]
     assert Counter((i, len(b) // 4, zlib.crc32(b)) for i, b in ids) == Counter((r["doc_id"], r["n_tokens"], r["ids_crc32"]) for r in got)
     assert [r["start"] for r in got] == [0, *np.cumsum([r["n_tokens"] for r in got])[:-1]]
-    cat = int(np.frombuffer(encode("cat"), np.uint32)[0])
+    cat = int(np.frombuffer(next(encode(["cat"])), np.uint32)[0])
     found = Counter({(r["doc_id"], r["n"]): 1 for r in token_store.find_token(spark, path, cat).collect()})
     assert found == Counter({(i, t.split().count("cat")): 1 for i, t in rows if t and "cat" in t})
 
