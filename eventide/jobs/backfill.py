@@ -35,24 +35,8 @@ def replay_scan(raw: DataFrame, types: list[str], limit: int | None = None) -> D
 
 
 def upsert_by_event_id(wh: Warehouse, table: str, new: DataFrame) -> None:
-    """Replace rows with the same ``event_id``, keep all other rows.
-
-    Old versions are found by id, wherever their date put them. Partitions that hold one, and
-    those of the new rows, are rebuilt and swapped in with a dynamic partition overwrite. Such
-    an overwrite leaves a partition that has become empty as it was, so then the table is
-    written anew.
-    """
-    new = wh.stage(new, f"new-{table}")
-    stored = wh.read(table)
-    moved = stored.select("event_id", "event_date").join(new.select("event_id"), "event_id", "left_semi")
-    touched = wh.stage(moved.select("event_date").union(new.select("event_date")).distinct(), f"dates-{table}")
-    others = stored.join(new.select("event_id"), "event_id", "left_anti")
-    kept = others.join(F.broadcast(touched), "event_date", "left_semi")
-    merged = wh.stage(kept.select(new.columns).unionByName(new), f"upsert-{table}")
-    if touched.join(merged.select("event_date").distinct(), "event_date", "left_anti").isEmpty():
-        wh.replace_partitions(table, merged)
-    else:
-        wh.overwrite(table, wh.stage(others.select(new.columns).unionByName(new), f"all-{table}"))
+    """Replace rows with the same ``event_id``, keep all other rows."""
+    wh.replace_rows(table, new, "event_id")
 
 
 def backfill(

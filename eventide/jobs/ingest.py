@@ -110,12 +110,12 @@ def _ids_in_range(ids: DataFrame, bounds) -> DataFrame:
 
 @dataclass
 class LoadResult:
-    """What one load wrote: its log rows, the fact rows it added and, for loads where
-    the earliest line wins, the fact rows it replaced (their earlier state)."""
+    """The log rows of one load and, for loads where the earliest line wins, the dates
+    whose events it may have changed and the lines that replace stored ones."""
 
     log_rows: DataFrame
-    new_facts: DataFrame
-    replaced_facts: DataFrame | None = None
+    event_dates: DataFrame | None = None
+    earlier_lines: DataFrame | None = None
 
 
 def load_hours(
@@ -129,34 +129,8 @@ def load_hours(
     return load(spark, wh, lines, selected, raise_on_failure=raise_on_failure).log_rows
 
 
-def _replace_earlier_lines(wh: Warehouse, first: DataFrame, bounds, started) -> DataFrame | None:
-    """Rows loaded earlier from a later line of their id are replaced by the earlier
-    line, so the result does not depend on the order in which files arrive. Rows
-    adopted from an earlier loader (no line number) are never replaced.
-
-    Only the date partitions holding a replaced row, before or after, are rewritten.
-    Returns the replaced fact rows as they were, or None when nothing changed.
-    """
-    stored = _ids_in_range(wh.read("raw_events"), bounds).select(
-        "id",
-        F.col("archive_hour").alias("old_hour"),
-        F.col("line_no").alias("old_line"),
-        F.col("archive_date").alias("old_date"),
-    )
-    earlier = F.struct("archive_hour", "line_no") < F.struct("old_hour", "old_line")
-    repl = wh.stage(
-        first.join(stored, "id").where(F.col("old_line").isNotNull() & earlier),
-        "replacements",
-    )
-    if repl.limit(1).count() == 0:
-        return None
-    raw_dates = repl.select(F.col("old_date").alias("archive_date")).unionByName(
-        repl.select(F.to_date("archive_hour").alias("archive_date"))
-    ).distinct()
-    raw_kept = wh.read("raw_events").join(raw_dates, "archive_date", "left_semi").join(
-        repl.select("id"), "id", "left_anti"
-    )
-    raw_new = repl.select(
+def _raw_rows(first: DataFrame, started: datetime) -> DataFrame:
+    return first.select(
         "id",
         "archive_hour",
         "type",
@@ -166,20 +140,31 @@ def _replace_earlier_lines(wh: Warehouse, first: DataFrame, bounds, started) ->
         "line_no",
         F.to_date("archive_hour").alias("archive_date"),
     )
-    wh.replace_partitions("raw_events", wh.stage(raw_kept.unionByName(raw_new), "raw-replaced"))
 
-    old_facts = wh.stage(
-        _ids_in_range(wh.read("events"), bounds).join(repl.select("id"), "id", "left_semi"), "facts-replaced"
-    )
-    fact_dates = old_facts.select("event_date").unionByName(
-        repl.select(F.to_date("created_at").alias("event_date"))
-    ).distinct()
-    fact_kept = wh.read("events").join(fact_dates, "event_date", "left_semi").join(
-        repl.select("id"), "id", "left_anti"
+
+def _fact_rows(first: DataFrame) -> DataFrame:
+    return first.select(*fact_columns(F.col("doc")), F.to_date("created_at").alias("event_date"))
+
+
+def _earlier_lines(wh: Warehouse, first: DataFrame, bounds) -> DataFrame:
+    """Lines that come before the stored line of their id, so the result does not depend on
+    the order in which files arrive. Rows adopted from an earlier loader (no line number)
+    are never replaced. ``old_created_at`` is the stored event's time."""
+    stored = _ids_in_range(wh.read("raw_events"), bounds).select(
+        "id",
+        F.struct("archive_hour", "line_no").alias("stored_at"),
+        F.col("created_at").alias("old_created_at"),
     )
-    fact_new = repl.select(*fact_columns(F.col("doc")), F.to_date("created_at").alias("event_date"))
-    wh.replace_partitions("events", wh.stage(fact_kept.unionByName(fact_new), "facts-merged"))
-    return old_facts
+    earlier = F.struct("archive_hour", "line_no") < F.col("stored_at")
+    found = first.join(stored, "id").where(F.col("stored_at.line_no").isNotNull() & earlier)
+    return wh.stage(found.drop("stored_at"), "earlier-lines")
+
+
+def replace_raw_rows(wh: Warehouse, earlier_lines: DataFrame) -> None:
+    """Put earlier lines in place of the stored raw rows. This is the last step of a load:
+    until then the raw table shows what the load replaces, so a load that stopped can be
+    run again."""
+    wh.replace_rows("raw_events", _raw_rows(earlier_lines, datetime.now(timezone.utc)), "id")
 
 
 def load(
@@ -194,7 +179,8 @@ def load(
 
     With ``earliest_line_wins`` an id loaded earlier from a later line is replaced
     by an earlier line arriving now (used by the continuous load, where files may
-    arrive out of hour order); otherwise stored rows never change.
+    arrive out of hour order); otherwise stored rows never change. The caller then ends
+    the load with :func:`replace_raw_rows`.
     """
     started = datetime.now(timezone.utc)
     hours = wh.stage(selected.select("archive_hour").distinct(), "hours")
@@ -246,38 +232,25 @@ def load(
 
     first = wh.stage(first_lines(with_hour_verdict(staged, stats)), "first-lines")
     bounds = tuple(first.agg(F.min("id"), F.max("id")).first())
-    replaced = _replace_earlier_lines(wh, first, bounds, started) if earliest_line_wins else None
+    dates = earlier = None
+    if earliest_line_wins:
+        earlier = _earlier_lines(wh, first, bounds)
+        times = first.select("created_at").union(earlier.select("old_created_at"))
+        dates = wh.stage(times.select(F.to_date("created_at").alias("event_date")).distinct(), "event-dates")
+        wh.replace_rows("events", _fact_rows(earlier), "id")
 
     # The new ids and their hours are staged first (narrow rows) for the counts; the
     # append then writes the same anti-join once. The append job reads the table as
     # it was before its own commit, so both see the same stored ids.
     stored_raw_ids = _ids_in_range(wh.read("raw_events").select("id"), bounds)
     new_raw = wh.stage(first.select("id", "archive_hour").join(stored_raw_ids, "id", "left_anti"), "new-raw-ids")
-    wh.append(
-        "raw_events",
-        first.join(stored_raw_ids, "id", "left_anti").select(
-            "id",
-            "archive_hour",
-            "type",
-            "created_at",
-            F.col("doc").alias("raw_event"),
-            F.lit(started).alias("ingested_at"),
-            "line_no",
-            F.to_date("archive_hour").alias("archive_date"),
-        ),
-    )
+    wh.append("raw_events", _raw_rows(first.join(stored_raw_ids, "id", "left_anti"), started))
 
     stored_fact_ids = _ids_in_range(wh.read("events").select("id"), bounds)
     new_fact_ids = wh.stage(
         first.select("id", "archive_hour").join(stored_fact_ids, "id", "left_anti"), "new-fact-ids"
     )
-    wh.append(
-        "events",
-        first.join(stored_fact_ids, "id", "left_anti").select(
-            *fact_columns(F.col("doc")), F.to_date("created_at").alias("event_date")
-        ),
-    )
-    new_fact = _ids_in_range(wh.read("events"), bounds).join(new_fact_ids.select("id"), "id", "left_semi")
+    wh.append("events", _fact_rows(first.join(stored_fact_ids, "id", "left_anti")))
 
     raw_counts = new_raw.groupBy("archive_hour").agg(F.count(F.lit(1)).alias("raw_inserted"))
     fact_counts = new_fact_ids.groupBy("archive_hour").agg(F.count(F.lit(1)).alias("inserted"))
@@ -312,10 +285,10 @@ def load(
     wh.append("ingest_log", log_rows)
 
     failed = [r.archive_hour for r in log_rows.where(F.col("status") == "failed").select("archive_hour").collect()]
-    wh.release_staging(keep=(log_rows, new_fact_ids, replaced))
+    wh.release_staging(keep=(log_rows, dates, earlier))
     if failed and raise_on_failure:
         raise IngestFailed(failed, log_rows)
-    return LoadResult(log_rows, new_fact, replaced)
+    return LoadResult(log_rows, dates, earlier)
 
 
 def ingest(

@@ -138,13 +138,40 @@ class Warehouse:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
 
-    def replace_partitions(self, name: str, df: DataFrame) -> None:
-        """Overwrite exactly the partitions present in ``df`` (dynamic overwrite)."""
+    def replace_partitions(self, name: str, df: DataFrame, dates: DataFrame | None = None) -> None:
+        """Overwrite exactly the partitions present in ``df`` (dynamic overwrite).
+
+        With ``dates``, a table of partition values, those without a row in ``df`` are emptied.
+        """
         schema, parts = TABLES[name]
         out = self._shaped(name, df)
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(
             self.path(name)
         )
+        if dates is not None:
+            [part] = parts
+            left = dates.select(part).distinct().join(df.select(part).distinct(), part, "left_anti")
+            for row in left.where(F.col(part).isNotNull()).collect():
+                nothing = self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != part]))
+                nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{part}={row[part]}")
+
+    def replace_rows(self, name: str, new: DataFrame, key: str) -> None:
+        """Store ``new`` in place of all rows with the same keys, whatever date those have.
+
+        Only partitions that hold an old or a new version are rewritten. Doing it again after
+        a stop at any point gives the same table.
+        """
+        new = self.stage(new, f"new-{name}")
+        low, high = new.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return
+        [part] = TABLES[name][1]
+        stored, keys = self.read(name), new.select(key)
+        old = stored.where(F.col(key).between(low, high)).join(keys, key, "left_semi")
+        dates = self.stage(old.select(part).union(new.select(part)).distinct(), f"dates-{name}")
+        others = stored.join(F.broadcast(dates), part, "left_semi").join(keys, key, "left_anti")
+        merged = self.stage(others.select(new.columns).unionByName(new), f"merged-{name}")
+        self.replace_partitions(name, merged, dates)
 
     def overwrite(self, name: str, df: DataFrame) -> None:
         schema, parts = TABLES[name]

@@ -11,19 +11,21 @@ Files may arrive out of hour order. The load therefore merges with "earliest lin
 wins" (smallest ``(archive_hour, line_no)`` per id), which makes the result
 independent of arrival order and of restarts.
 
-After each load the batch updates three report tables from what it changed:
-
-* ``hourly_trend``: events, pushes and stars per UTC hour; the days touched by the
-  batch are recounted from the fact table (partition-pruned) and replaced;
-* ``repo_stars``: stars and latest star time per repository; new stars are added to
-  the running totals, repositories touched by a replaced event are recounted;
-* ``live_feed``: the 200 latest events; merged with the batch's events, and rebuilt
-  from the fact table only when a replaced event was in the feed.
+After each load three report tables are brought up to date from the fact table. Days whose
+events the batch may have changed are recounted, never added to, so a batch that stopped
+half-way and runs again counts nothing twice and leaves nothing out:
+
+* ``hourly_trend``: events, pushes and stars per UTC hour;
+* ``repo_stars``: stars and latest star time per day and repository; :func:`star_totals`
+  sums them;
+* ``live_feed``: the 200 latest events, read from the latest days that hold as many.
+
+Every attempt at a batch adds its own log rows and its own rejected lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -49,6 +51,7 @@ REPO_STARS = T.StructType(
         T.StructField("repo_id", T.LongType()),
         T.StructField("star_count", T.LongType()),
         T.StructField("latest_star_at", T.TimestampType()),
+        T.StructField("event_date", T.DateType()),
     ]
 )
 LIVE_FEED = T.StructType([f for f in schemas.EVENTS.fields if f.name in FEED_COLUMNS])
@@ -56,19 +59,18 @@ LIVE_FEED = T.StructType([f for f in schemas.EVENTS.fields if f.name in FEED_COL
 SORT_KEYS.setdefault("hourly_trend", ["event_hour"])
 SORT_KEYS.setdefault("repo_stars", ["repo_id"])
 TABLES.setdefault("hourly_trend", (HOURLY_TREND, ["event_date"]))
-TABLES.setdefault("repo_stars", (REPO_STARS, []))
+TABLES.setdefault("repo_stars", (REPO_STARS, ["event_date"]))
 TABLES.setdefault("live_feed", (LIVE_FEED, []))
 
 
-def landing_table_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landing_table_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Landing files holding rows shaped like the landing table, oldest first.
 
     Files may sit in ``archive_file=<name>`` folders; the name then comes from the
-    folder (partition discovery).
+    folder (partition discovery). A batch takes all files present, because an hour may be
+    spread over several of them and is judged as a whole.
     """
     reader = spark.readStream.schema(schemas.ARCHIVE_LINES).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(landing_dir)
 
 
@@ -94,54 +96,40 @@ def init_stream_tables(wh: Warehouse) -> None:
         wh.create(name)
 
 
-def _is_star() -> F.Column:
-    return (F.col("type") == "WatchEvent") & (F.col("action") == "started") & F.col("repo_id").isNotNull()
-
-
-def _update_hourly_trend(wh: Warehouse, touched: DataFrame) -> None:
-    days = touched.select(F.to_date("created_at").alias("event_date")).distinct()
-    events = wh.read("events").join(days, "event_date", "left_semi")
+def _update_hourly_trend(wh: Warehouse, dates: DataFrame) -> None:
+    events = wh.read("events").join(F.broadcast(dates), "event_date", "left_semi")
     trend = events.groupBy(F.date_trunc("hour", "created_at").alias("event_hour")).agg(
         F.count(F.lit(1)).alias("event_count"),
         F.count_if(F.col("type") == "PushEvent").alias("push_count"),
         F.count_if(F.col("type") == "WatchEvent").alias("watch_count"),
     ).withColumn("event_date", F.to_date("event_hour"))
-    wh.replace_partitions("hourly_trend", wh.stage(trend, "hourly-trend"))
+    wh.replace_partitions("hourly_trend", wh.stage(trend, "hourly-trend"), dates)
 
 
-def _update_repo_stars(wh: Warehouse, new: DataFrame, replaced_ids: DataFrame | None, replaced_old: DataFrame | None) -> None:
-    current = wh.read("repo_stars")
-    added = new.where(_is_star()).groupBy("repo_id").agg(
-        F.count(F.lit(1)).alias("add_count"), F.max("created_at").alias("add_latest")
+def _update_repo_stars(wh: Warehouse, dates: DataFrame) -> None:
+    is_star = (F.col("type") == "WatchEvent") & (F.col("action") == "started") & F.col("repo_id").isNotNull()
+    stars = wh.read("events").where(is_star).join(F.broadcast(dates), "event_date", "left_semi")
+    counts = stars.groupBy("event_date", "repo_id").agg(
+        F.count(F.lit(1)).alias("star_count"), F.max("created_at").alias("latest_star_at")
     )
-    merged = current.join(added, "repo_id", "full").select(
-        "repo_id",
-        (F.coalesce("star_count", F.lit(0)) + F.coalesce("add_count", F.lit(0))).alias("star_count"),
-        F.greatest("latest_star_at", "add_latest").alias("latest_star_at"),
+    wh.replace_partitions("repo_stars", wh.stage(counts, "repo-stars"), dates)
+
+
+def star_totals(wh: Warehouse) -> DataFrame:
+    """Stars and latest star time per repository."""
+    return wh.read("repo_stars").groupBy("repo_id").agg(
+        F.sum("star_count").alias("star_count"), F.max("latest_star_at").alias("latest_star_at")
     )
-    if replaced_ids is not None:
-        touched = replaced_old.where(_is_star()).select("repo_id").unionByName(
-            wh.read("events").join(replaced_ids, "id", "left_semi").where(_is_star()).select("repo_id")
-        ).distinct()
-        recount = (
-            wh.read("events")
-            .where(_is_star())
-            .join(touched, "repo_id", "left_semi")
-            .groupBy("repo_id")
-            .agg(F.count(F.lit(1)).alias("star_count"), F.max("created_at").alias("latest_star_at"))
-        )
-        merged = merged.join(touched, "repo_id", "left_anti").unionByName(recount)
-    wh.overwrite("repo_stars", wh.stage(merged, "repo-stars"))
-
-
-def _update_live_feed(wh: Warehouse, new: DataFrame, replaced_ids: DataFrame | None, k: int = FEED_SIZE) -> None:
-    feed = wh.read("live_feed")
-    rebuild = replaced_ids is not None and feed.join(replaced_ids, "id", "left_semi").limit(1).count() > 0
-    if rebuild:
-        pool = wh.read("events").select(FEED_COLUMNS)
-    else:
-        pool = feed.unionByName(new.select(FEED_COLUMNS))
-    top = pool.orderBy(F.desc("created_at"), F.desc("id")).limit(k)
+
+
+def _update_live_feed(wh: Warehouse, k: int = FEED_SIZE) -> None:
+    per_day = wh.read("hourly_trend").groupBy("event_date").agg(F.sum("event_count").alias("n"))
+    since = per_day.withColumn("n", F.sum("n").over(Window.orderBy(F.desc("event_date"))))
+    first_day = since.where(F.col("n") >= k).agg(F.max("event_date")).first()[0]
+    events = wh.read("events")
+    if first_day is not None:
+        events = events.where(F.col("event_date") >= F.lit(first_day))
+    top = events.select(FEED_COLUMNS).orderBy(F.desc("created_at"), F.desc("id")).limit(k)
     wh.overwrite("live_feed", wh.stage(top, "live-feed"))
 
 
@@ -155,20 +143,10 @@ def load_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> None:
         batch = batch.select("archive_file", F.monotonically_increasing_id().alias("line_no"), "line", "landed_at")
     hours = batch.select(J.archive_hour(F.col("archive_file")).alias("archive_hour")).distinct()
     result = ingest_job.load(spark, wh, batch, hours, raise_on_failure=False, earliest_line_wins=True)
-    replaced_ids = result.replaced_facts.select("id") if result.replaced_facts is not None else None
-    touched = result.new_facts.select("created_at")
-    if result.replaced_facts is not None:
-        touched = touched.unionByName(result.replaced_facts.select("created_at")).unionByName(
-            wh.read("events").join(replaced_ids, "id", "left_semi").select("created_at")
-        )
-        new = result.new_facts.unionByName(
-            wh.read("events").join(replaced_ids, "id", "left_semi"), allowMissingColumns=True
-        )
-    else:
-        new = result.new_facts
-    _update_hourly_trend(wh, touched)
-    _update_repo_stars(wh, result.new_facts, replaced_ids, result.replaced_facts)
-    _update_live_feed(wh, new, replaced_ids)
+    _update_hourly_trend(wh, result.event_dates)
+    _update_repo_stars(wh, result.event_dates)
+    _update_live_feed(wh)
+    ingest_job.replace_raw_rows(wh, result.earlier_lines)
     wh.release_staging()
 
 
