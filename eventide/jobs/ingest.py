@@ -14,7 +14,7 @@ Steps, each over the whole selection at once:
 4. anti-join against ids already stored, restricted to the new ids' range so Parquet
    statistics skip row groups; append to the raw table, then, checked against its own
    ids, to the fact table, so a retry repairs a load that stopped between the two;
-5. append one log row per selected hour.
+5. append one log row per selected hour, in place of the ``running`` row written first.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from eventide.functions import json_fields as J
 from eventide.operators.first_write import first_lines, stored_raw_documents, with_hour_verdict
 from eventide.operators.projection import fact_columns
 from eventide.operators.validation import per_hour, validate
-from eventide.plans.landing import incremental_skip, landed_hours
+from eventide.plans.landing import hour_selection, incremental_skip, landed_hours
 from eventide.sinks.warehouse import Warehouse
 from eventide.sources import tables
 
@@ -181,9 +181,39 @@ def load(
     by an earlier line arriving now (used by the continuous load, where files may
     arrive out of hour order); otherwise stored rows never change. The caller then ends
     the load with :func:`replace_raw_rows`.
+
+    Every hour is logged as ``running`` before anything is read, and as ``failed`` with the
+    error if the load breaks off.
     """
     started = datetime.now(timezone.utc)
     hours = wh.stage(selected.select("archive_hour").distinct(), "hours")
+    wh.append("ingest_log", _without_outcome(hours, started, "running"))
+    try:
+        result = _load_staged(wh, lines, hours, started, earliest_line_wins)
+    except Exception as error:
+        reason = f"{type(error).__name__}: {error}".splitlines()[0]
+        wh.append("ingest_log", _without_outcome(hours, started, "failed", reason))
+        raise
+    failed = [r[0] for r in result.log_rows.where(F.col("status") == "failed").select("archive_hour").collect()]
+    if failed and raise_on_failure:
+        raise IngestFailed(failed, result.log_rows)
+    return result
+
+
+def _without_outcome(hours: DataFrame, started: datetime, status: str, error: str | None = None) -> DataFrame:
+    """Log rows of hours whose load has only begun or broke off."""
+    return hours.select(
+        "archive_hour",
+        J.archive_file(F.col("archive_hour")).alias("archive_url"),
+        F.lit(status).alias("status"),
+        *[F.lit(0).alias(counter) for counter in schemas.LOG_COUNTERS],
+        F.lit(error).alias("error_message"),
+        F.lit(started).alias("started_at"),
+        (F.lit(None) if error is None else F.current_timestamp()).alias("finished_at"),
+    )
+
+
+def _load_staged(wh: Warehouse, lines: DataFrame, hours: DataFrame, started: datetime, earliest_line_wins: bool) -> LoadResult:
     hour_lines = lines.withColumn("_hour", J.archive_hour(F.col("archive_file"))).join(
         per_hour(hours.withColumnRenamed("archive_hour", "_hour")), "_hour", "left_semi"
     ).drop("_hour")
@@ -283,11 +313,7 @@ def load(
     )
     log_rows = wh.stage(log_rows, "log-rows")
     wh.append("ingest_log", log_rows)
-
-    failed = [r.archive_hour for r in log_rows.where(F.col("status") == "failed").select("archive_hour").collect()]
     wh.release_staging(keep=(log_rows, dates, earlier))
-    if failed and raise_on_failure:
-        raise IngestFailed(failed, log_rows)
     return LoadResult(log_rows, dates, earlier)
 
 
@@ -304,6 +330,17 @@ def ingest(
     return load_hours(spark, wh, lines, selected, raise_on_failure=raise_on_failure)
 
 
+def load_selected_hours(
+    spark: SparkSession, wh: Warehouse, lines: DataFrame, force: bool = False, raise_on_failure: bool = True, **options
+) -> DataFrame:
+    """Load exactly the hours that ``options`` name (those of
+    :func:`~eventide.plans.landing.hour_selection`); returns log rows. Hours loaded
+    successfully before are skipped unless ``force``. An hour without a file fails."""
+    log = wh.latest_log()
+    selected = incremental_skip(hour_selection(spark, log, **options), log, force=force)
+    return load_hours(spark, wh, lines, selected, raise_on_failure=raise_on_failure)
+
+
 def retry_failed_hours(spark: SparkSession, wh: Warehouse, lines: DataFrame, raise_on_failure: bool = True) -> DataFrame:
     """Load exactly the hours whose latest attempt failed (not those stuck running)."""
     selected = wh.latest_log().where(F.col("status") == "failed").select("archive_hour")

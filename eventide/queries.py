@@ -18,7 +18,7 @@ from eventide.jobs import backfill as backfill_job
 from eventide.jobs import ingest as ingest_job
 from eventide.operators import validation
 from eventide.operators.projection import fact_columns, raw_rows
-from eventide.plans import activity, landing, lineage, metrics, quality
+from eventide.plans import activity, fields, history, landing, lineage, metrics, quality
 from eventide.snapshot import (
     SPAN_FIRST_HOUR,
     SPAN_LAST_HOUR,
@@ -88,27 +88,35 @@ def bad_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 # Hour selection and loads.
 
 
+#: Named hours, a range, recent hours and failed hours together.
+SELECTED_HOURS = {
+    "hours": ("2025-03-08-0", "2025-03-14-23"),
+    "start": datetime(2025, 3, 10, 0, tzinfo=timezone.utc),
+    "end": datetime(2025, 3, 10, 5, tzinfo=timezone.utc),
+    "last_hours": 3,
+    "retry_failed": True,
+}
+
+
 def hour_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = _snap(spark, data_dir)
-    return landing.hour_selection(
-        spark,
-        snap.log,
-        hours=("2025-03-08-0", "2025-03-14-23"),
-        start=datetime(2025, 3, 10, 0, tzinfo=timezone.utc),
-        end=datetime(2025, 3, 10, 5, tzinfo=timezone.utc),
-        last_hours=3,
-        retry_failed=True,
-        as_of=snap.as_of,
-    )
+    return landing.hour_selection(spark, snap.log, **SELECTED_HOURS, as_of=snap.as_of)
 
 
-def incremental_skip(spark: SparkSession, data_dir: str) -> DataFrame:
+def selected_hours_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load exactly the selected hours; returns their log rows."""
     snap = _snap(spark, data_dir)
-    return landing.incremental_skip(landing.landed_hours(snap.lines), snap.log, force=False)
+    wh = _warehouse(spark, data_dir, "selected-hours")
+    try:
+        rows = ingest_job.load_selected_hours(spark, wh, snap.lines, **SELECTED_HOURS, as_of=snap.as_of)
+    except ingest_job.IngestFailed as failure:
+        rows = failure.log_rows
+    return rows.select(schemas.INGEST_LOG_COLUMNS)
 
 
-def _log_columns(rows: DataFrame, cols: list[str]) -> DataFrame:
-    return rows.select(cols)
+def incremental_skip(spark: SparkSession, data_dir: str) -> DataFrame:
+    snap = _snap(spark, data_dir)
+    return landing.incremental_skip(landing.landed_hours(snap.lines), snap.log, force=False)
 
 
 def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +125,7 @@ def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = ingest_job.ingest(spark, wh, _snap(spark, data_dir).lines)
     except ingest_job.IngestFailed as failure:
         rows = failure.log_rows
-    return _log_columns(rows, schemas.INGEST_LOG_COLUMNS)
+    return rows.select(schemas.INGEST_LOG_COLUMNS)
 
 
 def failed_hour_retry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +134,7 @@ def failed_hour_retry(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = ingest_job.retry_failed_hours(spark, wh, _snap(spark, data_dir).lines)
     except ingest_job.IngestFailed as failure:
         rows = failure.log_rows
-    return _log_columns(
-        rows, ["archive_hour", "status", "event_count", "inserted_count", "raw_inserted_count", "error_message"]
-    )
+    return rows.select("archive_hour", "status", "event_count", "inserted_count", "raw_inserted_count", "error_message")
 
 
 def forced_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +143,7 @@ def forced_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = ingest_job.force_reload(spark, wh, _snap(spark, data_dir).lines)
     except ingest_job.IngestFailed as failure:
         rows = failure.log_rows
-    return _log_columns(rows, ["archive_hour", "status", "event_count", "inserted_count", "raw_inserted_count"])
+    return rows.select("archive_hour", "status", "event_count", "inserted_count", "raw_inserted_count")
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,6 +426,30 @@ def approx_daily_active_developers(spark: SparkSession, data_dir: str) -> DataFr
     return activity.approx_daily_active_developers(_snap(spark, data_dir).events())
 
 
+def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.activity_cube(_snap(spark, data_dir).events())
+
+
+def first_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.first_response_time(_snap(spark, data_dir).raw())
+
+
+def name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.name_history(_snap(spark, data_dir).events())
+
+
+def repo_language_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.repo_language_fill(_snap(spark, data_dir).events())
+
+
+def developer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.developer_retention(_snap(spark, data_dir).events())
+
+
+def payload_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fields.payload_field_catalog(_snap(spark, data_dir).raw())
+
+
 # The warehouse as a whole.
 
 

@@ -101,7 +101,7 @@ def test_stopped_batches_end_like_whole_ones(spark, loaded):
     assert sum(r[1] for r in expected["trend"]) == 4 and len(expected["feed"]) == 4
     # After all facts are stored but no report is counted, and before an old raw date is emptied.
     writes = 1000 - whole.writes_left
-    for stop in (5, writes - 1):
+    for stop in (6, writes - 1):
         wh = copy(spark, root, f"stop-{stop}")
         wh.writes_left = stop
         with pytest.raises(Stopped):
