@@ -194,6 +194,7 @@ def load(
         reason = f"{type(error).__name__}: {error}".splitlines()[0]
         wh.append("ingest_log", _without_outcome(hours, started, "failed", reason))
         raise
+    wh.on_change()
     failed = [r[0] for r in result.log_rows.where(F.col("status") == "failed").select("archive_hour").collect()]
     if failed and raise_on_failure:
         raise IngestFailed(failed, result.log_rows)

@@ -1,9 +1,10 @@
 """Named reports over a warehouse, and the hourly refresh.
 
 ``register_views`` exposes every report as a temporary view named after it, computed
-on read like the views of a database. Reports with a trailing window read the fact
-and detail tables with an explicit ``event_date`` bound as well, so only the last
-few date partitions are scanned.
+on read like the views of a database: at the current time unless told otherwise, and
+over what later loads and backfills through the same warehouse object have stored.
+Reports with a trailing window read the fact and detail tables with an explicit
+``event_date`` bound as well, so only the last few date partitions are scanned.
 
 ``refresh`` is the hourly run: load new files, backfill details, then compute every
 report at one ``as_of`` and write each as a Parquet table under ``reports/``.
@@ -12,7 +13,7 @@ report at one ``as_of`` and write each as a Parquet table under ``reports/``.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,30 +21,31 @@ from pyspark.sql import functions as F
 from eventide import schemas
 from eventide.jobs import backfill as backfill_job
 from eventide.jobs import ingest as ingest_job
-from eventide.plans import activity, metrics, quality
+from eventide.plans import activity, landing, metrics, quality
 from eventide.plans.common import instant
 from eventide.sinks.warehouse import Warehouse
 
 
-def _as_datetime(as_of) -> datetime:
+def _as_datetime(as_of) -> datetime | None:
     if isinstance(as_of, datetime):
         return as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
     if isinstance(as_of, str):
         given = datetime.fromisoformat(as_of.replace("Z", "+00:00"))
         return given.astimezone(timezone.utc) if given.tzinfo else given.replace(tzinfo=timezone.utc)
-    return datetime.now(timezone.utc)
+    return None
 
 
 class Tables:
-    """Warehouse tables as report inputs, with partition bounds for windows."""
+    """Warehouse tables and, if given, landing lines as report inputs, with partition bounds
+    for windows. Without ``as_of`` each report takes the time at which it is read."""
 
-    def __init__(self, wh: Warehouse, as_of):
+    def __init__(self, wh: Warehouse, as_of=None, lines: DataFrame | None = None):
         self.wh = wh
         self.as_of = _as_datetime(as_of)
+        self.lines = lines
 
     def _recent(self, df: DataFrame, days: int = 2) -> DataFrame:
-        start = (self.as_of - timedelta(days=days)).date()
-        return df.where(F.col("event_date") >= F.lit(start))
+        return df.where(F.col("event_date") >= F.date_sub(F.to_date(instant(self.as_of)), days))
 
     def events(self, recent: bool = False) -> DataFrame:
         df = self.wh.read("events")
@@ -60,6 +62,13 @@ class Tables:
     def raw(self) -> DataFrame:
         return self.wh.read("raw_events")
 
+    def span(self) -> tuple[str, str]:
+        """First and last hour that has landed or was ever loaded."""
+        hours = landing.landed_hours(self.lines).union(self.log().select("archive_hour"))
+        now = F.date_trunc("hour", instant(self.as_of))
+        ends = [F.coalesce(end("archive_hour"), now).cast("string") for end in (F.min, F.max)]
+        return tuple(hours.agg(*ends).first())
+
 
 def _coverage(t: Tables) -> DataFrame:
     details = {e: t.detail(e) for e in schemas.SUPPORTED_TYPES}
@@ -100,14 +109,34 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "pr_change_volume_by_repo": lambda t: activity.pr_change_volume_by_repo(t.detail("PullRequestEvent")),
     "pull_request_lifecycle": lambda t: activity.pull_request_lifecycle(t.detail("PullRequestEvent")),
     "repo_owner_activity_24h": lambda t: activity.repo_owner_activity_24h(t.events(True), t.as_of),
+    "filtered_top_repos": lambda t: metrics.filtered_top_repos(t.events(True), t.as_of),
+    "approx_active_repos_24h": lambda t: metrics.approx_active_repos_24h(t.events(True), t.as_of),
+    "detail_referential_check": lambda t: quality.detail_orphans(t.detail("PushEvent"), t.events()),
+}
+
+#: Reports that also read the landing lines.
+LANDING_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
+    "duplicate_event_report": lambda t: landing.duplicate_event_report(t.lines, t.raw()),
+    "late_event_report": lambda t: landing.late_event_report(t.lines),
+    "ingest_lag_monitor": lambda t: landing.ingest_lag_monitor(t.lines, t.log()),
+    "missing_hour_report": lambda t: landing.missing_hour_report(t.wh.spark, t.lines, t.log(), *t.span()),
+    "redelivery_diff": lambda t: landing.redelivery_diff(t.lines, t.raw().withColumnRenamed("raw_event", "doc")),
 }
 
 
 def register_views(spark: SparkSession, wh: Warehouse, as_of=None) -> list[str]:
-    """Register every report as a temporary view; returns the view names."""
-    tables = Tables(wh, as_of)
-    for name, plan in REPORTS.items():
-        plan(tables).createOrReplaceTempView(name)
+    """Register every report on the warehouse as a temporary view; returns the view names.
+
+    A view keeps the list of files it was made with, so the views are made again after every
+    job that writes through ``wh``."""
+
+    def register() -> None:
+        tables = Tables(wh, as_of)
+        for name, plan in REPORTS.items():
+            plan(tables).createOrReplaceTempView(name)
+
+    register()
+    wh.on_change = register
     return list(REPORTS)
 
 
@@ -155,11 +184,11 @@ def refresh(spark: SparkSession, wh: Warehouse, lines: DataFrame, as_of=None) ->
     events = wh.read("events")
     wh.replace_partitions("daily_repo_activity", activity.daily_repo_activity(events))
     wh.replace_partitions("daily_developer_activity", activity.daily_developer_activity(events))
-    tables = Tables(wh, as_of)
     register_views(spark, wh, as_of)
+    tables = Tables(wh, as_of or datetime.now(timezone.utc), lines)
     stamp = instant(tables.as_of)
     parts = []
-    for name, plan in REPORTS.items():
+    for name, plan in (REPORTS | LANDING_REPORTS).items():
         path = f"{wh.root}/reports/{name}"
         plan(tables).withColumn("as_of", stamp).write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path)

@@ -182,6 +182,51 @@ WHERE type IN ('PushEvent', 'PullRequestEvent')
 ORDER BY created_at, id LIMIT 1000
 """
 
+ACTIVITY_WITH_SUBTOTALS = EVENT_TABLES + f"""
+SELECT day AS event_date, type, language, grouping(day) = 1 AS all_dates, grouping(type) = 1 AS all_types,
+       grouping(language) = 1 AS all_languages, count(*) AS event_count,
+       count(DISTINCT actor_id) AS developer_count, count(DISTINCT repo_id) AS repo_count
+FROM (SELECT *, {_utc_date('created_at')} AS day FROM facts) GROUP BY CUBE (day, type, language)
+"""
+
+NAMES_OVER_TIME = EVENT_TABLES + """
+, named AS (
+    SELECT 'repo' AS entity_kind, repo_id AS entity_id, repo_name AS name, id, created_at FROM facts
+    UNION ALL SELECT 'developer', actor_id, actor_login, id, created_at FROM facts
+    UNION ALL SELECT 'org', org_id, org_login, id, created_at FROM facts
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY entity_kind, entity_id ORDER BY created_at, id)
+            - row_number() OVER (PARTITION BY entity_kind, entity_id, name ORDER BY created_at, id) AS run
+    FROM named WHERE entity_id IS NOT NULL AND name IS NOT NULL
+),
+runs AS (
+    SELECT entity_kind, entity_id, (list(id ORDER BY created_at, id))[1] AS first_event_id, name,
+           min(created_at) AS valid_from, count(*) AS event_count
+    FROM numbered GROUP BY entity_kind, entity_id, name, run
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY entity_kind, entity_id ORDER BY valid_from, first_event_id) AS valid_to
+FROM runs
+"""
+
+LANGUAGES_FILLED = EVENT_TABLES + """
+SELECT f.id, f.repo_id, coalesce(f.language, k.language) AS language,
+       f.language IS NULL AND k.language IS NOT NULL AS was_filled
+FROM facts f LEFT JOIN (
+    SELECT DISTINCT ON (repo_id) repo_id, language FROM facts WHERE language IS NOT NULL
+    ORDER BY repo_id, created_at DESC, id DESC
+) k ON f.repo_id = k.repo_id
+"""
+
+RETURNING_DEVELOPERS = EVENT_TABLES + f"""
+, active_days AS (SELECT DISTINCT actor_id, {_utc_date('created_at')} AS day FROM facts WHERE actor_id IS NOT NULL),
+first_days AS (SELECT actor_id, min(day) AS cohort_date FROM active_days GROUP BY actor_id),
+cohorts AS (SELECT cohort_date, count(*) AS cohort_size FROM first_days GROUP BY cohort_date)
+SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS day_number, cohort_size, count(*) AS active_count,
+       count(*) / cohort_size AS retention_rate
+FROM active_days JOIN first_days USING (actor_id) JOIN cohorts USING (cohort_date) GROUP BY cohort_date, day, cohort_size
+"""
+
 TODAY_DEVELOPERS_AND_REPOS = EVENT_TABLES + f"""
 SELECT count(DISTINCT actor_id) AS today_developer_count, count(DISTINCT repo_id) AS today_repo_count
 FROM facts WHERE created_at >= {DAY_START}
@@ -441,6 +486,7 @@ _INSTANT_COLUMNS: dict[str, tuple[str, ...]] = {
     "ingest_lag_monitor": ("archive_hour", "landed_at"),
     "missing_hour_report": ("archive_hour",),
     "late_event_report": ("archive_hour",),
+    "name_history": ("valid_from", "valid_to"),
 }
 
 PULL_REQUEST_CHANGE_VOLUME = EVENT_TABLES + """
@@ -521,6 +567,10 @@ STATEMENTS: dict[str, str] = {
     "issue_open_close_trend": DAILY_ISSUE_ACTIONS,
     "top_committers_24h": TOP_COMMITTERS_24H,
     "push_active_repos_24h": PUSHED_COMMITS_BY_REPO_24H,
+    "activity_cube": ACTIVITY_WITH_SUBTOTALS,
+    "name_history": NAMES_OVER_TIME,
+    "repo_language_fill": LANGUAGES_FILLED,
+    "developer_retention": RETURNING_DEVELOPERS,
 }
 
 #: Report name -> statement with instants as UTC wall-clock timestamps.

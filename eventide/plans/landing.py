@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import json_fields as J
-from eventide.operators.first_write import stored_raw_documents
 from eventide.operators.validation import hour_status, validate
 from eventide.plans.common import instant, whole_seconds
 
@@ -129,9 +128,10 @@ def missing_hour_report(spark: SparkSession, lines: DataFrame, log: DataFrame, f
 
 
 def redelivery_diff(lines: DataFrame, stored_raw: DataFrame) -> DataFrame:
-    """Each stored event against every valid landing line carrying its id."""
+    """Each stored event (its document as a variant ``doc``) against every valid landing
+    line carrying its id."""
     landed = _valid_lines(lines, ["archive_file", "line_no", "event_id", "doc"])
-    stored = stored_raw_documents(stored_raw).select(
+    stored = stored_raw.select(
         F.col("id").alias("event_id"),
         F.col("archive_hour").alias("stored_archive_hour"),
         F.col("doc").alias("stored_doc"),

@@ -17,6 +17,7 @@ from eventide import schemas, session
 from eventide.jobs import backfill as backfill_job
 from eventide.jobs import ingest as ingest_job
 from eventide.operators import validation
+from eventide.operators.first_write import stored_raw_documents
 from eventide.operators.projection import fact_columns, raw_rows
 from eventide.plans import activity, fields, history, landing, lineage, metrics, quality
 from eventide.snapshot import (
@@ -349,7 +350,7 @@ def missing_hour_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = _snap(spark, data_dir)
-    return landing.redelivery_diff(snap.lines, snap.stored_raw)
+    return landing.redelivery_diff(snap.lines, stored_raw_documents(snap.stored_raw))
 
 
 # History analyses.

@@ -17,6 +17,7 @@ tasks and a failed job leaves no partial files visible. Keyed writes are anti-jo
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,8 @@ class Warehouse:
         self.spark = session.prepare(spark)
         self.root = root.rstrip("/")
         self._staged: list[tuple[DataFrame, str]] = []
+        #: Called at the end of every job that writes through this object.
+        self.on_change: Callable[[], object] = lambda: None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
