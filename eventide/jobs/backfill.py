@@ -10,6 +10,8 @@ partitions are never rewritten.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,3 +71,32 @@ def backfill(
     wh.release_staging(keep=(counts,))
     wh.on_change()
     return counts
+
+
+def _coverage(wh: Warehouse) -> DataFrame:
+    """Per supported type: raw events without a detail row (``gap``) and stored detail rows."""
+    tables = [
+        wh.read(table).select(F.lit(event_type).alias("event_type"), "event_id")
+        for event_type, (table, _) in schemas.DETAIL_TABLES.items()
+    ]
+    details = reduce(DataFrame.unionByName, tables)
+    raw = wh.read("raw_events").where(F.col("type").isin(*schemas.SUPPORTED_TYPES))
+    events = raw.select(F.col("type").alias("event_type"), F.col("id").alias("event_id"))
+    missing = events.join(details, ["event_type", "event_id"], "left_anti")
+    counted = missing.withColumn("missing", F.lit(1)).unionByName(details.withColumn("missing", F.lit(0)))
+    return counted.groupBy("event_type").agg(
+        F.sum("missing").alias("gap"), F.count_if(F.col("missing") == 0).alias("detail_row_count")
+    )
+
+
+def backfill_with_coverage(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Backfill all stored events; per type the rows written, the events without a detail row
+    before and after, and the rows the detail table then holds."""
+    # Staged through an object of its own, because the backfill deletes what ``wh`` staged.
+    own = Warehouse(spark, wh.root)
+    before = own.stage(_coverage(wh).select("event_type", F.col("gap").alias("gap_before")), "coverage")
+    written = backfill(spark, wh)
+    after = _coverage(wh).withColumnRenamed("gap", "gap_after")
+    return written.join(before, "event_type", "left").join(after, "event_type", "left").na.fill(0).select(
+        "event_type", "rows_written", "gap_before", "gap_after", "detail_row_count"
+    )

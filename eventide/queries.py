@@ -224,6 +224,12 @@ def detail_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_job.backfill(spark, wh)
 
 
+def detail_backfill_limited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the whole stored history and report the coverage before and after."""
+    wh, _ = _load_everything(spark, data_dir, "backfill-coverage")
+    return backfill_job.backfill_with_coverage(spark, wh)
+
+
 # Metrics over E and the details.
 
 
