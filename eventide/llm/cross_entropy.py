@@ -5,8 +5,10 @@ bigram models over one vocabulary with the same smoothing, and the background's
 brought to the target's size. A document's score is its mean loss per word under the
 background model less that under the target model: above zero, it is more like the target.
 
-Every text is counted. The vocabulary has the most frequent words and one entry for all
-others, so the table of loss differences has a fixed size and can be sent to every task.
+Every text and every word is counted. Pairs of two frequent words are scored from a table of
+fixed size that is sent to every task. All other pairs hold a rarer word, and are dealt out by
+it together with the documents they occur in: whatever a pair's loss needs is then in one
+place, and no such word has more than a small share of the corpus.
 """
 
 from __future__ import annotations
@@ -15,97 +17,209 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.llm import staging
 from eventide.llm.words import hash_texts
 
-#: Vocabulary entries; number 0 stands for all words that are not in it.
-VOCABULARY = 2048
+#: Entries of the table of frequent words. Number 0 stands for any rarer word, number 1 for
+#: the start of a text.
+FREQUENT = 2048
 #: Pseudo-counts of the single-word model that each context starts with.
 SMOOTHING = 20.0
+#: Words and texts (at most 2^16) that are dealt out at once, and words scored in one group.
+CHUNK_WORDS, CHUNK_TEXTS, GROUP_WORDS = 2_000_000, 50_000, 500_000
+#: What is noted of each dealt pair: its rarer word comes first, it ends its text, its text
+#: counts for the background, and for the target.
+LEADS, ENDS, COUNTED, TARGET = 1, 2, 4, 8
 
 
-def _vocabulary(docs: DataFrame) -> np.ndarray:
-    """Hashes of the most frequent words of all documents, in ascending order."""
+def _vocabulary(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """Hashes of the most frequent words in ascending order, and the number of all words."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words, n = np.unique(np.concatenate([*hash_texts(batch["text"]), np.zeros(0, np.uint64)]), return_counts=True)
             yield pd.DataFrame({"word": words.view(np.int64), "n": n})
 
-    counts = docs.select("text").mapInPandas(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY - 1).collect()
-    return np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64))
-
-
-def _entries(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Vocabulary numbers of a text's words, after a start marker that counts as unknown."""
-    if not len(vocabulary):
-        return np.zeros(len(words) + 1, np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    return np.concatenate(([0], np.where(vocabulary[at] == words, at + 1, 0)))
-
-
-def loss_differences(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Vocabulary, and background less target loss for each pair of entries.
-
-    ``docs`` has ``text`` and ``target`` (true for texts of the target)."""
-    context = docs.sparkSession.sparkContext
-    vocabulary = _vocabulary(docs)
-    shared = context.broadcast(vocabulary)
+    counts = docs.where("marks > 0").select("text").mapInPandas(count, "word long, n long")
+    counts = staging.stage(counts.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT - 2).collect()
+    return np.sort(np.array([r["word"] for r in top], np.int64).view(np.uint64)), counts.count()
+
+
+def _pairs(texts: list[np.ndarray], vocabulary: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each word of the texts: its hash and number, those of the word before it, and its
+    text."""
+    lengths = np.array([len(t) for t in texts], np.int64)
+    words = np.concatenate([*texts, np.zeros(0, np.uint64)])
+    numbers = np.zeros(len(words), np.int64)
+    if len(vocabulary):
+        at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
+        numbers = np.where(vocabulary[at] == words, at + 2, 0)
+    before, number_before = np.roll(words, 1), np.roll(numbers, 1)
+    number_before[(np.cumsum(lengths) - lengths)[lengths > 0]] = 1
+    return words, numbers, before, number_before, np.repeat(np.arange(len(texts)), lengths)
+
+
+def _frequent_pairs(docs: DataFrame, vocabulary: np.ndarray, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Background less target loss for each pair of frequent words (for a rarer second word,
+    the part that depends on the first), the chance of each frequent word under both models,
+    and the sizes of both."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    size = FREQUENT
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((2, VOCABULARY**2), np.int32)
+        counts = np.zeros((2, size**2), np.int64)
         for batch in batches:
-            for words, target in zip(hash_texts(batch["text"]), batch["target"], strict=True):
-                e = _entries(words, shared.value)
-                pairs, n = np.unique(e[:-1] * VOCABULARY + e[1:], return_counts=True)
-                counts[0, pairs] += n
-                if target:
-                    counts[1, pairs] += n
+            _, b, _, a, text = _pairs(hash_texts(batch["text"]), shared.value)
+            pairs, marks = a * size + b, batch["marks"].to_numpy()[text]
+            for k, mark in enumerate((COUNTED, TARGET)):
+                some, n = np.unique(pairs[marks & mark > 0], return_counts=True)
+                counts[k, some] += n
         some = np.flatnonzero(counts[0])
         for at in np.array_split(some, len(some) // 100_000 + 1):
-            yield pd.DataFrame({"a": at // VOCABULARY, "b": at % VOCABULARY, "everywhere": counts[0, at], "target": counts[1, at]})
+            yield pd.DataFrame({"a": at // size, "b": at % size, "everywhere": counts[0, at], "target": counts[1, at]})
 
-    pairs = docs.select("text", F.coalesce("target", F.lit(False)).alias("target")).mapInPandas(count, "a int, b int, everywhere long, target long")
+    pairs = docs.where("marks > 0").select("text", "marks").mapInPandas(count, "a int, b int, everywhere long, target long")
     pairs = staging.stage(pairs.groupBy("a", "b").agg(F.sum("everywhere").alias("everywhere"), F.sum("target").alias("target")), "word-pairs")
-    single = np.ones((2, VOCABULARY))
+    single = np.zeros((2, size))
     for r in pairs.groupBy("b").agg(F.sum("everywhere").alias("n"), F.sum("target").alias("t")).collect():
-        single[:, r["b"]] += r["n"], r["t"]
-    match = single[1].sum() / single[0].sum()
-    single /= single.sum(axis=1, keepdims=True)
+        single[:, r["b"]] = r["n"], r["t"]
+    # Each word of the vocabulary, and one that is not in it, count once more than they occur.
+    sizes = single.sum(axis=1) + distinct + 1
+    match = sizes[1] / sizes[0]
+    single = (single + 1) / sizes[:, None]
 
     def row(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = np.zeros((2, VOCABULARY))
+        counts = np.zeros((2, size))
         counts[0, rows["b"]], counts[1, rows["b"]] = rows["everywhere"] * match, rows["target"]
-        chance = (counts + SMOOTHING * single) / (counts.sum(axis=1, keepdims=True) + SMOOTHING)
-        return pd.DataFrame({"a": [rows["a"].iloc[0]], "losses": [np.log(chance[1] / chance[0]).astype(np.float32).tobytes()]})
-
-    table = np.tile(np.log(single[1] / single[0]).astype(np.float32), (VOCABULARY, 1))
-    for r in pairs.groupBy("a").applyInPandas(row, "a int, losses binary").toLocalIterator():
+        context = counts.sum(axis=1) + SMOOTHING
+        chance = counts + SMOOTHING * single
+        chance[:, 0] = 1
+        losses = np.log(chance[1] / chance[0]) - np.log(context[1] / context[0])
+        return pd.DataFrame({"a": [rows["a"].iloc[0]], "losses": [losses.astype(np.float32).tobytes()]})
+
+    table = np.tile(np.log(single[1] / single[0]).astype(np.float32), (size, 1))
+    table[:, 0] = 0
+    for r in pairs.where("a > 0").groupBy("a").applyInPandas(row, "a int, losses binary").toLocalIterator():
         table[r["a"]] = np.frombuffer(r["losses"], np.float32)
-    return vocabulary, table
+    table[0] = 0
+    return table, single, sizes
 
 
-def score_column(docs: DataFrame) -> Column:
-    """A column over any ``text`` with its score, from models fitted on ``docs`` (``text``,
-    ``target``). Null and empty texts score zero, and so does every text if there is no
-    target or no document. Repeated rows are counted each time. Other columns are ignored."""
-    spark = staging.prepare(docs.sparkSession)
-    shared = spark.sparkContext.broadcast(loss_differences(docs) if not docs.where("target").isEmpty() else None)
+def _deal(docs: DataFrame, vocabulary: np.ndarray, table: np.ndarray, groups: int) -> DataFrame:
+    """Pairs with a rarer word, packed by chunk of texts and group of words; and for each chunk
+    a row of its own (negative group) with its texts' ids, lengths and sums over the table."""
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, table))
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        if shared.value is None:
-            return pd.Series(np.zeros(len(texts)))
+    def pack(ids: list[int], marks: list[int], texts: list[np.ndarray]) -> Iterator[pd.DataFrame]:
         vocabulary, table = shared.value
-        out = np.zeros(len(texts))
-        for i, words in enumerate(hash_texts(texts)):
-            if len(words):
-                e = _entries(words, vocabulary)
-                out[i] = table[e[:-1], e[1:]].mean(dtype=np.float64)
-        return pd.Series(out)
-
-    return score(F.col("text"))
+        b, number, a, number_before, text = _pairs(texts, vocabulary)
+        lengths = np.array([len(t) for t in texts], np.int64)
+        sums = np.bincount(text, table[number_before, number], len(texts))
+        yield pd.DataFrame({"group": [-1 - ids[0]], "chunk": [ids[0]], "words": [np.array(ids, np.int64).tobytes()],
+                            "times": [lengths.tobytes()], "others": [sums.tobytes()], "texts": [b""], "notes": [b""]})
+        notes = np.array(marks, np.uint8)[text]
+        notes[np.cumsum(lengths)[lengths > 0] - 1] |= ENDS
+        second, first = np.flatnonzero(number == 0), np.flatnonzero((number > 0) & (number_before == 0))
+        words = np.concatenate((b[second], a[first]))
+        order = np.argsort(words)
+        words = words[order]
+        known = number_before[second]
+        others = np.concatenate((np.where(known > 0, known.astype(np.uint64), a[second]), number[first].astype(np.uint64)))[order]
+        notes = np.concatenate((notes[second], notes[first] | LEADS))[order].astype(np.uint8)
+        text = text[np.concatenate((second, first))[order]].astype(np.uint16)
+        starts = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1]))) if len(words) else np.zeros(0, np.int64)
+        distinct, times = words[starts], np.diff(starts, append=len(words)).astype(np.uint32)
+        group = ((distinct >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(group, prepend=-1, append=groups))
+        ends = np.append(starts, len(words))
+        rows = [
+            (group[i], ids[0], distinct[i:j].tobytes(), times[i:j].tobytes(), *(x[ends[i] : ends[j]].tobytes() for x in (others, text, notes)))
+            for i, j in zip(cuts[:-1], cuts[1:], strict=True)
+        ]
+        yield pd.DataFrame(rows, columns=["group", "chunk", "words", "times", "others", "texts", "notes"])
+
+    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, marks, texts, size = [], [], [], 0
+        for batch in batches:
+            for i, mark, words in zip(batch["_row"], batch["marks"], hash_texts(batch["text"]), strict=True):
+                ids.append(i)
+                marks.append(mark)
+                texts.append(words)
+                size += len(words)
+                if size >= CHUNK_WORDS or len(ids) == CHUNK_TEXTS:
+                    yield from pack(ids, marks, texts)
+                    ids, marks, texts, size = [], [], [], 0
+        if ids:
+            yield from pack(ids, marks, texts)
+
+    schema = "group long, chunk long, words binary, times binary, others binary, texts binary, notes binary"
+    return docs.select("_row", "marks", "text").mapInPandas(deal, schema)
+
+
+def _rarer_pairs(dealt: DataFrame, single: np.ndarray, sizes: np.ndarray) -> DataFrame:
+    """Sums per text over the pairs of each group; the chunks' own rows stay as they are."""
+    shared = dealt.sparkSession.sparkContext.broadcast(single)
+    match = sizes[1] / sizes[0]
+
+    def score(rows: pd.DataFrame) -> pd.DataFrame:
+        if rows["group"].iloc[0] < 0:
+            return rows[["chunk", "words", "times", "others"]].rename(columns={"words": "ids", "times": "lengths", "others": "sums"})
+        read = lambda name, kind: np.frombuffer(b"".join(rows[name]), kind)
+        words = np.repeat(read("words", np.uint64), read("times", np.uint32))
+        others, texts, notes = read("others", np.uint64), read("texts", np.uint16), read("notes", np.uint8)
+        leads, ends = notes & LEADS > 0, notes & ENDS > 0
+        _, word = np.unique(words, return_inverse=True)
+        mixed = (words ^ words >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + others * np.uint64(0xD6E8FEB86659FD93) + leads
+        _, pair = np.unique(mixed, return_inverse=True)
+        chance, context = [], []
+        for k, (mark, scale) in enumerate(((COUNTED, match), (TARGET, 1.0))):
+            counted = notes & mark > 0
+            alone = (np.bincount(word, counted & ~leads)[word] + 1) / sizes[k]
+            alone[leads] = shared.value[k, others[leads].astype(np.int64)]
+            chance.append(np.bincount(pair, counted)[pair] * scale + SMOOTHING * alone)
+            context.append(np.bincount(word, counted & ~leads & ~ends)[word] * scale + SMOOTHING)
+        # A rarer word's part as a context is added where it is the second of its pair.
+        losses = np.log(chance[1] / chance[0]) - np.where(leads | ends, 0, np.log(context[1] / context[0]))
+        out, at = [], 0
+        for chunk, packed in zip(rows["chunk"], rows["notes"], strict=True):
+            here = slice(at, at + len(packed))
+            at += len(packed)
+            some, text = np.unique(texts[here], return_inverse=True)
+            out.append((chunk, None, some.tobytes(), np.bincount(text, losses[here]).astype(np.float32).tobytes()))
+        return pd.DataFrame(out, columns=["chunk", "ids", "lengths", "sums"])
+
+    return dealt.groupBy("group").applyInPandas(score, "chunk long, ids binary, lengths binary, sums binary")
+
+
+def _means(rows: pd.DataFrame) -> pd.DataFrame:
+    """Scores of one chunk's texts from all sums over their words."""
+    own = rows[rows["ids"].notna()].iloc[0]
+    sums = np.frombuffer(own["sums"]).copy()
+    for texts, part in rows.loc[rows["ids"].isna(), ["lengths", "sums"]].itertuples(index=False):
+        sums[np.frombuffer(texts, np.uint16)] += np.frombuffer(part, np.float32)
+    return pd.DataFrame({"_row": np.frombuffer(own["ids"], np.int64), "score": sums / np.maximum(np.frombuffer(own["lengths"], np.int64), 1)})
+
+
+def scores(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``score`` in place of ``text``, ``target`` and ``counted``.
+
+    ``target`` is true for texts of the target. Rows whose ``counted`` is false, if there is
+    such a column, are scored by models that do not know them. Null and empty texts score
+    zero, and so does every text if there is no target. Repeated rows are counted each time."""
+    staging.prepare(docs.sparkSession)
+    counted = F.coalesce("counted", F.lit(True)) if "counted" in docs.columns else F.lit(True)
+    marks = F.when(~counted, 0).when(F.col("target"), COUNTED | TARGET).otherwise(COUNTED)
+    docs = docs.withColumn("marks", marks).drop("target", "counted").withColumn("_row", F.monotonically_increasing_id())
+    docs = staging.stage(docs, "marked-texts")
+    rest = docs.drop("text", "marks")
+    if docs.where(F.col("marks") > COUNTED).isEmpty():
+        return rest.drop("_row").withColumn("score", F.lit(0.0))
+    vocabulary, distinct = _vocabulary(docs)
+    table, single, sizes = _frequent_pairs(docs, vocabulary, distinct)
+    groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(sizes[0]) // GROUP_WORDS)
+    sums = _rarer_pairs(_deal(docs, vocabulary, table, groups), single, sizes)
+    return rest.join(sums.groupBy("chunk").applyInPandas(_means, "_row long, score double"), "_row").drop("_row")

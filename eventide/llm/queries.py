@@ -124,8 +124,9 @@ def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus, in nats per word."""
     docs = table(spark, data_dir, "documents")
     good = table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    marked = docs.select("doc_id", "text").join(good.withColumn("target", F.lit(True)), "doc_id", "left")
-    return docs.select("doc_id", cross_entropy.score_column(marked).alias("score"))
+    # A merge join at every size: the disk it takes then grows in proportion to the corpus.
+    marked = docs.select("doc_id", "text").join(good.withColumn("target", F.lit(True)).hint("merge"), "doc_id", "left")
+    return cross_entropy.scores(marked)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

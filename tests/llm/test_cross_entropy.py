@@ -5,38 +5,51 @@ from collections import Counter
 import pytest
 
 from eventide.llm import cross_entropy
-from tests.llm.helpers import documents
 
 
-def test_scores_match_counts(spark, monkeypatch):
-    monkeypatch.setattr(cross_entropy, "VOCABULARY", 6)
+@pytest.mark.parametrize("frequent", [2, 7, 2048])
+def test_scores_match_counts_of_all_words(spark, monkeypatch, frequent):
+    monkeypatch.setattr(cross_entropy, "FREQUENT", frequent)
+    monkeypatch.setattr(cross_entropy, "CHUNK_TEXTS", 20)
     rng = random.Random(8)
-    rows = [(i, " ".join(rng.choices("abcdefghij", weights=[20, 15, 11, 8, 6, 1, 1, 1, 1, 1], k=rng.randint(0, 50))), i % 3 == 0) for i in range(90)]
-    counts = Counter(w for _, t, _ in rows for w in t.split())
-    known = {w for w, _ in counts.most_common(5)}
-    words = lambda t: [None, *[w if w in known else None for w in t.split()]]
-    pairs = [Counter(p for _, t, target in rows if target or not only for p in zip(words(t), words(t)[1:])) for only in (False, True)]
+    rows = [(i, " ".join(rng.choices("abcdefghij", weights=[20, 15, 11, 8, 6, 1, 1, 1, 1, 1], k=rng.randint(0, 50))), i % 3 == 0, i % 10 != 7) for i in range(90)]
+    rows.append((90, "a new word b new", False, False))
+    known = {w for _, t, _, counted in rows if counted for w in t.split()}
+    words = lambda t: [None, *t.split()]
+    pairs = [Counter(p for _, t, target, counted in rows if counted and (target or not only) for p in zip(words(t), words(t)[1:])) for only in (False, True)]
     single = [Counter({w: 1 for w in [*known, None]}) + Counter(b for p, n in c.items() for b in [p[1]] * n) for c in pairs]
     total = [sum(s.values()) for s in single]
     scale = [total[1] / total[0], 1.0]
 
     def loss(k, a, b):
         context = sum(n for p, n in pairs[k].items() if p[0] == a) * scale[k]
-        return -math.log((pairs[k][a, b] * scale[k] + 20 * single[k][b] / total[k]) / (context + 20))
+        return -math.log((pairs[k][a, b] * scale[k] + 20 * max(1, single[k][b]) / total[k]) / (context + 20))
 
-    docs = documents(spark, [r[:2] for r in rows])
-    marked = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
-    got = {r["doc_id"]: r["s"] for r in docs.select("doc_id", cross_entropy.score_column(marked).alias("s")).collect()}
-    for i, t, _ in rows:
+    marked = spark.createDataFrame(rows, "doc_id long, text string, target boolean, counted boolean")
+    got = {r["doc_id"]: r["score"] for r in cross_entropy.scores(marked).collect()}
+    assert len(got) == len(rows)
+    for i, t, *_ in rows:
         w = words(t)
         want = sum(loss(0, a, b) - loss(1, a, b) for a, b in zip(w, w[1:])) / max(1, len(w) - 1)
         assert got[i] == pytest.approx(want, abs=1e-5)
 
 
+def test_rare_words_tell_texts_apart(spark):
+    """More words than the table of frequent ones holds, each in one target or other text pair."""
+    topic = lambda i: " ".join(f"t{i}x{j}" for j in range(20))
+    rows = [(i, topic(i // 2), i // 2 % 2 == 0) for i in range(600)]
+    marked = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
+    got = {r["doc_id"]: r["score"] for r in cross_entropy.scores(marked).collect()}
+    assert min(got[i] for i, _, target in rows if target) > 0 > max(got[i] for i, _, target in rows if not target)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, True), (2, "", None), (None, "a b", None), (4, "word " * 300_000, True), (4, "a b", False)]
     marked = spark.createDataFrame(rows, "doc_id long, text string, target boolean")
-    got = [r[0] for r in marked.select(cross_entropy.score_column(marked)).collect()]
-    assert got[:2] == [0, 0] and got[3] > 0 > got[4]
-    for none in (marked.where("target is null"), marked.limit(0)):
-        assert {r[0] for r in marked.select(cross_entropy.score_column(none)).collect()} == {0.0}
+    got = [(r["doc_id"], r["score"]) for r in cross_entropy.scores(marked).collect()]
+    assert len(got) == 5 and {(1, 0.0), (2, 0.0)} <= set(got)
+    assert min(s for d, s in got if d == 4) < 0 < max(s for d, s in got if d == 4)
+    assert [s for d, s in got if d is None][0] < 0
+    assert {r["score"] for r in cross_entropy.scores(marked.where("target is null")).collect()} == {0.0}
+    assert {r["score"] for r in cross_entropy.scores(marked.selectExpr("*", "false as counted")).collect()} == {0.0}
+    assert cross_entropy.scores(marked.limit(0)).count() == 0
