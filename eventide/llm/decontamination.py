@@ -4,7 +4,8 @@ Items are cut into passages and weighted by TF-IDF, with document frequencies co
 the whole corpus. A randomised singular value decomposition of the passages, computed from
 sums over their rows, gives a latent space. Every window of every document is folded into
 that space and compared by cosine with all passages. Close windows are confirmed by the
-longest common subsequence of words with the item, and by that with the item's answer.
+longest common subsequence of words with the item, and by that with the item's answer if
+the benchmark names one.
 
 Items are searched in blocks of bounded size, so what each task holds does not grow with
 the benchmark; documents are read once for each block.
@@ -59,12 +60,6 @@ def _masks(words: list[int]) -> dict[int, int]:
     return masks
 
 
-def last_sentence(text: str) -> str:
-    """The answer of an item that does not name one."""
-    parts = [p for p in text.replace("!", ".").replace("?", ".").split(".") if len(hash_words(p))]
-    return parts[-1] if parts else ""
-
-
 @dataclass
 class Index:
     """Latent space and items of one block."""
@@ -78,7 +73,7 @@ class Index:
     item_starts: np.ndarray
     lengths: np.ndarray
 
-    def search(self, words: np.ndarray) -> list[tuple[int, float, float, float]]:
+    def search(self, words: np.ndarray) -> list[tuple[int, float, float, float | None]]:
         if not len(words) or not len(self.passages):
             return []
         at = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
@@ -92,7 +87,7 @@ class Index:
         windows = sums[:-1] + sums[1:]
         norms = np.sqrt(np.einsum("ij,ij->i", windows, windows)) + 1e-9
         cosines = windows @ self.passages.T / norms[:, None]
-        best: dict[int, tuple[int, float, float, float]] = {}
+        best: dict[int, tuple[int, float, float, float | None]] = {}
         present = np.zeros(len(self.vocabulary) + 1, bool)
         terms = np.where(self.vocabulary[at] == words, at, len(self.vocabulary))
 
@@ -115,8 +110,8 @@ class Index:
                 share = common_words(masks, length, near) / length
                 if share < COMMON or share <= best.get(owner, (0, 0, 0.0, 0))[2]:
                     continue
-                answer = common_words(answer_masks, answer_length, near) / answer_length if answer_length else 1.0
-                if answer >= ANSWER:
+                answer = common_words(answer_masks, answer_length, near) / answer_length if answer_length else None
+                if answer is None or answer >= ANSWER:
                     best[owner] = (item_id, float(cosines[w, p]), share, answer)
         return list(best.values())
 
@@ -178,7 +173,7 @@ def build_index(docs: DataFrame, items: list[tuple[int, str, str | None]]) -> In
         words = hash_words(text)
         if len(words) < LEAST_WORDS:
             continue
-        said = hash_words(answer if answer is not None else last_sentence(text)).tolist()
+        said = hash_words(answer).tolist()
         for start in range(0, max(1, len(words) - WINDOW // 2), WINDOW // 2):
             passages.append(words[start : start + WINDOW])
             owners.append(len(kept))
@@ -215,8 +210,8 @@ def found_items(docs: DataFrame, benchmark: DataFrame) -> Column:
     """A column over ``docs``: the benchmark items found in ``text``, each with its cosine
     and the shares of its words and of its answer's words found in order.
 
-    ``benchmark`` has ``item_id``, ``text`` and, if it names them, ``answer``; otherwise an
-    item's last sentence is its answer. Null and empty texts hold nothing, and null or very
+    ``benchmark`` has ``item_id``, ``text`` and, if it names them, ``answer``. The share of an
+    answer that is not named or has no words is null, and the item's words decide alone. Null and empty texts hold nothing, and null or very
     short items are never found. Equal items are all reported. An empty table on either side
     gives empty lists.
     """

@@ -54,6 +54,27 @@ def test_finds_copies_and_rewordings_only(spark):
         assert d.select(decontamination.found_items(d, b).alias("f")).selectExpr("inline(f)").count() == 0
 
 
+def test_short_last_sentences_do_not_decide_but_named_answers_do(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("bcdfglmnprst") + rng.choice("aeiou") for _ in range(4))
+    span = lambda n: " ".join(word() for _ in range(n))
+    items = [(i, span(30), span(1 + i % 2)) for i in range(12)]
+    docs, want = [], set()
+    for i, body, end in items:
+        for k, close in enumerate((f". {end}.", f". {span(2)}.", "")):  # copied, reworded, left out
+            docs.append((10 * i + k, f"{span(60)} {body}{close} {span(60)}"))
+            want.add((10 * i + k, i))
+    docs = documents(spark, docs)
+
+    def found(bench):
+        rows = docs.select("doc_id", decontamination.found_items(docs, bench).alias("f")).selectExpr("doc_id", "inline(f)")
+        return {(r["doc_id"], r["item_id"]) for r in rows.collect()}
+
+    assert found(spark.createDataFrame([(i, f"{b}. {e}.") for i, b, e in items], "item_id long, text string")) == want
+    named = spark.createDataFrame([(i, b, e) for i, b, e in items], "item_id long, text string, answer string")
+    assert found(named) == {(d, i) for d, i in want if d % 10 == 0}
+
+
 def test_every_verbatim_item_in_the_tables_is_found(spark, small_dir):
     items = spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()
