@@ -13,14 +13,17 @@ from eventide import session
 from eventide.llm import (
     cross_entropy,
     decontamination,
+    divergence,
     grid_join,
     host_reputation,
     mixing,
+    phrases,
     quality,
     repeats,
     sharding,
     simhash,
     staging,
+    token_counts,
     token_store,
 )
 
@@ -149,3 +152,25 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
         "lang", "source", "curve",
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return phrases.collocations(table(spark, data_dir, "documents"), least=30, first=2000)
+
+
+#: Tokens that fit the context of the model to be trained.
+CONTEXT = 4096
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its bytes and tokens, and whether it is too long for one context."""
+    count = token_counts.token_count(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    n_bytes = F.octet_length(F.coalesce(F.col("text"), F.lit("")).cast("binary")).cast("long")
+    counted = table(spark, data_dir, "documents").select("doc_id", n_bytes.alias("n_bytes"), count("text").alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ, and the terms that mark each of them."""
+    return divergence.audit(table(spark, data_dir, "documents"), least_documents=10, first_terms=10)

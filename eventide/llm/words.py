@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -81,3 +81,17 @@ def hash_texts(texts: Iterable[str | None]) -> list[np.ndarray]:
 
 
 _END = _hash_piece(b"\x00")[0]
+
+
+def parts(data: bytes, size: int = PIECE) -> Iterator[bytes]:
+    """``data`` in parts of about ``size`` bytes, each but the first starting with a space."""
+    at = 0
+    while at < len(data):
+        end = -1 if len(data) - at > size else len(data)
+        if end < 0:
+            end = data.rfind(b" ", at + 1, at + size)
+        if end < 0:
+            end = data.find(b" ", at + size)
+        end = len(data) if end < 0 else end
+        yield data[at:end]
+        at = end
