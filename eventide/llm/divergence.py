@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,20 +34,22 @@ _LETTERS = bytes(c if c >= 128 or chr(c).isalpha() else 32 for c in range(256)).
 def _term_counts(docs: DataFrame) -> DataFrame:
     """Occurrences (``n``) and documents of each term by language and source, in part sums."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
 
-        def found() -> Iterator[pd.DataFrame]:
+        def found() -> Iterator[pa.RecordBatch]:
             for (lang, source), (times, documents) in counts.items():
-                terms = [term.decode("utf-8", "surrogatepass") for term in times]
-                columns = {"lang": lang, "source": source, "term": terms, "n": list(times.values()), "documents": [documents[t] for t in times]}
-                yield pd.DataFrame(columns, dtype=object)
+                group = [pa.repeat(name, len(times)) for name in (lang, source)]
+                terms = pa.array(times, pa.binary()).cast(pa.string())
+                numbers = [pa.array(list(times.values()), pa.int64()), pa.array([documents[t] for t in times], pa.int64())]
+                yield pa.RecordBatch.from_arrays([*group, terms, *numbers], ["lang", "source", "term", "n", "documents"])
 
         for batch in batches:
-            for lang, source, text in zip(batch["lang"], batch["source"], batch["text"], strict=True):
+            langs, sources = batch["lang"].to_pylist(), batch["source"].to_pylist()
+            for lang, source, text in zip(langs, sources, batch["text"].cast(pa.binary()), strict=True):
                 times, documents = counts[lang, source]
                 terms: set[bytes] = set()
-                for part in parts(text.encode("utf-8", "surrogatepass").translate(_LETTERS)):
+                for part in parts(text.as_py().translate(_LETTERS)):
                     words = part.split()
                     times.update(words)
                     terms.update(words)
@@ -56,7 +59,7 @@ def _term_counts(docs: DataFrame) -> DataFrame:
                 counts.clear()
         yield from found()
 
-    return docs.mapInPandas(count, "lang string, source string, term string, n long, documents long")
+    return docs.mapInArrow(count, "lang string, source string, term string, n long, documents long")
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
@@ -114,7 +117,7 @@ def _pairs(counts: DataFrame, groups: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=["lang", "a", "b", "value"])
 
     every = groups.select("lang", "source", "absent", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    blocks = counts.withColumn("block", F.pmod(F.xxhash64("term"), "blocks")).select("lang", "block", "source", "term", "share")
+    blocks = counts.withColumn("block", F.pmod(F.xxhash64("term"), "blocks").cast("int")).select("lang", "block", "source", "term", "share")
     compared = blocks.groupBy("lang", "block").cogroup(every.groupBy("lang", "block")).applyInPandas(compare, "lang string, a string, b string, value long")
     return compared.groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
 
@@ -133,10 +136,11 @@ def audit(docs: DataFrame, least_documents: int = 10, first_terms: int = 10) ->
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
     # One shuffle by term serves the sums of each source and those of the language.
     counts = _term_counts(docs).repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
-    term = Window.partitionBy("lang", "term")
+    term = Window.partitionBy("lang", "term").orderBy("source")
+    whole = term.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     counts = counts.select(
-        "lang", "source", "term", "n", F.sum("documents").over(term).alias("in_documents"), F.sum("n").over(term).alias("in_lang"),
-        (F.row_number().over(term.orderBy("source")) == 1).cast("long").alias("is_first"),
+        "lang", "source", "term", "n", F.sum("documents").over(whole).alias("in_documents"), F.sum("n").over(whole).alias("in_lang"),
+        (F.row_number().over(term) == 1).cast("long").alias("is_first"),
     )
     counts = staging.stage(counts.where(F.col("in_documents") >= least_documents).drop("in_documents"), "term-counts")
 

@@ -54,7 +54,12 @@ def test_equals_comparing_term_by_term(spark, monkeypatch, block):
         some = rng.choices(terms, weights=[1 + (len(t) + ord((source or "e")[0])) % 5 * 3 for t in terms], k=rng.randint(0, 30))
         rows.append((i, rng.choice([" ", ", ", "1"]).join(some), rng.choice(["en", "en", "fr", None]), source))
     rows += [(400, None, "en", "silent"), (401, "", "de", "alone"), (402, "few", "it", "a"), (403, None, "it", "b"), (None, "the", "en", "a")]
-    got = sorted(tuple(r) for r in divergence.audit(documents(spark, rows)).collect())
+    # Small tables would otherwise meet in one partition, wherever their rows belong.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    try:
+        got = sorted(tuple(r) for r in divergence.audit(documents(spark, rows)).collect())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
     want = brute_force(rows)
     assert {r[2] for r in want} == {"pair", "term"} and got == want
 
