@@ -69,7 +69,6 @@ def backfill(
     ).select("event_type", F.coalesce("rows_written", F.lit(0)).cast("bigint").alias("rows_written"))
     counts = wh.stage(counts, "rows-written")
     wh.release_staging(keep=(counts,))
-    wh.on_change()
     return counts
 
 

@@ -9,12 +9,15 @@ Steps, each over the whole selection at once:
 1. keep the landing lines of the selected hours, parse and validate them once and
    stage the result (the costly JSON parse is never repeated);
 2. per hour, count non-blank and rejected lines; write rejected lines to quarantine;
-3. per event id, the earliest line of a valid hour wins (``min_by`` by
-   ``(archive_hour, line_no)``);
-4. anti-join against ids already stored, restricted to the new ids' range so Parquet
-   statistics skip row groups; append to the raw table, then, checked against its own
-   ids, to the fact table, so a retry repairs a load that stopped between the two;
-5. append one log row per selected hour, in place of the ``running`` row written first.
+3. per event id, the earliest line of a valid hour wins, by ``(archive_hour, line_no)``;
+4. drop ids already stored, restricted to the new ids' range so Parquet statistics skip row
+   groups. Steps 3 and 4 handle ids and places of lines only. Documents are read again from
+   the staged lines without those left out, which are few in a usual load, so that Spark
+   broadcasts their numbers and no document is shuffled;
+5. append to the raw table, then, checked against its own ids, to the fact table, so a retry
+   repairs a load that stopped between the two; note the new ids and their dates first, for
+   the refresh that follows;
+6. append one log row per selected hour, in place of the ``running`` row written first.
 """
 
 from __future__ import annotations
@@ -27,8 +30,8 @@ from pyspark.sql import functions as F
 
 from eventide import schemas
 from eventide.functions import json_fields as J
-from eventide.operators.first_write import first_lines, stored_raw_documents, with_hour_verdict
-from eventide.operators.projection import fact_columns
+from eventide.operators.first_write import stored_raw_documents, with_hour_verdict
+from eventide.operators.projection import event_type, fact_columns
 from eventide.operators.validation import per_hour, validate
 from eventide.plans.landing import hour_selection, incremental_skip, landed_hours
 from eventide.sinks.warehouse import Warehouse
@@ -54,6 +57,8 @@ def init_warehouse(spark: SparkSession, root: str) -> Warehouse:
         "quarantine",
         "daily_repo_activity",
         "daily_developer_activity",
+        "changed_events",
+        "refreshed_loads",
         *[t for t, _ in schemas.DETAIL_TABLES.values()],
     ):
         wh.create(name)
@@ -146,7 +151,20 @@ def _fact_rows(first: DataFrame) -> DataFrame:
     return first.select(*fact_columns(F.col("doc")), F.to_date("created_at").alias("event_date"))
 
 
-def _earlier_lines(wh: Warehouse, first: DataFrame, bounds) -> DataFrame:
+def _changes(rows: DataFrame, started: datetime, is_new: bool) -> DataFrame:
+    """Ids for the refresh that follows a load. One that is noted but never stored, because the
+    load stopped in between, is ignored there and noted again by the next load."""
+    return rows.select(
+        "id",
+        "type",
+        F.to_date("created_at").alias("event_date"),
+        F.to_date("archive_hour").alias("archive_date"),
+        F.lit(is_new).alias("is_new"),
+        F.lit(f"{started:%Y%m%dT%H%M%S%f}").alias("load_id"),
+    )
+
+
+def _earlier_lines(wh: Warehouse, staged: DataFrame, first: DataFrame, bounds) -> DataFrame:
     """Lines that come before the stored line of their id, so the result does not depend on
     the order in which files arrive. Rows adopted from an earlier loader (no line number)
     are never replaced. ``old_created_at`` is the stored event's time."""
@@ -157,7 +175,15 @@ def _earlier_lines(wh: Warehouse, first: DataFrame, bounds) -> DataFrame:
     )
     earlier = F.struct("archive_hour", "line_no") < F.col("stored_at")
     found = first.join(stored, "id").where(F.col("stored_at.line_no").isNotNull() & earlier)
-    return wh.stage(found.drop("stored_at"), "earlier-lines")
+    found = wh.stage(found.select("row", "old_created_at"), "earlier-places")
+    return wh.stage(staged.join(found, "row"), "earlier-lines")
+
+
+def _first_places(staged: DataFrame, stats: DataFrame) -> DataFrame:
+    """The earliest loadable line of each id, without its document."""
+    loadable = with_hour_verdict(staged.drop("doc", "line"), stats).where("loadable")
+    place = F.min(F.struct("archive_hour", "line_no", "row", "type", "created_at"))
+    return loadable.groupBy("id").agg(place.alias("first")).select("id", "first.*")
 
 
 def replace_raw_rows(wh: Warehouse, earlier_lines: DataFrame) -> None:
@@ -194,7 +220,6 @@ def load(
         reason = f"{type(error).__name__}: {error}".splitlines()[0]
         wh.append("ingest_log", _without_outcome(hours, started, "failed", reason))
         raise
-    wh.on_change()
     failed = [r[0] for r in result.log_rows.where(F.col("status") == "failed").select("archive_hour").collect()]
     if failed and raise_on_failure:
         raise IngestFailed(failed, result.log_rows)
@@ -224,10 +249,12 @@ def _load_staged(wh: Warehouse, lines: DataFrame, hours: DataFrame, started: dat
         "line_no",
         "archive_hour",
         "doc",
-        "event_id",
+        F.col("event_id").alias("id"),
+        event_type().alias("type"),
         "created_at",
         "reject_reason",
         F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("line"),
+        F.monotonically_increasing_id().alias("row"),
     )
     staged = wh.stage(validated, "lines")
 
@@ -261,30 +288,27 @@ def _load_staged(wh: Warehouse, lines: DataFrame, hours: DataFrame, started: dat
     )
     wh.append("quarantine", quarantined)
 
-    first = wh.stage(first_lines(with_hour_verdict(staged, stats)), "first-lines")
+    first = wh.stage(_first_places(staged, stats), "first-places")
     bounds = tuple(first.agg(F.min("id"), F.max("id")).first())
     dates = earlier = None
     if earliest_line_wins:
-        earlier = _earlier_lines(wh, first, bounds)
+        earlier = _earlier_lines(wh, staged, first, bounds)
         times = first.select("created_at").union(earlier.select("old_created_at"))
         dates = wh.stage(times.select(F.to_date("created_at").alias("event_date")).distinct(), "event-dates")
+        moved = earlier.withColumn("created_at", F.explode(F.array("created_at", "old_created_at")))
+        wh.append("changed_events", _changes(moved, started, is_new=False))
         wh.replace_rows("events", _fact_rows(earlier), "id")
 
-    # The new ids and their hours are staged first (narrow rows) for the counts; the
-    # append then writes the same anti-join once. The append job reads the table as
-    # it was before its own commit, so both see the same stored ids.
-    stored_raw_ids = _ids_in_range(wh.read("raw_events").select("id"), bounds)
-    new_raw = wh.stage(first.select("id", "archive_hour").join(stored_raw_ids, "id", "left_anti"), "new-raw-ids")
-    wh.append("raw_events", _raw_rows(first.join(stored_raw_ids, "id", "left_anti"), started))
-
-    stored_fact_ids = _ids_in_range(wh.read("events").select("id"), bounds)
-    new_fact_ids = wh.stage(
-        first.select("id", "archive_hour").join(stored_fact_ids, "id", "left_anti"), "new-fact-ids"
-    )
-    wh.append("events", _fact_rows(first.join(stored_fact_ids, "id", "left_anti")))
+    new_raw = wh.stage(first.join(_ids_in_range(wh.read("raw_events").select("id"), bounds), "id", "left_anti"), "new-raw-ids")
+    new_facts = wh.stage(first.join(_ids_in_range(wh.read("events").select("id"), bounds), "id", "left_anti"), "new-fact-ids")
+    both = new_raw.select("row", F.lit(True).alias("raw")).join(new_facts.select("row", F.lit(True).alias("fact")), "row", "full")
+    skipped = wh.stage(staged.select("row").join(both, "row", "left").where("raw is null or fact is null"), "skipped-lines")
+    wh.append("raw_events", _raw_rows(staged.join(skipped.where("raw is null"), "row", "left_anti"), started))
+    wh.append("changed_events", _changes(new_facts, started, is_new=True))
+    wh.append("events", _fact_rows(staged.join(skipped.where("fact is null"), "row", "left_anti")))
 
     raw_counts = new_raw.groupBy("archive_hour").agg(F.count(F.lit(1)).alias("raw_inserted"))
-    fact_counts = new_fact_ids.groupBy("archive_hour").agg(F.count(F.lit(1)).alias("inserted"))
+    fact_counts = new_facts.groupBy("archive_hour").agg(F.count(F.lit(1)).alias("inserted"))
     has_file = F.col("line_count").isNotNull()
     ok = has_file & F.col("hour_valid")
     reason = F.when(~has_file, F.lit("no archive file for this hour")).otherwise(

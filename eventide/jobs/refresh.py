@@ -2,12 +2,13 @@
 
 ``register_views`` exposes every report as a temporary view named after it, computed
 on read like the views of a database: at the current time unless told otherwise, and
-over what later loads and backfills through the same warehouse object have stored.
+over what any later load, backfill or stream batch of the application has stored.
 Reports with a trailing window read the fact and detail tables with an explicit
 ``event_date`` bound as well, so only the last few date partitions are scanned.
 
-``refresh`` is the hourly run: load new files, backfill details, then compute every
-report at one ``as_of`` and write each as a Parquet table under ``reports/``.
+``refresh`` is the hourly run: load new files, bring details and daily rollups up to date, then
+compute every report at one ``as_of`` and write each as a Parquet table under ``reports/``. After
+a first run over everything, ``incremental_refresh`` touches only what the loads since have changed.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from eventide import schemas
 from eventide.jobs import backfill as backfill_job
 from eventide.jobs import ingest as ingest_job
+from eventide.operators.projection import detail_rows
 from eventide.plans import activity, landing, metrics, quality
 from eventide.plans.common import instant
 from eventide.sinks.warehouse import Warehouse
@@ -48,19 +50,19 @@ class Tables:
         return df.where(F.col("event_date") >= F.date_sub(F.to_date(instant(self.as_of)), days))
 
     def events(self, recent: bool = False) -> DataFrame:
-        df = self.wh.read("events")
+        df = self.wh.live("events")
         return self._recent(df) if recent else df
 
     def detail(self, event_type: str, recent: bool = False) -> DataFrame:
         table, _ = schemas.DETAIL_TABLES[event_type]
-        df = self.wh.read(table)
+        df = self.wh.live(table)
         return self._recent(df) if recent else df
 
     def log(self) -> DataFrame:
-        return self.wh.latest_log()
+        return self.wh.latest_log(live=True)
 
     def raw(self) -> DataFrame:
-        return self.wh.read("raw_events")
+        return self.wh.live("raw_events")
 
     def span(self) -> tuple[str, str]:
         """First and last hour that has landed or was ever loaded."""
@@ -127,16 +129,11 @@ LANDING_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
 def register_views(spark: SparkSession, wh: Warehouse, as_of=None) -> list[str]:
     """Register every report on the warehouse as a temporary view; returns the view names.
 
-    A view keeps the list of files it was made with, so the views are made again after every
-    job that writes through ``wh``."""
-
-    def register() -> None:
-        tables = Tables(wh, as_of)
-        for name, plan in REPORTS.items():
-            plan(tables).createOrReplaceTempView(name)
-
-    register()
-    wh.on_change = register
+    Views follow all writes of this application, through whatever warehouse object. Another
+    application's writes are seen after the views are registered again."""
+    tables = Tables(wh, as_of)
+    for name, plan in REPORTS.items():
+        plan(tables).createOrReplaceTempView(name)
     return list(REPORTS)
 
 
@@ -167,23 +164,89 @@ def wh_tables() -> list[str]:
         "quarantine",
         "daily_repo_activity",
         "daily_developer_activity",
+        "changed_events",
+        "refreshed_loads",
         *[t for t, _ in schemas.DETAIL_TABLES.values()],
     ]
 
 
+#: Stored daily aggregates and their plans over the fact table.
+ROLLUPS = {
+    "daily_repo_activity": activity.daily_repo_activity,
+    "daily_developer_activity": activity.daily_developer_activity,
+}
+
+REFRESHED_DATES = (
+    "event_date date, new_event_count long, detail_rows_written long, repo_rows_changed long, developer_rows_changed long"
+)
+
+
+def _mark_refreshed(wh: Warehouse, loads: DataFrame) -> None:
+    wh.append("refreshed_loads", loads.select("load_id", F.current_timestamp().alias("refreshed_at")))
+
+
+def full_refresh(spark: SparkSession, wh: Warehouse) -> None:
+    """Backfill all details and recompute all rollups; later refreshes start from here."""
+    loads = wh.stage(wh.read("changed_events").select("load_id").union(spark.range(1).select(F.lit("all"))).distinct(), "loads")
+    # Staged through an object of its own, because the backfill deletes what ``wh`` staged.
+    backfill_job.backfill(spark, Warehouse(spark, wh.root))
+    for name, plan in ROLLUPS.items():
+        wh.replace_partitions(name, plan(wh.read("events")))
+    _mark_refreshed(wh, loads)
+    wh.release_staging()
+
+
+def incremental_refresh(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Bring details and rollups up to date with the loads since the last refresh.
+
+    Details are written for changed events only, and rollups only for their dates; files of
+    other dates stay as they are. Returns one row per date that has new events, with the new
+    events, their details, and the rollup rows that are new or have other values. Running it
+    again without a load, or after a stop at any point, stores nothing twice."""
+    changed = wh.read("changed_events").join(wh.read("refreshed_loads"), "load_id", "left_anti")
+    changed = wh.stage(changed, "changed-events")
+    days = changed.groupBy().agg(F.collect_set("event_date").alias("events"), F.collect_set("archive_date").alias("archives")).first()
+    if not days["events"]:
+        wh.release_staging()
+        return spark.createDataFrame([], REFRESHED_DATES)
+
+    events = wh.read("events").where(F.col("event_date").isin(days["events"]))
+    # A load that stopped may have noted events that it did not store.
+    stored = changed.groupBy("id").agg(F.max("is_new").alias("is_new")).join(events.select("id", "event_date", "type"), "id")
+    stored = wh.stage(stored, "changed-stored")
+    raw = wh.read("raw_events").where(F.col("archive_date").isin(days["archives"]) & F.col("type").isin(schemas.SUPPORTED_TYPES))
+    raw = wh.stage(raw.join(stored.select("id"), "id", "left_semi").withColumnRenamed("raw_event", "doc"), "changed-raw")
+    for event_type, (table, _) in schemas.DETAIL_TABLES.items():
+        wh.add_rows(table, detail_rows(raw, event_type), "event_id")
+
+    new = stored.where("is_new").groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("new_event_count"), F.count_if(F.col("type").isin(schemas.SUPPORTED_TYPES)).alias("detail_rows_written")
+    )
+    dates = changed.select("event_date").distinct()
+    for (name, plan), counted in zip(ROLLUPS.items(), ["repo_rows_changed", "developer_rows_changed"], strict=True):
+        fresh = wh.stage(plan(events), name)
+        before = wh.read(name).where(F.col("event_date").isin(days["events"])).select(fresh.columns)
+        new = new.join(fresh.exceptAll(before).groupBy("event_date").agg(F.count(F.lit(1)).alias(counted)), "event_date", "left")
+        new = wh.stage(new.na.fill(0), f"{name}-changes")
+        wh.replace_partitions(name, fresh, dates)
+    _mark_refreshed(wh, changed.select("load_id").distinct())
+    wh.release_staging(keep=(new,))
+    return new
+
+
 def refresh(spark: SparkSession, wh: Warehouse, lines: DataFrame, as_of=None) -> DataFrame:
-    """Load, backfill, roll up and recompute every report at one instant.
+    """Load, bring details and rollups up to date, and recompute every report at one instant.
 
-    Returns one row per step or report with the rows it holds.
+    Returns one row per report with the rows it holds.
     """
     try:
         ingest_job.ingest(spark, wh, lines)
     except ingest_job.IngestFailed:
         pass
-    backfill_job.backfill(spark, wh)
-    events = wh.read("events")
-    wh.replace_partitions("daily_repo_activity", activity.daily_repo_activity(events))
-    wh.replace_partitions("daily_developer_activity", activity.daily_developer_activity(events))
+    if wh.read("refreshed_loads").isEmpty():
+        full_refresh(spark, wh)
+    else:
+        incremental_refresh(spark, wh)
     register_views(spark, wh, as_of)
     tables = Tables(wh, as_of or datetime.now(timezone.utc), lines)
     stamp = instant(tables.as_of)

@@ -9,16 +9,13 @@ when one file or one repository holds a large share of the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.operators.projection import event_type
+from eventide.operators.projection import detail_columns, event_type, fact_columns, facts, shaped_details
 from eventide.operators.validation import hour_status, per_hour, validate
 from eventide.sources.archive import spread
 
-FIRST_COLUMNS = ["id", "archive_hour", "line_no", "archive_file", "type", "created_at", "doc"]
-
-
 def with_hour_verdict(validated: DataFrame, hours: DataFrame | None = None) -> DataFrame:
     """Validated lines with ``loadable``: the line is valid and so is its whole hour."""
     status = hours if hours is not None else hour_status(validated)
@@ -27,25 +24,20 @@ def with_hour_verdict(validated: DataFrame, hours: DataFrame | None = None) -> D
     return flagged.withColumn("loadable", loadable)
 
 
-def first_lines(flagged: DataFrame) -> DataFrame:
-    """The earliest loadable line of each event id, by ``(archive_hour, line_no)``.
+def first_lines(flagged: DataFrame, columns: list[Column] | None = None) -> DataFrame:
+    """The earliest loadable line of each event id, by ``(archive_hour, line_no)``: ``id`` and
+    ``columns``, by default the line's place, type, time and document.
 
-    Validity gates the ordering of ``min_by`` (NULL orderings are skipped) rather than
-    filtering the lines first. A filter on a parsed field would be pushed below the
+    The columns are computed before the choice, so only they are shuffled, not the documents
+    they are read from. Validity gates the ordering of ``min_by`` (NULL orderings are skipped) rather
+    than filtering the lines first. A filter on a parsed field would be pushed below the
     parsing projection by inlining it, parsing each document once per reference; an
     aggregate is a barrier, so each line is parsed exactly once.
     """
-    row = F.struct(
-        F.col("archive_hour"),
-        F.col("line_no"),
-        F.col("archive_file"),
-        event_type().alias("type"),
-        F.col("created_at"),
-        F.col("doc"),
-    )
+    row = F.struct(*(columns or ["archive_hour", "line_no", "archive_file", event_type().alias("type"), "created_at", "doc"]))
     order = F.when(F.col("loadable"), F.struct(F.col("archive_hour"), F.col("line_no")))
     first = flagged.groupBy(F.col("event_id").alias("id")).agg(F.min_by(row, order).alias("r"))
-    return first.where(F.col("r").isNotNull()).select("id", "r.*").select(FIRST_COLUMNS)
+    return first.where(F.col("r").isNotNull()).select("id", "r.*")
 
 
 def unseen(first: DataFrame, stored_ids: DataFrame) -> DataFrame:
@@ -67,6 +59,10 @@ def stored_raw_documents(raw_text: DataFrame) -> DataFrame:
     )
 
 
+def _landed(lines: DataFrame) -> DataFrame:
+    return with_hour_verdict(validate(lines)).withColumn("id", F.col("event_id"))
+
+
 def raw_after_load(lines: DataFrame, stored_text: DataFrame) -> DataFrame:
     """The raw table after loading every landing hour, as a plan (nothing is written).
 
@@ -74,7 +70,7 @@ def raw_after_load(lines: DataFrame, stored_text: DataFrame) -> DataFrame:
     ``id, archive_hour, type, created_at, raw_event, ingested_at, line_no, doc``.
     """
     stored = stored_raw_documents(stored_text)
-    new = unseen(first_lines(with_hour_verdict(validate(lines))), stored_text).select(
+    new = unseen(first_lines(_landed(lines)), stored_text).select(
         "id",
         "archive_hour",
         "type",
@@ -85,3 +81,18 @@ def raw_after_load(lines: DataFrame, stored_text: DataFrame) -> DataFrame:
         "doc",
     )
     return stored.unionByName(new)
+
+
+def facts_after_load(lines: DataFrame, stored_text: DataFrame) -> DataFrame:
+    """The fact rows of :func:`raw_after_load`. Documents stay where they are parsed."""
+    new = first_lines(_landed(lines), fact_columns()[1:])
+    return facts(stored_raw_documents(stored_text)).unionByName(unseen(new, stored_text))
+
+
+def details_after_load(lines: DataFrame, stored_text: DataFrame, event_type_name: str) -> DataFrame:
+    """The detail rows of one event type from :func:`raw_after_load`, read likewise."""
+    # The choice is between all lines of an id, since its first one decides on its type.
+    own = F.when(event_type() == event_type_name, F.struct(*detail_columns(event_type_name)))
+    new = unseen(first_lines(_landed(lines), [own.alias("detail")]), stored_text).where("detail is not null").select("detail.*")
+    old = stored_raw_documents(stored_text).where(F.col("type") == event_type_name).select(detail_columns(event_type_name))
+    return shaped_details(old.unionByName(new), event_type_name)

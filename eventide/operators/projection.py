@@ -147,13 +147,20 @@ DETAIL_COLUMNS = {
 }
 
 
-def detail_rows(raw: DataFrame, event_type_name: str, parsed_at: Column | None = None) -> DataFrame:
-    """Detail rows for one event type from raw rows (``id, type, created_at, doc``)."""
+def detail_columns(event_type_name: str) -> list[Column]:
+    """The columns of one detail table but for the time of parsing."""
+    return [*_common(), *DETAIL_COLUMNS[event_type_name]()]
+
+
+def shaped_details(details: DataFrame, event_type_name: str, parsed_at: Column | None = None) -> DataFrame:
+    """:func:`detail_columns` as rows of the detail table."""
     stamp = parsed_at if parsed_at is not None else F.current_timestamp()
     _, schema = schemas.DETAIL_TABLES[event_type_name]
-    return raw.where(F.col("type") == event_type_name).select(
-        *_common(),
-        *DETAIL_COLUMNS[event_type_name](),
-        stamp.alias("parsed_at"),
-        F.to_date("created_at").alias("event_date"),
-    ).select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+    stamped = details.select("*", stamp.alias("parsed_at"), F.to_date("created_at").alias("event_date"))
+    return stamped.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def detail_rows(raw: DataFrame, event_type_name: str, parsed_at: Column | None = None) -> DataFrame:
+    """Detail rows for one event type from raw rows (``id, type, created_at, doc``)."""
+    own = raw.where(F.col("type") == event_type_name).select(detail_columns(event_type_name))
+    return shaped_details(own, event_type_name, parsed_at)

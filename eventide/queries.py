@@ -487,3 +487,16 @@ def pull_request_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def repo_owner_activity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
     snap = _snap(spark, data_dir)
     return activity.repo_owner_activity_24h(snap.events(), snap.as_of)
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every landing hour on top of refreshed history, then bring details and rollups up to
+    date with it: one row per date that has new events."""
+    from eventide.jobs import refresh
+
+    wh = _warehouse(spark, data_dir, "incremental")
+    for name, plan in refresh.ROLLUPS.items():
+        wh.replace_partitions(name, plan(wh.read("events")))
+    ingest_job.ingest(spark, wh, _snap(spark, data_dir).lines, force=True, raise_on_failure=False)
+    return refresh.incremental_refresh(spark, wh)
+

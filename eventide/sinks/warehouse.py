@@ -7,7 +7,9 @@ Tables and their partitioning:
 * five detail tables by ``event_date``;
 * ``ingest_log``: append-only, one row per load attempt; readers see the latest
   attempt per hour, which is what "replace the log row" means without ``MERGE``;
-* ``quarantine`` by ``archive_date``; daily rollups by ``event_date``.
+* ``quarantine`` by ``archive_date``; daily rollups by ``event_date``;
+* ``changed_events`` by ``load_id``: the ids that each load stored or replaced, with their
+  dates, and ``refreshed_loads``: the loads whose changes details and rollups already show.
 
 Writes go through Spark's file commit protocol, so a lost executor only retries its
 tasks and a failed job leaves no partial files visible. Keyed writes are anti-joins
@@ -17,7 +19,7 @@ tasks and a failed job leaves no partial files visible. Keyed writes are anti-jo
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+import zlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +49,18 @@ ROLLUP_DAILY_DEVELOPER = T.StructType(
     ]
 )
 
+CHANGED_EVENTS = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+        T.StructField("archive_date", T.DateType()),
+        T.StructField("is_new", T.BooleanType()),
+        T.StructField("load_id", T.StringType()),
+    ]
+)
+REFRESHED_LOADS = T.StructType([T.StructField("load_id", T.StringType()), T.StructField("refreshed_at", T.TimestampType())])
+
 #: name -> sort key inside each file. Files ordered by key keep Parquet min/max
 #: statistics narrow, so a range predicate on the key (the stored-id check of a load)
 #: skips row groups.
@@ -57,6 +71,7 @@ SORT_KEYS: dict[str, list[str]] = {
     "quarantine": ["archive_file", "line_no"],
     "daily_repo_activity": ["repo_id"],
     "daily_developer_activity": ["actor_id"],
+    "changed_events": ["id"],
 }
 
 #: name -> (schema, partition columns)
@@ -67,6 +82,8 @@ TABLES: dict[str, tuple[T.StructType, list[str]]] = {
     "quarantine": (schemas.QUARANTINE, ["archive_date"]),
     "daily_repo_activity": (ROLLUP_DAILY_REPO, ["event_date"]),
     "daily_developer_activity": (ROLLUP_DAILY_DEVELOPER, ["event_date"]),
+    "changed_events": (CHANGED_EVENTS, ["load_id"]),
+    "refreshed_loads": (REFRESHED_LOADS, []),
 }
 for _type, (_name, _schema) in schemas.DETAIL_TABLES.items():
     TABLES[_name] = (_schema, ["event_date"])
@@ -80,8 +97,6 @@ class Warehouse:
         self.spark = session.prepare(spark)
         self.root = root.rstrip("/")
         self._staged: list[tuple[DataFrame, str]] = []
-        #: Called at the end of every job that writes through this object.
-        self.on_change: Callable[[], object] = lambda: None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -112,9 +127,39 @@ class Warehouse:
         if not fs.exists(p):
             fs.mkdirs(p)
 
+    def _view(self, name: str) -> str:
+        """The name that all sessions of this application know the table by."""
+        return f"global_temp.eventide_{zlib.crc32(self.root.encode()):08x}_{name}"
+
+    def live(self, name: str) -> DataFrame:
+        """The table for views that outlive later writes.
+
+        A view keeps the list of files it was made with. All views on this table share one
+        list, and every write through any warehouse object on this folder renews it."""
+        view = self._view(name)
+        if not self.spark.catalog.tableExists(view):
+            schema, parts = TABLES[name]
+            if parts and not self.spark.read.schema(schema).parquet(self.path(name)).inputFiles():
+                # Without any file, the table would be taken for one without partitions.
+                self._empty_partition(name, "__HIVE_DEFAULT_PARTITION__")
+            self.spark.read.schema(schema).parquet(self.path(name)).createOrReplaceGlobalTempView(view.partition(".")[2])
+        return self._readable(name, self.spark.table(view))
+
+    def _written(self, name: str) -> None:
+        if self.spark.catalog.tableExists(self._view(name)):
+            self.spark.catalog.refreshTable(self._view(name))
+
+    def _empty_partition(self, name: str, value: object) -> None:
+        schema, [part] = TABLES[name]
+        nothing = self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != part]))
+        nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{part}={value}")
+
     def read(self, name: str) -> DataFrame:
         schema, _ = TABLES[name]
-        df = self.spark.read.schema(schema).parquet(self.path(name))
+        return self._readable(name, self.spark.read.schema(schema).parquet(self.path(name)))
+
+    @staticmethod
+    def _readable(name: str, df: DataFrame) -> DataFrame:
         if name == "ingest_log":
             df = df.select(
                 *[
@@ -140,6 +185,7 @@ class Warehouse:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
+        self._written(name)
 
     def replace_partitions(self, name: str, df: DataFrame, dates: DataFrame | None = None) -> None:
         """Overwrite exactly the partitions present in ``df`` (dynamic overwrite).
@@ -155,8 +201,8 @@ class Warehouse:
             [part] = parts
             left = dates.select(part).distinct().join(df.select(part).distinct(), part, "left_anti")
             for row in left.where(F.col(part).isNotNull()).collect():
-                nothing = self.spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != part]))
-                nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{part}={row[part]}")
+                self._empty_partition(name, row[part])
+        self._written(name)
 
     def replace_rows(self, name: str, new: DataFrame, key: str) -> None:
         """Store ``new`` in place of all rows with the same keys, whatever date those have.
@@ -176,6 +222,17 @@ class Warehouse:
         merged = self.stage(others.select(new.columns).unionByName(new), f"merged-{name}")
         self.replace_partitions(name, merged, dates)
 
+    def add_rows(self, name: str, new: DataFrame, key: str) -> None:
+        """Store ``new`` rows, in place of stored ones with the same keys. Partitions that hold
+        none of these keys only get further files."""
+        new = self.stage(new, f"added-{name}")
+        low, high = new.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return
+        stored = self.stage(self.read(name).where(F.col(key).between(low, high)).join(new, key, "left_semi").select(key), f"known-{name}")
+        self.append(name, new.join(stored, key, "left_anti"))
+        self.replace_rows(name, new.join(stored, key, "left_semi"), key)
+
     def overwrite(self, name: str, df: DataFrame) -> None:
         schema, parts = TABLES[name]
         out = self._shaped(name, df)
@@ -183,6 +240,7 @@ class Warehouse:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
+        self._written(name)
 
     def staging(self, label: str) -> str:
         """A fresh folder for one step's materialised intermediate result."""
@@ -209,9 +267,9 @@ class Warehouse:
             fs.delete(p, True)
         self._staged = left
 
-    def latest_log(self) -> DataFrame:
+    def latest_log(self, live: bool = False) -> DataFrame:
         """One row per hour: its latest load attempt."""
-        log = self.read("ingest_log")
+        log = self.live("ingest_log") if live else self.read("ingest_log")
         order = F.struct(F.col("started_at"), F.coalesce(F.col("finished_at"), F.col("started_at")))
         latest = log.groupBy("archive_hour").agg(F.max_by(F.struct(*schemas.INGEST_LOG_COLUMNS), order).alias("r"))
         return latest.select("r.*")

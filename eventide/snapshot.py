@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import schemas, session
-from eventide.operators.first_write import raw_after_load
-from eventide.operators.projection import detail_rows, facts
+from eventide.operators.first_write import details_after_load, facts_after_load, raw_after_load
 from eventide.sources import tables
 
 #: Reporting instant of the bundled archive snapshot (the metrics' "now").
@@ -69,11 +68,11 @@ class Snapshot:
 
     def events(self) -> DataFrame:
         """E: the fact table, every row of R flattened."""
-        return facts(self.raw())
+        return facts_after_load(self.lines, self.stored_raw)
 
     def details(self, event_type: str) -> DataFrame:
         """Detail rows extracted from R for one supported event type."""
-        return detail_rows(self.raw(), event_type)
+        return details_after_load(self.lines, self.stored_raw, event_type)
 
     def push_details_after_upsert(self) -> DataFrame:
         """The given push detail table with every event of R re-extracted (last write wins)."""
