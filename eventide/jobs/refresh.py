@@ -39,30 +39,35 @@ def _as_datetime(as_of) -> datetime | None:
 
 class Tables:
     """Warehouse tables and, if given, landing lines as report inputs, with partition bounds
-    for windows. Without ``as_of`` each report takes the time at which it is read."""
+    for windows. Without ``as_of`` each report takes the time at which it is read. ``live``
+    tables show what is stored then, others what is stored now."""
 
-    def __init__(self, wh: Warehouse, as_of=None, lines: DataFrame | None = None):
+    def __init__(self, wh: Warehouse, as_of=None, lines: DataFrame | None = None, live: bool = True):
         self.wh = wh
+        self.live = live
         self.as_of = _as_datetime(as_of)
         self.lines = lines
 
     def _recent(self, df: DataFrame, days: int = 2) -> DataFrame:
         return df.where(F.col("event_date") >= F.date_sub(F.to_date(instant(self.as_of)), days))
 
+    def _table(self, name: str) -> DataFrame:
+        return self.wh.live(name) if self.live else self.wh.read(name)
+
     def events(self, recent: bool = False) -> DataFrame:
-        df = self.wh.live("events")
+        df = self._table("events")
         return self._recent(df) if recent else df
 
     def detail(self, event_type: str, recent: bool = False) -> DataFrame:
         table, _ = schemas.DETAIL_TABLES[event_type]
-        df = self.wh.live(table)
+        df = self._table(table)
         return self._recent(df) if recent else df
 
     def log(self) -> DataFrame:
-        return self.wh.latest_log(live=True)
+        return self.wh.latest_log(self.live)
 
     def raw(self) -> DataFrame:
-        return self.wh.live("raw_events")
+        return self._table("raw_events")
 
     def span(self) -> tuple[str, str]:
         """First and last hour that has landed or was ever loaded."""
@@ -98,6 +103,7 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "top_languages_24h": lambda t: activity.top_languages_24h(t.events(True), t.as_of),
     "org_activity_24h": lambda t: activity.org_activity_24h(t.events(True), t.as_of),
     "event_detail_parse_coverage": _coverage,
+    "detail_parse_coverage": _coverage,
     "ingest_hourly_status": lambda t: quality.ingest_hourly_status(t.log()),
     "failed_ingest_hours": lambda t: quality.failed_ingest_hours(t.log()),
     "event_hourly_quality": lambda t: quality.event_hourly_quality(t.events()),
@@ -137,6 +143,21 @@ def register_views(spark: SparkSession, wh: Warehouse, as_of=None) -> list[str]:
     return list(REPORTS)
 
 
+def compare_views(spark: SparkSession, wh: Warehouse, views: list[str], as_of=None) -> DataFrame:
+    """Read registered views by name and compare them with their plans over the tables as they
+    are stored now: ``view_name``, ``row_count`` and ``wrong_rows``, missing and extra rows added."""
+    now = Tables(wh, as_of, live=False)
+    rows = spark.createDataFrame([(name, None, 0, 0) for name in views], "view_name string, row string, read long, stored long")
+    for name in views:
+        for df, marks in ((spark.table(name), (1, 0)), (REPORTS[name](now), (0, 1))):
+            text = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+            rows = rows.union(df.select(F.lit(name), text, *map(F.lit, marks)))
+    counted = rows.groupBy("view_name", "row").agg(F.sum("read").alias("read"), F.sum("stored").alias("stored"))
+    return counted.groupBy("view_name").agg(
+        F.sum("read").alias("row_count"), F.sum(F.abs(F.col("read") - F.col("stored"))).alias("wrong_rows")
+    )
+
+
 def init_catalog(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Create the tables (idempotently) and the named views; list both with row counts."""
     wh = ingest_job.init_warehouse(spark, root)

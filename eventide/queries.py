@@ -497,6 +497,6 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = _warehouse(spark, data_dir, "incremental")
     for name, plan in refresh.ROLLUPS.items():
         wh.replace_partitions(name, plan(wh.read("events")))
-    ingest_job.ingest(spark, wh, _snap(spark, data_dir).lines, force=True, raise_on_failure=False)
+    ingest_job.ingest(spark, wh, _snap(spark, data_dir).lines, raise_on_failure=False)
     return refresh.incremental_refresh(spark, wh)
 

@@ -230,6 +230,9 @@ class Warehouse:
         if low is None:
             return
         stored = self.stage(self.read(name).where(F.col(key).between(low, high)).join(new, key, "left_semi").select(key), f"known-{name}")
+        if stored.isEmpty():
+            self.append(name, new)
+            return
         self.append(name, new.join(stored, key, "left_anti"))
         self.replace_rows(name, new.join(stored, key, "left_semi"), key)
 
