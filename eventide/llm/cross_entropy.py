@@ -4,6 +4,8 @@ A target model (texts one wants more of) and a background model (the whole corpu
 bigram models over one vocabulary with the same smoothing, and the background's counts are
 brought to the target's size. A document's score is its mean loss per word under the
 background model less that under the target model: above zero, it is more like the target.
+What a text itself adds to the counts of its pairs, contexts and rarer words is taken off when
+it is scored. Texts that the models were made from are thus judged like all others.
 
 Every text and every word is counted. Pairs of two frequent words are scored from a table of
 fixed size that is sent to every task. All other pairs hold a rarer word, and are dealt out by
@@ -64,9 +66,8 @@ def _pairs(texts: list[np.ndarray], vocabulary: np.ndarray) -> tuple[np.ndarray,
 
 
 def _frequent_pairs(docs: DataFrame, vocabulary: np.ndarray, distinct: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Background less target loss for each pair of frequent words (for a rarer second word,
-    the part that depends on the first), the chance of each frequent word under both models,
-    and the sizes of both."""
+    """Counts of all pairs of frequent words in both models, the background's brought to the
+    target's size; the chance of each frequent word; and the sizes of both."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
     size = FREQUENT
 
@@ -93,35 +94,51 @@ def _frequent_pairs(docs: DataFrame, vocabulary: np.ndarray, distinct: int) -> t
     single = (single + 1) / sizes[:, None]
 
     def row(rows: pd.DataFrame) -> pd.DataFrame:
-        counts = np.zeros((2, size))
+        counts = np.zeros((2, size), np.float32)
         counts[0, rows["b"]], counts[1, rows["b"]] = rows["everywhere"] * match, rows["target"]
-        context = counts.sum(axis=1) + SMOOTHING
-        chance = counts + SMOOTHING * single
-        chance[:, 0] = 1
-        losses = np.log(chance[1] / chance[0]) - np.log(context[1] / context[0])
-        return pd.DataFrame({"a": [rows["a"].iloc[0]], "losses": [losses.astype(np.float32).tobytes()]})
-
-    table = np.tile(np.log(single[1] / single[0]).astype(np.float32), (size, 1))
-    table[:, 0] = 0
-    for r in pairs.where("a > 0").groupBy("a").applyInPandas(row, "a int, losses binary").toLocalIterator():
-        table[r["a"]] = np.frombuffer(r["losses"], np.float32)
-    table[0] = 0
+        return pd.DataFrame({"a": [rows["a"].iloc[0]], "counts": [counts.tobytes()]})
+
+    table = np.zeros((2, size, size), np.float32)
+    for r in pairs.where("a > 0").groupBy("a").applyInPandas(row, "a int, counts binary").toLocalIterator():
+        table[:, r["a"]] = np.frombuffer(r["counts"], np.float32).reshape(2, size)
     return table, single, sizes
 
 
-def _deal(docs: DataFrame, vocabulary: np.ndarray, table: np.ndarray, groups: int) -> DataFrame:
+def _repeats(keys: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """A number for each key and text, the same wherever both are."""
+    return np.unique(keys * (int(texts.max(initial=0)) + 1) + texts, return_inverse=True)[1]
+
+
+def _frequent_losses(text: np.ndarray, a: np.ndarray, b: np.ndarray, marks: np.ndarray, counts: np.ndarray, single: np.ndarray, match: float) -> np.ndarray:
+    """Background less target loss for words ``b`` after frequent words ``a``. Of a rarer word,
+    number 0, it is the part that depends on ``a``."""
+    contexts = counts.sum(axis=2, dtype=np.float64)
+    pair, context = _repeats(a * FREQUENT + b, text), _repeats(a, text)
+    own_pair, own_context = np.bincount(pair)[pair], np.bincount(context)[context]
+    chance, around = [], []
+    for k, (mark, scale) in enumerate(((COUNTED, match), (TARGET, 1.0))):
+        own = (marks & mark > 0) * scale
+        chance.append(np.where(b > 0, np.maximum(counts[k, a, b] - own * own_pair, 0) + SMOOTHING * single[k, b], 1))
+        around.append(np.maximum(contexts[k, a] - own * own_context, 0) + SMOOTHING)
+    return np.log(chance[1] / chance[0]) - np.log(around[1] / around[0])
+
+
+def _deal(docs: DataFrame, vocabulary: np.ndarray, table: np.ndarray, single: np.ndarray, sizes: np.ndarray, groups: int) -> DataFrame:
     """Pairs with a rarer word, packed by chunk of texts and group of words; and for each chunk
     a row of its own (negative group) with its texts' ids, lengths and sums over the table."""
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, table))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, table, single))
+    match = sizes[1] / sizes[0]
 
     def pack(ids: list[int], marks: list[int], texts: list[np.ndarray]) -> Iterator[pd.DataFrame]:
-        vocabulary, table = shared.value
+        vocabulary, table, single = shared.value
         b, number, a, number_before, text = _pairs(texts, vocabulary)
         lengths = np.array([len(t) for t in texts], np.int64)
-        sums = np.bincount(text, table[number_before, number], len(texts))
+        notes = np.array(marks, np.uint8)[text]
+        at = np.flatnonzero(number_before > 0)
+        losses = _frequent_losses(text[at], number_before[at], number[at], notes[at], table, single, match)
+        sums = np.bincount(text[at], losses, len(texts))
         yield pd.DataFrame({"group": [-1 - ids[0]], "chunk": [ids[0]], "words": [np.array(ids, np.int64).tobytes()],
                             "times": [lengths.tobytes()], "others": [sums.tobytes()], "texts": [b""], "notes": [b""]})
-        notes = np.array(marks, np.uint8)[text]
         notes[np.cumsum(lengths)[lengths > 0] - 1] |= ENDS
         second, first = np.flatnonzero(number == 0), np.flatnonzero((number > 0) & (number_before == 0))
         words = np.concatenate((b[second], a[first]))
@@ -172,16 +189,19 @@ def _rarer_pairs(dealt: DataFrame, single: np.ndarray, sizes: np.ndarray) -> Dat
         words = np.repeat(read("words", np.uint64), read("times", np.uint32))
         others, texts, notes = read("others", np.uint64), read("texts", np.uint16), read("notes", np.uint8)
         leads, ends = notes & LEADS > 0, notes & ENDS > 0
+        document = np.repeat(np.arange(len(rows)), rows["notes"].map(len)) << 16 | texts
         _, word = np.unique(words, return_inverse=True)
         mixed = (words ^ words >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + others * np.uint64(0xD6E8FEB86659FD93) + leads
         _, pair = np.unique(mixed, return_inverse=True)
+        own_word, own_pair = _repeats(word, document), _repeats(pair, document)
+        elsewhere = lambda key, own, some: np.bincount(key, some)[key] - np.bincount(own, some)[own]
         chance, context = [], []
         for k, (mark, scale) in enumerate(((COUNTED, match), (TARGET, 1.0))):
             counted = notes & mark > 0
-            alone = (np.bincount(word, counted & ~leads)[word] + 1) / sizes[k]
+            alone = (elsewhere(word, own_word, counted & ~leads) + 1) / sizes[k]
             alone[leads] = shared.value[k, others[leads].astype(np.int64)]
-            chance.append(np.bincount(pair, counted)[pair] * scale + SMOOTHING * alone)
-            context.append(np.bincount(word, counted & ~leads & ~ends)[word] * scale + SMOOTHING)
+            chance.append(elsewhere(pair, own_pair, counted) * scale + SMOOTHING * alone)
+            context.append(elsewhere(word, own_word, counted & ~leads & ~ends) * scale + SMOOTHING)
         # A rarer word's part as a context is added where it is the second of its pair.
         losses = np.log(chance[1] / chance[0]) - np.where(leads | ends, 0, np.log(context[1] / context[0]))
         out, at = [], 0
@@ -209,17 +229,19 @@ def scores(docs: DataFrame) -> DataFrame:
 
     ``target`` is true for texts of the target. Rows whose ``counted`` is false, if there is
     such a column, are scored by models that do not know them. Null and empty texts score
-    zero, and so does every text if there is no target. Repeated rows are counted each time."""
+    zero, and so does every text if there is no target. Repeated rows are counted each time. A
+    column ``score`` that ``docs`` has already is replaced; all others stay."""
     staging.prepare(docs.sparkSession)
     counted = F.coalesce("counted", F.lit(True)) if "counted" in docs.columns else F.lit(True)
     marks = F.when(~counted, 0).when(F.col("target"), COUNTED | TARGET).otherwise(COUNTED)
-    docs = docs.withColumn("marks", marks).drop("target", "counted").withColumn("_row", F.monotonically_increasing_id())
-    docs = staging.stage(docs, "marked-texts")
-    rest = docs.drop("text", "marks")
+    marked = docs.withColumns({"_marks": marks, "_row": F.monotonically_increasing_id()}).drop("target", "counted", "score")
+    marked = staging.stage(marked, "marked-texts")
+    rest = marked.drop("text", "_marks")
+    docs = marked.select("_row", F.col("_marks").alias("marks"), "text")
     if docs.where(F.col("marks") > COUNTED).isEmpty():
         return rest.drop("_row").withColumn("score", F.lit(0.0))
     vocabulary, distinct = _vocabulary(docs)
     table, single, sizes = _frequent_pairs(docs, vocabulary, distinct)
     groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(sizes[0]) // GROUP_WORDS)
-    sums = _rarer_pairs(_deal(docs, vocabulary, table, groups), single, sizes)
+    sums = _rarer_pairs(_deal(docs, vocabulary, table, single, sizes, groups), single, sizes)
     return rest.join(sums.groupBy("chunk").applyInPandas(_means, "_row long, score double"), "_row").drop("_row")
