@@ -19,6 +19,11 @@ NUL_IN_VALUE_PATTERN = r'(\\\\)|\\u0000(?![^"\\]*+(?:\\.[^"\\]*+)*+"\s*:)'
 #: Closes the array that a line is wrapped in to tell whether it is exactly one value.
 END_OF_LINE = "end of line"
 
+#: How a floating-point number looks in the text of a document.
+FLOATING_POINT = r"[0-9](\.0(?![0-9])|E-?[0-9])"
+#: A string, a number, or what stands between them.
+JSON_TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.E-]*|[^"0-9-]+'
+
 #: A complete ISO-8601 date-time with seconds and an explicit zone.
 ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 
@@ -37,13 +42,30 @@ def parse_document(line: Column) -> Column:
     """The document as a variant, or NULL when the line is not exactly one JSON object.
 
     The parser stops after the first value and ignores the rest of its text. Wrapped in an
-    array with a closing mark, a line with anything beside one value has no mark in second
-    place. White space around the object is allowed."""
+    array with a closing mark, a line that is one value gives two elements and the mark in
+    second place. White space around the object is allowed."""
     wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{END_OF_LINE}"]')))
-    whole = F.coalesce(_get(wrapped, "$[1]", "string") == END_OF_LINE, F.lit(False))
+    whole = F.coalesce(_get(wrapped, "$[1]", "string") == END_OF_LINE, F.lit(False)) & field(wrapped, "$[2]").isNull()
     return F.when(line.rlike(r"^\s*\{") & whole, _get(wrapped, "$[0]", "variant"))
 
 
+def comparable_text(doc: Column) -> Column:
+    """Text that is the same for documents with equal values.
+
+    ``to_json`` sorts keys, drops spacing and writes whole and decimal numbers alike. Numbers given
+    with an exponent are floating-point values, which it writes in a form of their own; they
+    are put like the others unless they have too many digits for that."""
+    text = F.to_json(doc)
+
+    def plain(token: Column) -> Column:
+        number = token.try_cast("decimal(38,18)")
+        exact = number.cast("double") == token.try_cast("double")
+        return F.when(token.rlike(FLOATING_POINT) & ~token.startswith('"') & exact, F.regexp_replace(number.cast("decimal(38,18)").cast("string"), r"\.?0+$", "")).otherwise(token)
+
+    tokens = F.transform(F.regexp_extract_all(text, F.lit(JSON_TOKEN), F.lit(0)), plain)
+    return F.when(text.rlike(FLOATING_POINT), F.array_join(tokens, "")).otherwise(text)
+
+
 def values_with_nul(line: Column, doc: Column) -> Column:
     """JSON text of the document where the line may hold NUL characters, else NULL. Keys that
     the line repeats are gone from it, and with them the values they had before."""

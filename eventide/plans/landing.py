@@ -33,8 +33,8 @@ def _valid_lines(lines: DataFrame, columns: list) -> DataFrame:
 def duplicate_event_report(lines: DataFrame, stored_raw: DataFrame) -> DataFrame:
     """Ids delivered on two or more valid lines, over all hours.
 
-    Contents are compared as JSON values: ``to_json`` of a variant sorts keys and drops
-    spacing, and a repeated key keeps its last value. A 64-bit hash of that text is
+    Contents are compared as JSON values: spacing, the order of keys and the spelling of numbers
+    do not count, and a repeated key keeps its last value. A 64-bit hash of that text is
     what is shuffled. All measures are computed after one shuffle on the event id.
     """
     per_line = _valid_lines(
@@ -44,7 +44,7 @@ def duplicate_event_report(lines: DataFrame, stored_raw: DataFrame) -> DataFrame
             "archive_file",
             "line_no",
             "archive_hour",
-            F.xxhash64(F.to_json("doc")).alias("content"),
+            F.xxhash64(J.comparable_text(F.col("doc"))).alias("content"),
         ],
     )
     dups = per_line.groupBy("event_id").agg(
@@ -136,7 +136,7 @@ def redelivery_diff(lines: DataFrame, stored_raw: DataFrame) -> DataFrame:
         F.col("archive_hour").alias("stored_archive_hour"),
         F.col("doc").alias("stored_doc"),
     )
-    same = F.coalesce(F.to_json("doc") == F.to_json("stored_doc"), F.lit(False))
+    same = F.coalesce(J.comparable_text(F.col("doc")) == J.comparable_text(F.col("stored_doc")), F.lit(False))
     return landed.join(stored, "event_id").select(
         "event_id", "stored_archive_hour", "archive_file", "line_no", same.alias("same_content")
     )

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide import schemas
+from eventide.functions import json_fields as J
 from eventide.operators.first_write import raw_after_load
 from eventide.operators.projection import detail_rows, facts
 from eventide.operators.validation import line_validation, nul_report, validate
@@ -78,6 +79,23 @@ def test_rejection_reasons_and_hour_verdict(spark):
     assert out[100]["hour_valid"] is True and out[100]["event_id"] == 20
 
 
+def test_a_line_with_more_than_one_value_is_rejected(spark):
+    good = '{"id": "1", "created_at": "2024-01-30T01:00:00Z"}'
+    endings = ["", " ", ',"end of line"', ',"end of line",null', "]", ",[", good]
+    lines = [("2024-01-30-1.json.gz", i, good + more) for i, more in enumerate(endings)]
+    got = {r["line_no"]: r["reject_reason"] for r in rows(validate(lines_df(spark, lines)).select("line_no", "reject_reason"))}
+    assert got == {i: "bad_json" if more.strip() else None for i, more in enumerate(endings)}
+
+
+def test_equal_documents_have_equal_text(spark):
+    spellings = ["100", "100.0", "1e2", "1.00E+2"], ["10000000000", "1e10"], ["0.0000001", "1e-7"], ["-2.5", "-25e-1"], ['"1.0E10"'], ['"10000000000"'], ["1e40"], [r'"\\\" 1.0E2, 5.0"']
+    docs = [(i, '{"b": {"x": [%s, 7]}, "a": "9.0"}' % n) for i, some in enumerate(spellings) for n in some]
+    texts = spark.createDataFrame(docs, "i int, line string").select("i", J.comparable_text(F.parse_json("line")).alias("text"))
+    found = {(r["i"], r["text"]) for r in texts.collect()}
+    assert len(found) == len(spellings) == len({text for _, text in found})
+    assert all(json.loads(text)["a"] == "9.0" for _, text in found)
+
+
 def test_offsets_become_instants(spark):
     df = lines_df(spark, [("2024-01-30-5.json.gz", 0, event("1", created="2024-01-30T13:16:01+08:00"))])
     [r] = rows(line_validation(df))
