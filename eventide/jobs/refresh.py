@@ -14,7 +14,7 @@ a first run over everything, ``incremental_refresh`` touches only what the loads
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from eventide import schemas
 from eventide.jobs import backfill as backfill_job
 from eventide.jobs import ingest as ingest_job
 from eventide.operators.projection import detail_rows
-from eventide.plans import activity, landing, metrics, quality
+from eventide.plans import activity, landing, lineage, metrics, quality
 from eventide.plans.common import instant
 from eventide.sinks.warehouse import Warehouse
 
@@ -102,7 +102,6 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "top_committers_24h": lambda t: metrics.top_committers_24h(t.detail("PushEvent", True), t.as_of),
     "top_languages_24h": lambda t: activity.top_languages_24h(t.events(True), t.as_of),
     "org_activity_24h": lambda t: activity.org_activity_24h(t.events(True), t.as_of),
-    "event_detail_parse_coverage": _coverage,
     "detail_parse_coverage": _coverage,
     "ingest_hourly_status": lambda t: quality.ingest_hourly_status(t.log()),
     "failed_ingest_hours": lambda t: quality.failed_ingest_hours(t.log()),
@@ -132,6 +131,27 @@ LANDING_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
 }
 
 
+#: Further names of views.
+ALIASES = {"event_detail_parse_coverage": "detail_parse_coverage"}
+
+
+def _anomalies(t: Tables) -> DataFrame:
+    """Over all hours that have a whole day before them."""
+    first, last = map(datetime.fromisoformat, t.span())
+    return activity.hourly_anomaly_detection(t.events(), first + timedelta(days=1), last)
+
+
+#: Reports that the hourly run stores but that are no views: rollups, which are tables anyway,
+#: and what takes several jobs to plan.
+STORED_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
+    "daily_repo_activity": lambda t: t.wh.read("daily_repo_activity"),
+    "daily_developer_activity": lambda t: t.wh.read("daily_developer_activity"),
+    "approx_daily_active_developers": lambda t: activity.approx_daily_active_developers(t.events()),
+    "hourly_anomaly_detection": _anomalies,
+    "fork_lineage": lambda t: lineage.fork_lineage(t.detail("ForkEvent")),
+}
+
+
 def register_views(spark: SparkSession, wh: Warehouse, as_of=None) -> list[str]:
     """Register every report on the warehouse as a temporary view; returns the view names.
 
@@ -140,7 +160,9 @@ def register_views(spark: SparkSession, wh: Warehouse, as_of=None) -> list[str]:
     tables = Tables(wh, as_of)
     for name, plan in REPORTS.items():
         plan(tables).createOrReplaceTempView(name)
-    return list(REPORTS)
+    for alias, name in ALIASES.items():
+        spark.table(name).createOrReplaceTempView(alias)
+    return [*REPORTS, *ALIASES]
 
 
 def compare_views(spark: SparkSession, wh: Warehouse, views: list[str], as_of=None) -> DataFrame:
@@ -258,7 +280,7 @@ def incremental_refresh(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def refresh(spark: SparkSession, wh: Warehouse, lines: DataFrame, as_of=None) -> DataFrame:
     """Load, bring details and rollups up to date, and recompute every report at one instant.
 
-    Returns one row per report with the rows it holds.
+    Returns one row per report with the rows it holds and its instant.
     """
     try:
         ingest_job.ingest(spark, wh, lines)
@@ -271,13 +293,10 @@ def refresh(spark: SparkSession, wh: Warehouse, lines: DataFrame, as_of=None) ->
     register_views(spark, wh, as_of)
     tables = Tables(wh, as_of or datetime.now(timezone.utc), lines)
     stamp = instant(tables.as_of)
-    parts = []
-    for name, plan in (REPORTS | LANDING_REPORTS).items():
+    counts = spark.createDataFrame([], "report string, row_count long, as_of timestamp")
+    for name, plan in (REPORTS | STORED_REPORTS | LANDING_REPORTS).items():
         path = f"{wh.root}/reports/{name}"
         plan(tables).withColumn("as_of", stamp).write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        parts.append(written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        written = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
+        counts = counts.union(written.select(F.lit(name), "row_count", stamp))
+    return counts

@@ -480,6 +480,12 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh(spark, wh, snap.lines, snap.as_of)
 
 
+def warehouse_refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the hourly run wrote: each report with its row count and instant."""
+    written = warehouse_refresh(spark, data_dir).withColumnRenamed("report", "report_name")
+    return written.where(~F.col("report_name").isin("pull_request_lifecycle", "repo_owner_activity_24h"))
+
+
 def pull_request_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.pull_request_lifecycle(_snap(spark, data_dir).details("PullRequestEvent"))
 
