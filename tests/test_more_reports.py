@@ -292,6 +292,17 @@ def test_refresh_runs_every_report(spark, small_dir):
     assert ("events", "table") in tables and ("top_active_repos_24h", "view") in tables
 
 
+def test_incremental_refresh_counts_new_events(spark, small_dir, model):
+    stored = {r["id"] for r in model.stored}
+    new = [r for r in model.raw() if r["id"] not in stored]
+    expected = defaultdict(lambda: [0, 0])
+    for r in new:
+        expected[r["created_at"].date()][0] += 1
+        expected[r["created_at"].date()][1] += r["type"] in brute.DETAILS
+    got = {r["event_date"]: [r["new_event_count"], r["detail_rows_written"]] for r in rows(q.incremental_refresh(spark, small_dir))}
+    assert got == dict(expected)
+
+
 def test_pull_request_lifecycle(spark, small_dir, model):
     by_pr = defaultdict(list)
     for d in _details(model, "PullRequestEvent"):
