@@ -8,9 +8,10 @@ markers, hence:
 
 * a marker that occurs once has no repeated string, and most text is settled here;
 * a stretch that occurs twice is repeated as a whole;
-* only where different stretches share a marker, at the edges of repeated passages, are
-  single strings compared, and each different stretch is opened once, however many copies
-  it has.
+* where different stretches share a marker, at the edges of repeated passages, each different
+  stretch is cut into short runs of strings, however many copies it has, and these are settled
+  in the same way by the longer text that their strings share;
+* single strings are compared only where different runs still share that text.
 
 All comparisons are counts by 128 bits of hashes over the whole corpus.
 """
@@ -32,6 +33,8 @@ from eventide.llm.words import _tables
 GRAM = 40
 #: Strings looked at in one piece of a long text.
 PIECE = 1 << 20
+#: Strings in a run, at most. Longer runs are fewer, but more strings lie at their edges.
+RUN = 8
 #: What tells rows apart: the id, and a hash of the text where ids repeat.
 ROW = ["doc_id", "mark"]
 
@@ -85,6 +88,61 @@ def covered(size: int, starts: np.ndarray, counts: np.ndarray, length: int) -> t
     return edges[::2], edges[1::2]
 
 
+def _finer(pieces: pd.DataFrame, length: int, gram: int, width: int) -> pd.DataFrame:
+    """Cut stretches into runs of at most ``width`` strings that share more than the marker.
+
+    Runs are laid out from the marker's place, so equal strings fall into runs with an equal
+    core: the bytes that all strings of a full run have in common. ``pieces`` has the bytes of each
+    stretch and the part of it (``first``, ``n``) to cut."""
+    sizes = pieces["piece"].map(len).to_numpy()
+    begins = np.cumsum(sizes) - sizes
+    hashes = _Hashes(np.frombuffer(b"".join(pieces["piece"]), np.uint8))
+    at = np.arange(sizes.sum() - gram + 1)
+    owner = np.repeat(np.arange(len(sizes)), sizes)[: len(at)]
+    same = hashes.of(at, at + gram).view(np.int64) == pieces["marker"].to_numpy()[owner]
+    same &= at + gram <= (begins + sizes)[owner]
+    marked, places = np.unique(owner[same], return_index=True)
+    marker_at = np.zeros(len(sizes), np.int64)
+    marker_at[marked] = at[same][places]
+
+    n = pieces["n"].to_numpy()
+    row = np.repeat(np.arange(len(n)), n)
+    string = np.arange(n.sum()) + np.repeat(begins + pieces["first"].to_numpy() - (np.cumsum(n) - n), n)
+    run = (marker_at[row] - string) // width
+    starts = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(run, prepend=-1) != 0))
+    counts = np.diff(starts, append=len(row))
+    row, string, run = row[starts], string[starts], run[starts]
+    core = marker_at[row] - run * width
+    return pd.DataFrame(
+        {c: pieces[c].to_numpy()[row] for c in ("id", "mark", "of", "marker", "alone")}
+        | {"start": string - begins[row] + pieces["of"].to_numpy()[row], "n": counts}
+        | {"core": hashes.of(core, core + length - width + 1).view(np.int64)}
+        | {"stretch": hashes.of(string, string + counts + length - 1).view(np.int64)}
+    )
+
+
+def _settled(cuts: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """Stretches that are repeated as a whole, and one place for each different stretch whose
+    core others have, too. Only stretches that are ``alone`` are still to be settled; the rest
+    is known to be repeated and serves for comparison."""
+    core = ["marker", "core"]
+    shared = (
+        cuts.groupBy(*core)
+        .agg(F.count(F.lit(1)).alias("times"), (F.min("stretch") != F.max("stretch")).alias("differ"))
+        .where("times > 1")
+        .select(*core, "differ")
+    )
+    candidates = staging.stage(cuts.join(shared, core), f"shared-{label}")
+    differing = candidates.where("differ")
+    place = F.min(F.struct(*ROW, "start", "n", "of", "alone"))
+    opened = differing.groupBy(*core, "stretch").agg(place.alias("at"), F.count(F.lit(1)).alias("times"))
+    opened = staging.stage(opened, f"different-{label}")
+    again = opened.where("times > 1").select(*core, "stretch")
+    whole = candidates.where("not differ").unionByName(differing.join(again, [*core, "stretch"]).select(*candidates.columns))
+    alone = (F.col("at.alone") & (F.col("times") == 1)).alias("alone")
+    return whole.where("alone").select(*ROW, "start", "n"), opened.select("marker", *[f"at.{c}" for c in (*ROW, "start", "n", "of")], alone)
+
+
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     """Rows (``doc_id``, ``mark``, ``start``, ``n``): from byte ``start`` on, ``n`` strings of
     ``length`` bytes occur elsewhere, too. ``docs`` has ``doc_id``, ``mark`` and ``text``."""
@@ -101,57 +159,49 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
                     | {"marker": marker.view(np.int64), "stretch": stretch.view(np.int64)}
                 )
 
+    def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, mark, text, places in batch.itertuples(index=False):
+                raw = _raw(text)
+                rows = [(p["start"], p["n"], p["marker"], p["alone"], raw[p["start"] : p["start"] + p["n"] + length - 1].tobytes()) for p in places]
+                yield pd.DataFrame(rows, columns=["of", "n", "marker", "alone", "piece"]).assign(id=doc_id, mark=mark, first=0)
+
+    def finer(width: int):
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            yield from (_finer(batch, length, min(GRAM, length), width) for batch in batches if len(batch))
+
+        return run
+
+    def numbered(df: DataFrame) -> DataFrame:
+        return df.withColumn("id", F.col("id").cast("long")).withColumnRenamed("id", "doc_id")
+
     scratch = staging.Scratch(docs.sparkSession)
     named = docs.select(F.col("doc_id").cast("string").alias("id"), "mark", "text")
     cuts = named.mapInPandas(cut, "id string, mark long, start int, n int, marker long, stretch long")
-    cuts = scratch.stage(cuts.withColumn("id", F.col("id").cast("long")).withColumnRenamed("id", "doc_id"), "stretches")
-    shared = (
-        cuts.groupBy("marker")
-        .agg(F.count(F.lit(1)).alias("times"), (F.min("stretch") != F.max("stretch")).alias("differ"))
-        .where("times > 1")
-        .select("marker", "differ")
-    )
-    candidates = staging.stage(cuts.join(shared, "marker"), "shared-stretches")
+    cuts = scratch.stage(numbered(cuts), "stretches")
+    first = cuts.withColumns({"core": F.lit(0), "of": F.col("start"), "alone": F.lit(True)})
+    whole, opened = _settled(first, "stretches")
     scratch.release()
 
-    differing = candidates.where("differ")
-    # One place per different stretch, and whether it has any other.
-    opened = differing.groupBy("marker", "stretch").agg(
-        F.min(F.struct(*ROW, "start", "n")).alias("at"), F.count(F.lit(1)).alias("times")
-    )
-    opened = staging.stage(opened, "different-stretches")
-    whole = candidates.where("not differ").select(*ROW, "start", "n").unionByName(
-        differing.join(opened.where("times > 1").select("marker", "stretch"), ["marker", "stretch"]).select(*ROW, "start", "n")
-    )
-
-    def open_(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found: list[tuple] = []
-            for i, (text, places) in enumerate(zip(batch["text"], batch["places"], strict=True)):
-                raw = _raw(text)
-                for p in places:
-                    hashes = _Hashes(raw[p["start"] : p["start"] + p["n"] + length - 1])
-                    at = np.arange(p["n"])
-                    same = (np.full(p["n"], x) for x in (i, p["times"] == 1, p["marker"]))
-                    found.append((at + p["start"], hashes.of(at, at + length), *same))
-            if found:
-                start, string, row, alone, marker = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield pd.DataFrame(
-                    {"id": batch["id"].to_numpy(object)[row], "mark": batch["mark"].to_numpy()[row], "start": start}
-                    | {"alone": alone, "marker": marker, "string": string.view(np.int64)}
-                )
-
-    places = opened.select("at.*", "times", "marker").groupBy(*ROW).agg(
-        F.collect_list(F.struct("start", "n", "times", "marker")).alias("places")
-    )
+    places = opened.groupBy(*ROW).agg(F.collect_list(F.struct("start", "n", "marker", "alone")).alias("places"))
     texts = _joined(docs, places).select(F.col("doc_id").cast("string").alias("id"), "mark", "text", "places")
-    strings = texts.dropDuplicates(["id", "mark"]).mapInPandas(
-        open_, "id string, mark long, start int, alone boolean, marker long, string long"
+    # Ids travel as text: pandas would turn a column with nulls into inexact floats.
+    pieces = texts.mapInPandas(take, "id string, mark long, of int, first int, n int, marker long, alone boolean, piece binary")
+    pieces = staging.stage(pieces, "pieces")
+    runs = "id string, mark long, of int, start int, n int, marker long, core long, stretch long, alone boolean"
+    width = min(RUN, length)
+    runs_found, edges = _settled(staging.stage(numbered(pieces.mapInPandas(finer(width), runs)), "runs"), "runs")
+
+    edges = edges.select(
+        F.col("doc_id").cast("string").alias("_id"), F.col("mark").alias("_mark"), F.col("of").alias("_of"),
+        (F.col("start") - F.col("of")).alias("first"), "n", "alone",
     )
-    strings = staging.stage(strings.withColumn("id", F.col("id").cast("long")).withColumnRenamed("id", "doc_id"), "strings")
-    again = strings.groupBy("marker", "string").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
-    single = strings.where("alone").join(again, ["marker", "string"]).select(*ROW, "start", F.lit(1).alias("n"))
-    return whole.unionByName(single)
+    at_edge = F.col("id").eqNullSafe(F.col("_id")) & (F.col("mark") == F.col("_mark")) & (F.col("of") == F.col("_of"))
+    cut_again = pieces.drop("first", "n", "alone").join(edges, at_edge).drop("_id", "_mark", "_of")
+    strings = staging.stage(numbered(cut_again.mapInPandas(finer(1), runs)).drop("of", "stretch"), "strings")
+    again = strings.groupBy("marker", "core").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    single = strings.where("alone").join(again, ["marker", "core"]).select(*ROW, "start", "n")
+    return whole.unionByName(runs_found).unionByName(single)
 
 
 def _joined(docs: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
