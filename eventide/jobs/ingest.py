@@ -200,6 +200,7 @@ def load(
     selected: DataFrame,
     raise_on_failure: bool = True,
     earliest_line_wins: bool = False,
+    logged_at: datetime | None = None,
 ) -> LoadResult:
     """Load the selected hours from ``lines``.
 
@@ -209,16 +210,18 @@ def load(
     the load with :func:`replace_raw_rows`.
 
     Every hour is logged as ``running`` before anything is read, and as ``failed`` with the
-    error if the load breaks off.
+    error if the load breaks off. A load that repeats an earlier one passes the time under which
+    that was logged as ``logged_at``: outcomes and rejected lines noted then are not noted again.
     """
     started = datetime.now(timezone.utc)
+    logged = logged_at or started
     hours = wh.stage(selected.select("archive_hour").distinct(), "hours")
-    wh.append("ingest_log", _without_outcome(hours, started, "running"))
+    _log(wh, _without_outcome(hours, logged, "running"), logged_at)
     try:
-        result = _load_staged(wh, lines, hours, started, earliest_line_wins)
+        result = _load_staged(wh, lines, hours, started, earliest_line_wins, logged_at)
     except Exception as error:
         reason = f"{type(error).__name__}: {error}".splitlines()[0]
-        wh.append("ingest_log", _without_outcome(hours, started, "failed", reason))
+        _log(wh, _without_outcome(hours, logged, "failed", reason), logged_at)
         raise
     failed = [r[0] for r in result.log_rows.where(F.col("status") == "failed").select("archive_hour").collect()]
     if failed and raise_on_failure:
@@ -226,6 +229,17 @@ def load(
     return result
 
 
+def _log(wh: Warehouse, log_rows: DataFrame, logged_at: datetime | None) -> None:
+    """Append log rows, except outcomes that an earlier run of the same load has logged."""
+    if logged_at is not None:
+        noted = wh.read("ingest_log").where(F.col("started_at") == F.lit(logged_at)).select(
+            F.col("archive_hour").alias("_hour"), F.col("status").alias("_status"), F.col("error_message").alias("_error")
+        )
+        same = (F.col("archive_hour") == F.col("_hour")) & (F.col("status") == F.col("_status"))
+        log_rows = log_rows.join(noted, same & F.col("error_message").eqNullSafe(F.col("_error")), "left_anti")
+    wh.append("ingest_log", log_rows)
+
+
 def _without_outcome(hours: DataFrame, started: datetime, status: str, error: str | None = None) -> DataFrame:
     """Log rows of hours whose load has only begun or broke off."""
     return hours.select(
@@ -239,7 +253,10 @@ def _without_outcome(hours: DataFrame, started: datetime, status: str, error: st
     )
 
 
-def _load_staged(wh: Warehouse, lines: DataFrame, hours: DataFrame, started: datetime, earliest_line_wins: bool) -> LoadResult:
+def _load_staged(
+    wh: Warehouse, lines: DataFrame, hours: DataFrame, started: datetime, earliest_line_wins: bool, logged_at: datetime | None
+) -> LoadResult:
+    logged = logged_at or started
     hour_lines = lines.withColumn("_hour", J.archive_hour(F.col("archive_file"))).join(
         per_hour(hours.withColumnRenamed("archive_hour", "_hour")), "_hour", "left_semi"
     ).drop("_hour")
@@ -282,10 +299,13 @@ def _load_staged(wh: Warehouse, lines: DataFrame, hours: DataFrame, started: dat
             "reject_reason",
             "lines_in_hour",
             "line",
-            F.lit(started).alias("quarantined_at"),
+            F.lit(logged).alias("quarantined_at"),
             F.to_date("archive_hour").alias("archive_date"),
         )
     )
+    if logged_at is not None:
+        noted = wh.read("quarantine").where(F.col("quarantined_at") == F.lit(logged_at))
+        quarantined = quarantined.join(noted, ["archive_file", "line_no"], "left_anti")
     wh.append("quarantine", quarantined)
 
     first = wh.stage(_first_places(staged, stats), "first-places")
@@ -332,12 +352,12 @@ def _load_staged(wh: Warehouse, lines: DataFrame, hours: DataFrame, started: dat
             F.when(ok, F.coalesce("inserted", F.lit(0))).otherwise(0).cast("int").alias("inserted_count"),
             F.when(ok, F.coalesce("raw_inserted", F.lit(0))).otherwise(0).cast("int").alias("raw_inserted_count"),
             F.when(ok, F.lit(None).cast("string")).otherwise(reason).alias("error_message"),
-            F.lit(started).alias("started_at"),
+            F.lit(logged).alias("started_at"),
             F.current_timestamp().alias("finished_at"),
         )
     )
     log_rows = wh.stage(log_rows, "log-rows")
-    wh.append("ingest_log", log_rows)
+    _log(wh, log_rows, logged_at)
     wh.release_staging(keep=(log_rows, dates, earlier))
     return LoadResult(log_rows, dates, earlier)
 

@@ -89,7 +89,7 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
     "top_active_repos_24h": lambda t: metrics.top_active_repos_24h(t.events(True), t.as_of),
     "top_active_developers_24h": lambda t: metrics.top_active_developers_24h(t.events(True), t.as_of),
     "top_starred_repos_24h": lambda t: metrics.top_starred_repos_24h(t.events(True), t.as_of),
-    "latest_events": lambda t: metrics.latest_events(t.events()),
+    "latest_events": lambda t: metrics.latest_stored_events(t.events()),
     "event_type_distribution_24h": lambda t: metrics.event_type_distribution_24h(t.events(True), t.as_of),
     "event_hourly_trend_24h": lambda t: metrics.event_hourly_trend_24h(t.events(True), t.as_of),
     "push_active_repos_24h": lambda t: metrics.push_active_repos_24h(t.detail("PushEvent", True), t.as_of),

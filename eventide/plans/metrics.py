@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.plans.common import (
@@ -109,6 +109,16 @@ def latest_events(events: DataFrame, k: int = FEED_SIZE) -> DataFrame:
     return events.select(FEED_COLUMNS).orderBy(F.desc("created_at"), F.desc("id")).limit(k)
 
 
+def latest_stored_events(events: DataFrame) -> DataFrame:
+    """:func:`latest_events` of a table partitioned by ``event_date``. Rows are read from the newest
+    days that together hold enough of them; of other days only the row counts in file footers."""
+    per_day = events.groupBy("event_date").agg(F.count(F.lit(1)).alias("n"))
+    newest_first = Window.orderBy(F.desc("event_date")).rowsBetween(Window.unboundedPreceding, 0)
+    enough = per_day.withColumn("n", F.sum("n").over(newest_first)).where(F.col("n") >= FEED_SIZE)
+    first_day = F.coalesce(enough.agg(F.max("event_date")).scalar(), F.lit("0001-01-01").cast("date"))
+    return latest_events(events.where(F.col("event_date") >= first_day))
+
+
 def event_type_distribution_24h(events: DataFrame, as_of: AsOf = None) -> DataFrame:
     return (
         events.where(trailing(as_of))

@@ -20,11 +20,14 @@ half-way and runs again counts nothing twice and leaves nothing out:
   sums them;
 * ``live_feed``: the 200 latest events, read from the latest days that hold as many.
 
-Every attempt at a batch adds its own log rows and its own rejected lines.
+``stream_batches`` keeps the time at which each batch was first begun. A batch that runs again is
+logged under that time, so it adds no second log row for the same outcome and no rejected line twice.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,12 +58,20 @@ REPO_STARS = T.StructType(
     ]
 )
 LIVE_FEED = T.StructType([f for f in schemas.EVENTS.fields if f.name in FEED_COLUMNS])
+STREAM_BATCHES = T.StructType(
+    [
+        T.StructField("stream_id", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("begun_at", T.TimestampType()),
+    ]
+)
 
 SORT_KEYS.setdefault("hourly_trend", ["event_hour"])
 SORT_KEYS.setdefault("repo_stars", ["repo_id"])
 TABLES.setdefault("hourly_trend", (HOURLY_TREND, ["event_date"]))
 TABLES.setdefault("repo_stars", (REPO_STARS, ["event_date"]))
 TABLES.setdefault("live_feed", (LIVE_FEED, []))
+TABLES.setdefault("stream_batches", (STREAM_BATCHES, []))
 
 
 def landing_table_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -92,7 +103,7 @@ def hour_file_stream(spark: SparkSession, landing_dir: str, max_files_per_trigge
 
 
 def init_stream_tables(wh: Warehouse) -> None:
-    for name in ("hourly_trend", "repo_stars", "live_feed"):
+    for name in ("hourly_trend", "repo_stars", "live_feed", "stream_batches"):
         wh.create(name)
 
 
@@ -133,16 +144,32 @@ def _update_live_feed(wh: Warehouse, k: int = FEED_SIZE) -> None:
     wh.overwrite("live_feed", wh.stage(top, "live-feed"))
 
 
-def load_batch(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> None:
+def _first_begun(spark: SparkSession, wh: Warehouse, stream_id: str, batch_id: int) -> datetime:
+    """When this batch was begun for the first time; noted now if it never was."""
+    known = wh.read("stream_batches").where((F.col("stream_id") == stream_id) & (F.col("batch_id") == batch_id))
+    micros = known.agg(F.unix_micros(F.min("begun_at"))).first()[0]
+    if micros is not None:
+        return datetime.fromtimestamp(micros // 1_000_000, timezone.utc).replace(microsecond=micros % 1_000_000)
+    begun = datetime.now(timezone.utc)
+    wh.append("stream_batches", spark.createDataFrame([(stream_id, batch_id, begun)], STREAM_BATCHES))
+    return begun
+
+
+def load_batch(
+    spark: SparkSession, wh: Warehouse, batch: DataFrame, stream_id: str | None = None, batch_id: int | None = None
+) -> None:
     """Load one micro-batch of landing lines and update the report tables.
 
+    ``stream_id`` and ``batch_id`` name the batch, so that a repeated run of it is known as one.
+
     Batches of raw hour files carry no line numbers yet; they are taken directly on
     the batch's scan, where they increase down each file.
     """
     if "line_no" not in batch.columns:
         batch = batch.select("archive_file", F.monotonically_increasing_id().alias("line_no"), "line", "landed_at")
     hours = batch.select(J.archive_hour(F.col("archive_file")).alias("archive_hour")).distinct()
-    result = ingest_job.load(spark, wh, batch, hours, raise_on_failure=False, earliest_line_wins=True)
+    begun = None if stream_id is None or batch_id is None else _first_begun(spark, wh, stream_id, batch_id)
+    result = ingest_job.load(spark, wh, batch, hours, raise_on_failure=False, earliest_line_wins=True, logged_at=begun)
     _update_hourly_trend(wh, result.event_dates)
     _update_repo_stars(wh, result.event_dates)
     _update_live_feed(wh)
@@ -166,7 +193,9 @@ def start_ingest_stream(
     init_stream_tables(wh)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        load_batch(spark, wh, batch)
+        # The id is kept in the checkpoint: restarts have the same, a new checkpoint has another.
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load_batch(spark, wh, batch, stream_id, batch_id)
 
     writer = lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     if available_now:
