@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.llm import staging
@@ -43,12 +43,24 @@ def hilbert_index(cells: list[np.ndarray], bits: int = BITS) -> np.ndarray:
     return index
 
 
-def _ordinal(df: DataFrame, name: str) -> Column:
-    """The column as a number in the same order: strings by their first seven bytes."""
-    if dict(df.dtypes)[name] != "string":
-        return F.col(name).cast("double")
-    first = F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 7)), 14, "0")
-    return F.conv(first, 16, 10).cast("double")
+def _string_ranges(df: DataFrame, names: list[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
+    """Greatest value and first cell of each range of a string column, in order.
+
+    Spark sorts the distinct values into at most ``2**BITS`` ranges for all columns together. A range
+    starts at the share of rows before it, so frequent values take as much of the axis as of the rows."""
+    if not names:
+        return {}
+    pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("name"), F.col(f"`{n}`").alias("value")) for n in names]))
+    values = df.select(pairs.alias("p")).select("p.*").where("value is not null").groupBy("name", "value").count()
+    ranges = values.repartitionByRange(1 << BITS, "name", "value").withColumn("range", F.spark_partition_id())
+    found = ranges.groupBy("name", "range").agg(F.max("value").alias("last"), F.sum("count").alias("n")).collect()
+    out = {}
+    for name in names:
+        mine = sorted((r["range"], r["last"], r["n"]) for r in found if r["name"] == name)
+        n = np.array([m[2] for m in mine], np.int64)
+        cells = (np.cumsum(n) - n) * ((1 << BITS) - 2) // max(n.sum(), 1)
+        out[name] = np.array([m[1] for m in mine], object), cells
+    return out
 
 
 def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
@@ -62,23 +74,29 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int) -> DataFra
     """
     staging.prepare(df.sparkSession)
     df = df.drop(*ADDED)
-    numbers = [_ordinal(df, d) for d in dimensions]
+    strings = _string_ranges(df, [d for d in dimensions if dict(df.dtypes)[d] == "string"])
+    numbers = [d for d in dimensions if d not in strings]
     steps = [(i + 1) / (1 << BITS) for i in range((1 << BITS) - 2)]
-    cuts = df.select(*[n.alias(f"d{i}") for i, n in enumerate(numbers)]).agg(
-        *[F.percentile_approx(f"d{i}", steps, 10_000).alias(f"d{i}") for i in range(len(numbers))]
-    ).first()
+    cuts = df.agg(F.count(F.lit(1)), *[F.percentile_approx(F.col(f"`{d}`").cast("double"), steps, 10_000) for d in numbers]).first()
     # Repeated cuts stay: a frequent value then takes as much of the axis as of the rows.
-    edges = [np.array(c or [], dtype=float) for c in cuts]
+    edges = {d: np.array(c or [], dtype=float) for d, c in zip(numbers, cuts[1:], strict=True)}
+
+    def cells(name: str, values: pd.Series) -> np.ndarray:
+        if name in edges:
+            found = np.searchsorted(edges[name], values.to_numpy(float), side="left")
+        else:
+            last, first_cells = strings[name]
+            codes, distinct = pd.factorize(values)
+            places = np.searchsorted(last, np.asarray(distinct, object), side="left")
+            found = np.append(first_cells[places], 0)[codes]
+        return np.where(values.isna(), 0, 1 + found)
 
     @F.pandas_udf("long")
     def curve(values: pd.DataFrame) -> pd.Series:
-        cells = [
-            np.where(values[c].isna(), 0, 1 + np.searchsorted(e, values[c].to_numpy(float), side="left"))
-            for c, e in zip(values.columns, edges, strict=True)
-        ]
-        return pd.Series(hilbert_index(cells))
+        return pd.Series(hilbert_index([cells(d, values[f"d{i}"]) for i, d in enumerate(dimensions)]))
 
-    placed = df.withColumn("curve", curve(F.struct(*[n.alias(f"d{i}") for i, n in enumerate(numbers)])))
+    axes = [(F.col(f"`{d}`") if d in strings else F.col(f"`{d}`").cast("double")).alias(f"d{i}") for i, d in enumerate(dimensions)]
+    placed = df.withColumn("curve", curve(F.struct(*axes)))
     hashed = [F.col(f"`{c}`") for c, t in df.dtypes if "map" not in t and "variant" not in t]
     parts = max(shards, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ordered = (

@@ -48,3 +48,13 @@ def test_written_shards_read_back(spark, tmp_path):
     back = spark.read.parquet(str(tmp_path / "out"))
     assert back.where("shard = 3").agg({"n_chars": "min"}).first()[0] == 48
     assert back.count() == 64
+
+
+def test_strings_with_a_long_common_start_lie_apart(spark):
+    names = [f"common_crawl_{c}" for c in "abcdefgh"]
+    rows = [(i, names[i % 8] if i % 9 else None) for i in range(800)]
+    df = spark.createDataFrame(rows, "doc_id long, source string")
+    got = sharding.hilbert_shards(df, ["source"], 8).collect()
+    cells = {(r["source"], r["curve"]) for r in got}
+    assert len(cells) == len({c for _, c in cells}) == 9
+    assert [s for s, _ in sorted(cells, key=lambda c: c[1])] == [None, *names]
