@@ -27,8 +27,11 @@ SHARD_TOKENS = 1 << 21
 KNOWN_WORDS = 1_000_000
 #: Characters of text whose new words are tokenised together.
 TOGETHER = 1 << 20
-#: A word put between new words, so that one call of the tokenizer serves them all.
+#: A word put after each new word, so that one text brings the ids of ``IN_A_ROW`` of them.
 BETWEEN = "|"
+IN_A_ROW = 100
+#: A byte's kind: 1 for small ASCII letters, 2 for ASCII marks, else 0.
+KINDS = np.array([1 if 97 <= c <= 122 else 2 if 32 < c < 127 and not chr(c).isalnum() else 0 for c in range(256)], np.uint8)
 FORMAT = (
     "part int, number int, n_tokens long, doc_ids array<long>, lengths array<long>, "
     "zeros array<long>, planes array<binary>"
@@ -50,11 +53,12 @@ class WaveletMatrix:
         zeros, planes = [], []
         for digit in range(digits - 1, -1, -1):
             bit = (row >> digit & 1).astype(bool)
+            # Places are several times faster than masks, which stumble over random bits.
+            low, high = np.flatnonzero(~bit), np.flatnonzero(bit)
             packed = np.packbits(bit, bitorder="little").tobytes()
             planes.append(packed + bytes(-len(packed) % 8))
-            low = row[~bit]
             zeros.append(len(low))
-            row = np.concatenate((low, row[bit]))
+            row = np.concatenate((row[low], row[high]))
         return cls(len(ids), zeros, planes)
 
     def _rank(self, level: int, at: np.ndarray) -> np.ndarray:
@@ -103,15 +107,16 @@ class WaveletMatrix:
         for level in range(len(self.zeros) - 1, -1, -1):
             bit = np.unpackbits(self.words[level].view(np.uint8), count=self.n, bitorder="little").view(bool)
             up = np.empty_like(row)
-            up[~bit] = row[: self.zeros[level]]
-            up[bit] = row[self.zeros[level] :] | np.uint32(1 << (len(self.zeros) - 1 - level))
+            up[np.flatnonzero(~bit)] = row[: self.zeros[level]]
+            up[np.flatnonzero(bit)] = row[self.zeros[level] :] | np.uint32(1 << (len(self.zeros) - 1 - level))
             row = up
         return row
 
 
 class Encoder:
-    """Texts to ids as bytes. With ``by_word``, for tokenizers that drop white space and never
-    join across it, each word is tokenised once and remembered."""
+    """Texts to ids as bytes. With ``by_word``, for tokenizers that lower-case, drop white space
+    and never join across it or from a letter to a mark, each word is tokenised once and
+    remembered."""
 
     def __init__(self, tokenizer_file: str, by_word: bool):
         # Spark already runs a task on every core; threads of the tokenizer would compete with
@@ -121,6 +126,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.by_word = by_word
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {"": b""}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -129,15 +135,29 @@ class Encoder:
 
     def _learn(self, words: set[str]) -> None:
         plain = [w for w in words if BETWEEN not in w]
-        mark, joined = self._ids([BETWEEN, f" {BETWEEN} ".join(plain)])
-        cuts = 4 * np.flatnonzero(np.frombuffer(joined, np.uint32) == np.frombuffer(mark, np.uint32)[0]) if len(mark) == 4 else []
-        if len(cuts) == len(plain) - 1:
-            ends = [*cuts, len(joined)]
-            self.known.update((w, joined[a:b]) for w, a, b in zip(plain, [0, *(cuts + 4)], ends, strict=True))
+        rows = [f" {BETWEEN} ".join([*plain[i : i + IN_A_ROW], ""]) for i in range(0, len(plain), IN_A_ROW)]
+        mark, *found = self._ids([BETWEEN, *rows])
+        joined = b"".join(found)
+        ends = 4 * np.flatnonzero(np.frombuffer(joined, np.uint32) == np.frombuffer(mark, np.uint32)[0]) if len(mark) == 4 else []
+        if len(ends) == len(plain) > 0:
+            cuts = ends.tolist()
+            self.known.update((w, joined[a:b]) for w, a, b in zip(plain, [0, *(ends[:-1] + 4).tolist()], cuts, strict=True))
             words = words.difference(plain)
         alone = list(words)
         self.known.update(zip(alone, self._ids(alone), strict=True))
 
+    def _words(self, text: str) -> list[str]:
+        """Parts of a text that the tokenizer treats alike alone and together. Small letters and
+        marks split off leave fewer different words. Texts with special tokens, whose spelling
+        counts, or with combining accents, which join small letters only, are cut at spaces."""
+        data = text.encode().lower()
+        if b"\xcc" not in data and not any(s in data for s in self.special):
+            raw = np.frombuffer(data, np.uint8)
+            kinds = KINDS[raw]
+            marks = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
+            text = np.insert(raw, marks, 32).tobytes().decode()
+        return text.replace("\n", " ").split(" ")
+
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order."""
         if not self.by_word:
@@ -146,7 +166,7 @@ class Encoder:
         waiting: list[list[str]] = []
         size = 0
         for text in texts:
-            waiting.append((text or "").replace("\n", " ").split(" "))
+            waiting.append(self._words(text or ""))
             size += len(text or "")
             if size >= TOGETHER:
                 yield from self._looked_up(waiting)

@@ -27,6 +27,7 @@ def test_planes_answer_like_the_ids(n, top):
 def test_word_by_word_equals_whole_texts():
     rng = random.Random(4)
     pieces = ["the", "it's", "Straße", "ΣΑΣ", "é", "́x", "<|endoftext|>", " ", "\t", "\r\n", "\x85", "\x1c", "12", "|", "a|b", "漢字", "a_b***", "İ", "\U0001f600", " "]
+    pieces += ["H\u0331", "J", "\u030c", "<|ENDOFTEXT|>", "'S", "'", "$", "é.", "—", "don't,", "\u212a"]
     encoder = token_store.Encoder(TOKENIZER, by_word=True)
     for _ in range(500):
         texts = ["".join(rng.choice(pieces) + rng.choice(["", " ", "  ", "\n"]) for _ in range(rng.randint(0, 12))) for _ in range(4)]
