@@ -10,6 +10,7 @@ the shards as rows of Parquet files, so a lost task is simply written again.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -30,6 +31,8 @@ TOGETHER = 1 << 20
 #: A word put after each new word, so that one text brings the ids of ``IN_A_ROW`` of them.
 BETWEEN = "|"
 IN_A_ROW = 100
+#: Whether a word has only small letters that no normalising changes.
+LETTERS_ONLY = re.compile("[a-zà-öø-ÿ]+").fullmatch
 #: A byte's kind: 1 for small ASCII letters, 2 for ASCII marks, else 0.
 KINDS = np.array([1 if 97 <= c <= 122 else 2 if 32 < c < 127 and not chr(c).isalnum() else 0 for c in range(256)], np.uint8)
 FORMAT = (
@@ -52,13 +55,13 @@ class WaveletMatrix:
         row = ids.astype(np.uint16 if digits <= 16 else np.uint32)
         zeros, planes = [], []
         for digit in range(digits - 1, -1, -1):
-            bit = (row >> digit & 1).astype(bool)
+            bit = row & row.dtype.type(1 << digit) != 0
             # Places are several times faster than masks, which stumble over random bits.
             low, high = np.flatnonzero(~bit), np.flatnonzero(bit)
             packed = np.packbits(bit, bitorder="little").tobytes()
             planes.append(packed + bytes(-len(packed) % 8))
             zeros.append(len(low))
-            row = np.concatenate((row[low], row[high]))
+            row = np.concatenate((row.take(low), row.take(high)))
         return cls(len(ids), zeros, planes)
 
     def _rank(self, level: int, at: np.ndarray) -> np.ndarray:
@@ -114,35 +117,42 @@ class WaveletMatrix:
 
 
 class Encoder:
-    """Texts to ids as bytes. With ``by_word``, for tokenizers that lower-case, drop white space
-    and never join across it or from a letter to a mark, each word is tokenised once and
-    remembered."""
+    """Texts to ids as bytes. With ``by_word``, for byte-level tokenizers that lower-case, drop
+    white space and never join across it or from a letter to a mark, each word is tokenised
+    once and remembered."""
 
     def __init__(self, tokenizer_file: str, by_word: bool):
         # Spark already runs a task on every core; threads of the tokenizer would compete with
         # them, and cost more than they bring on batches of a few words.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        # Words of small letters need neither normalising nor splitting, which take half the time.
+        self.for_letters = Tokenizer.from_file(tokenizer_file)
+        self.for_letters.normalizer = normalizers.Sequence([])
+        bytes_only = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.for_letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), bytes_only])
         self.by_word = by_word
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {"": b""}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _ids(self, texts: list[str], tokenizer=None) -> list[bytes]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
 
     def _learn(self, words: set[str]) -> None:
-        plain = [w for w in words if BETWEEN not in w]
-        rows = [f" {BETWEEN} ".join([*plain[i : i + IN_A_ROW], ""]) for i in range(0, len(plain), IN_A_ROW)]
-        mark, *found = self._ids([BETWEEN, *rows])
-        joined = b"".join(found)
-        ends = 4 * np.flatnonzero(np.frombuffer(joined, np.uint32) == np.frombuffer(mark, np.uint32)[0]) if len(mark) == 4 else []
-        if len(ends) == len(plain) > 0:
-            cuts = ends.tolist()
-            self.known.update((w, joined[a:b]) for w, a, b in zip(plain, [0, *(ends[:-1] + 4).tolist()], cuts, strict=True))
-            words = words.difference(plain)
+        letters = [w for w in words if LETTERS_ONLY(w)]
+        others = [w for w in words.difference(letters) if BETWEEN not in w]
+        for some, tokenizer in ((letters, self.for_letters), (others, self.tokenizer)):
+            rows = [f" {BETWEEN} ".join([*some[i : i + IN_A_ROW], ""]) for i in range(0, len(some), IN_A_ROW)]
+            mark, *found = self._ids([BETWEEN, *rows], tokenizer)
+            joined = b"".join(found)
+            ends = 4 * np.flatnonzero(np.frombuffer(joined, np.uint32) == np.frombuffer(mark, np.uint32)[0]) if len(mark) == 4 else []
+            if len(ends) == len(some) > 0:
+                starts = [0, *(ends[:-1] + 4).tolist()]
+                self.known.update((w, joined[a:b]) for w, a, b in zip(some, starts, ends.tolist(), strict=True))
+                words = words.difference(some)
         alone = list(words)
         self.known.update(zip(alone, self._ids(alone), strict=True))
 
