@@ -5,7 +5,8 @@ the whole corpus. A randomised singular value decomposition of the passages, com
 sums over their rows, gives a latent space. Every window of every document is folded into
 that space and compared by cosine with all passages. Close windows are confirmed by the
 longest common subsequence of words with the item, and by that with the item's answer if
-the benchmark names one.
+the benchmark names one. Items of a few words, which windows cannot tell from chance, are
+searched as exact sequences of words.
 
 Items are searched in blocks of bounded size, so what each task holds does not grow with
 the benchmark; documents are read once for each block.
@@ -34,7 +35,7 @@ BLOCK = 2000
 #: Cosine from which a window is a candidate, and the shares of an item's and its answer's
 #: words that must occur in order.
 COSINE, COMMON, ANSWER = 0.5, 0.7, 0.6
-#: Shorter items cannot be told from chance and are never reported.
+#: Items with fewer words are searched verbatim.
 LEAST_WORDS = 8
 #: Words on either side of a window in which the words of an item of up to this length lie.
 NEARBY = 2 * WINDOW
@@ -116,6 +117,56 @@ class Index:
         return list(best.values())
 
 
+def _runs(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each place on."""
+    n = max(len(words) - length + 1, 0)
+    total = np.zeros(n, np.uint64)
+    for i in range(length):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
+    return total
+
+
+@dataclass
+class ShortItems:
+    """Items found only verbatim, and with their whole answer nearby if they name one: id,
+    length and hash of the words, length and hash of the answer's words."""
+
+    items: list[tuple[int, int, np.uint64, int, np.uint64]]
+
+    @classmethod
+    def of(cls, items: list[tuple[int, str, str | None]]) -> ShortItems:
+        found = []
+        for item_id, text, answer in items:
+            words, said = hash_words(text), hash_words(answer)
+            if 0 < len(words) < LEAST_WORDS:
+                whole = _runs(said, len(said))[0] if len(said) else np.uint64(0)
+                found.append((item_id, len(words), _runs(words, len(words))[0], len(said), whole))
+        return cls(found)
+
+    def search(self, words: np.ndarray) -> list[tuple[int, float, float, float | None]]:
+        sorted_runs: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+        def places(length: int, run: np.uint64) -> np.ndarray:
+            if length not in sorted_runs:
+                runs = _runs(words, length)
+                order = np.argsort(runs, kind="stable")
+                sorted_runs[length] = runs[order], order
+            runs, order = sorted_runs[length]
+            return order[np.searchsorted(runs, run) : np.searchsorted(runs, run, side="right")]
+
+        found = []
+        for item_id, length, run, answer_length, answer_run in self.items:
+            at = places(length, run)
+            if len(at) and answer_length:
+                said = places(answer_length, answer_run)
+                first = np.searchsorted(said, at - NEARBY - answer_length)
+                last = np.searchsorted(said, at + length + NEARBY, side="right")
+                at = at[last > first]
+            if len(at):
+                found.append((item_id, 1.0, 1.0, 1.0 if answer_length else None))
+        return found
+
+
 def _document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
     """In how many documents each term occurs, and the number of documents."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -167,7 +218,7 @@ def _latent_space(passages: DataFrame, terms: int, rank: int) -> np.ndarray:
 
 
 def build_index(docs: DataFrame, items: list[tuple[int, str, str | None]]) -> Index | None:
-    """Index one block of items (id, text, answer or none)."""
+    """Index the longer items (id, text, answer or none) of one block."""
     kept, owners, passages, whole = [], [], [], []
     for item_id, text, answer in items:
         words = hash_words(text)
@@ -211,8 +262,9 @@ def found_items(docs: DataFrame, benchmark: DataFrame) -> Column:
     and the shares of its words and of its answer's words found in order.
 
     ``benchmark`` has ``item_id``, ``text`` and, if it names them, ``answer``. The share of an
-    answer that is not named or has no words is null, and the item's words decide alone. Null and empty texts hold nothing, and null or very
-    short items are never found. Equal items are all reported. An empty table on either side
+    answer that is not named or has no words is null, and the item's words decide alone. Items of fewer than ``LEAST_WORDS`` words are found wherever
+    they stand word for word, so one common word as an item is found in most texts. Null and
+    empty texts hold nothing, and items without words are never found. Equal items are all reported. An empty table on either side
     gives empty lists.
     """
     spark = staging.prepare(docs.sparkSession)
@@ -221,15 +273,13 @@ def found_items(docs: DataFrame, benchmark: DataFrame) -> Column:
     columns, block = [], []
 
     def search_column(block: list) -> None:
-        index = build_index(docs, block)
-        if index is None:
-            return
-        shared = spark.sparkContext.broadcast(index)
+        indexes = [i for i in (build_index(docs, block), ShortItems.of(block)) if i is not None]
+        shared = spark.sparkContext.broadcast(indexes)
 
         @F.pandas_udf(FOUND)
         def search(texts: pd.Series) -> pd.Series:
             names = ("item_id", "cosine", "common", "answer")
-            return pd.Series([[dict(zip(names, f, strict=True)) for f in shared.value.search(w)] for w in hash_texts(texts)])
+            return pd.Series([[dict(zip(names, f, strict=True)) for i in shared.value for f in i.search(w)] for w in hash_texts(texts)])
 
         columns.append(search(F.col("text")))
 
@@ -238,5 +288,6 @@ def found_items(docs: DataFrame, benchmark: DataFrame) -> Column:
         if len(block) == BLOCK:
             search_column(block)
             block = []
-    search_column(block)
+    if block:
+        search_column(block)
     return reduce(F.concat, columns) if columns else F.array().cast(FOUND)

@@ -46,6 +46,7 @@ def test_finds_copies_and_rewordings_only(spark):
             words[at:at] = item
             want.add((d, d % 40))
         rows.append((d, " ".join(words)))
+    want |= {(d, 99) for d, t in rows if " the of " in f" {t} "}
     docs = documents(spark, rows + [(900, None), (901, "")])
     bench = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)] + [(98, None), (99, "the of")], "item_id long, text string")
     found = docs.select("doc_id", decontamination.found_items(docs, bench).alias("f")).selectExpr("doc_id", "inline(f)")
@@ -75,6 +76,17 @@ def test_short_last_sentences_do_not_decide_but_named_answers_do(spark):
     assert found(named) == {(d, i) for d, i in want if d % 10 == 0}
 
 
+def test_short_items_are_found_word_for_word(spark):
+    far = "so " * 300
+    docs = documents(spark, [(1, "Who wrote Emma? Jane Austen."), (2, f"Who wrote Emma? {far} Jane Austen"), (3, "who wrote, emma"),
+                             (4, "Who then wrote Emma? Jane Austen"), (5, "Jane Austen: who wrote Emma"), (6, "Emma"), (7, None)])
+    items = [(1, "Who wrote Emma?", "Jane Austen"), (2, "Who wrote Emma?", None), (3, "?!", None), (4, "Emma", " ")]
+    bench = spark.createDataFrame(items, "item_id long, text string, answer string")
+    rows = docs.select("doc_id", decontamination.found_items(docs, bench).alias("f")).selectExpr("doc_id", "inline(f)")
+    want = {(d, 1) for d in (1, 5)} | {(d, 2) for d in (1, 2, 3, 5)} | {(d, 4) for d in range(1, 7)}
+    assert {(r["doc_id"], r["item_id"]) for r in rows.collect()} == want
+
+
 def test_every_verbatim_item_in_the_tables_is_found(spark, small_dir):
     items = spark.read.parquet(f"{small_dir}/benchmark.parquet").collect()
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text").collect()
