@@ -96,3 +96,10 @@ def details_after_load(lines: DataFrame, stored_text: DataFrame, event_type_name
     new = unseen(first_lines(_landed(lines), [own.alias("detail")]), stored_text).where("detail is not null").select("detail.*")
     old = stored_raw_documents(stored_text).where(F.col("type") == event_type_name).select(detail_columns(event_type_name))
     return shaped_details(old.unionByName(new), event_type_name)
+
+
+def arrivals_after_load(lines: DataFrame, stored_text: DataFrame) -> DataFrame:
+    """When each event of :func:`raw_after_load` came in: a stored row when it was stored, a new
+    one when its file landed."""
+    new = unseen(first_lines(_landed(lines), [F.col("created_at"), F.col("landed_at").alias("arrived_at")]), stored_text)
+    return stored_text.select("id", "created_at", F.col("ingested_at").alias("arrived_at")).unionByName(new)

@@ -465,6 +465,8 @@ def _utc_wall_clock(statement: str, columns: tuple[str, ...]) -> str:
 
 _INSTANT_COLUMNS: dict[str, tuple[str, ...]] = {
     "archive_scan": ("archive_hour", "landed_at"),
+    "developer_sessions": ("session_start", "session_end"),
+    "trailing_24h_history": ("window_end",),
     "line_validation": ("archive_hour", "created_at"),
     "fact_sink_first_write": ("created_at",),
     "raw_replay_scan": ("created_at", "archive_hour"),
@@ -530,6 +532,44 @@ ORDER BY commit_count DESC, push_event_count DESC, latest_push_at DESC, repo_id
 LIMIT 100
 """
 
+SESSIONS_OF_DEVELOPERS = EVENT_TABLES + """
+, paused AS (
+    SELECT actor_id, repo_id, created_at,
+           created_at - lag(created_at) OVER (PARTITION BY actor_id ORDER BY created_at) > INTERVAL 30 MINUTES AS fresh
+    FROM facts WHERE actor_id IS NOT NULL
+),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY actor_id ORDER BY created_at) AS session FROM paused
+)
+SELECT actor_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS event_count,
+       count(DISTINCT repo_id) AS repo_count
+FROM numbered GROUP BY actor_id, session
+"""
+
+FIGURES_OF_TRAILING_DAYS = EVENT_TABLES + f"""
+, hourly AS (SELECT DISTINCT {_utc_hour('created_at')} AS hour FROM facts),
+ends AS (SELECT DISTINCT hour + to_hours(CAST(k AS INTEGER)) AS window_end FROM hourly, range(1, 25) t(k))
+SELECT window_end, count(*) AS event_count, count(DISTINCT actor_id) AS developer_count, count(DISTINCT repo_id) AS repo_count
+FROM ends JOIN facts ON created_at < window_end AND created_at >= window_end - INTERVAL 24 HOURS
+GROUP BY window_end
+"""
+
+COMPLETENESS_OF_DAYS = EVENT_TABLES + f"""
+, arrivals AS (
+    SELECT created_at, ingested_at AS arrived_at FROM raw_events
+    UNION ALL SELECT created_at, landed_at FROM new_raw
+),
+arrived AS (
+    SELECT {_utc_date('created_at')} AS event_date, {_utc_date('arrived_at')} AS arrival_date, count(*) AS arrived_count
+    FROM arrivals GROUP BY 1, 2
+)
+SELECT a.event_date, a.arrival_date, a.arrived_count,
+       sum(b.arrived_count) FILTER (WHERE b.arrival_date <= a.arrival_date) AS known_count,
+       sum(b.arrived_count) FILTER (WHERE b.arrival_date <= a.arrival_date) / sum(b.arrived_count) AS known_share
+FROM arrived a JOIN arrived b USING (event_date)
+GROUP BY ALL
+"""
+
 #: Report name -> statement, as written above.
 STATEMENTS: dict[str, str] = {
     "archive_scan": NON_BLANK_LINES,
@@ -571,6 +611,9 @@ STATEMENTS: dict[str, str] = {
     "name_history": NAMES_OVER_TIME,
     "repo_language_fill": LANGUAGES_FILLED,
     "developer_retention": RETURNING_DEVELOPERS,
+    "developer_sessions": SESSIONS_OF_DEVELOPERS,
+    "trailing_24h_history": FIGURES_OF_TRAILING_DAYS,
+    "daily_figures_completeness": COMPLETENESS_OF_DAYS,
 }
 
 #: Report name -> statement with instants as UTC wall-clock timestamps.

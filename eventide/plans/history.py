@@ -174,3 +174,87 @@ def developer_retention(events: DataFrame) -> DataFrame:
         "active_count",
         (F.col("active_count") / F.col("cohort_size")).alias("retention_rate"),
     )
+
+
+def developer_sessions(events: DataFrame) -> DataFrame:
+    """Each developer's events in sessions that end when nothing follows for 30 minutes.
+
+    Events of one half hour always share a session, so they are first summed up per half
+    hour and repository. A developer then has at most 48 half hours a day to put in order,
+    however many events a bot makes."""
+    half_hour = F.floor(F.unix_micros("created_at") / F.lit(1_800_000_000))
+    summed = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n").alias("n")]
+    by_repo = (
+        events.where("actor_id is not null")
+        .groupBy("actor_id", half_hour.alias("half_hour"), "repo_id")
+        .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"), F.count(F.lit(1)).alias("n"))
+    )
+    in_order = Window.partitionBy("actor_id").orderBy("half_hour")
+    pause = F.col("first_at") - F.lag("last_at").over(in_order)
+    starts = F.when(F.coalesce(pause > F.expr("interval 30 minutes"), F.lit(True)), F.col("first_at"))
+    sessions = (
+        by_repo.groupBy("actor_id", "half_hour")
+        .agg(*summed)
+        .withColumn("starts", starts)
+        .select("actor_id", "half_hour", F.last("starts", ignorenulls=True).over(in_order).alias("session_start"))
+    )
+    return (
+        by_repo.join(sessions, ["actor_id", "half_hour"])
+        .groupBy("actor_id", "session_start", "repo_id")
+        .agg(*summed)
+        .groupBy("actor_id", "session_start")
+        .agg(F.max("last_at").alias("session_end"), F.sum("n").alias("event_count"), F.count("repo_id").alias("repo_count"))
+    )
+
+
+def trailing_24h_history(events: DataFrame) -> DataFrame:
+    """Events, developers and repositories of the 24 hours before every full hour.
+
+    Nobody is counted 24 times over: a developer enters the count after an active hour and
+    leaves it a day later, or is taken over by the next active hour. Running totals of those
+    changes give the exact figures. What is put in order grows with the calendar only."""
+    whole = F.lit("event_count")
+    followed = F.array(
+        F.struct(whole.alias("figure"), F.lit(None).cast("bigint").alias("entity_id")),
+        F.struct(F.lit("developer_count").alias("figure"), F.col("actor_id").alias("entity_id")),
+        F.struct(F.lit("repo_count").alias("figure"), F.col("repo_id").alias("entity_id")),
+    )
+    all_events = F.col("figure") == whole
+    hours = (
+        events.select(F.date_trunc("hour", "created_at").alias("hour"), F.inline(followed))
+        .where(all_events | F.col("entity_id").isNotNull())
+        .groupBy("figure", "entity_id", "hour")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    next_active = F.lead("hour").over(Window.partitionBy("figure", "entity_id").orderBy("hour"))
+    day_later = F.col("hour") + F.expr("interval 24 hours")
+    counted = hours.select(
+        "figure",
+        "hour",
+        F.when(all_events, day_later).otherwise(F.least(day_later, next_active)).alias("until"),
+        F.when(all_events, F.col("n")).otherwise(F.lit(1)).alias("n"),
+    )
+    enters = F.struct(F.col("hour").alias("at"), F.col("n").alias("change"))
+    leaves = F.struct(F.col("until").alias("at"), (-F.col("n")).alias("change"))
+    figures = ["event_count", "developer_count", "repo_count"]
+    changes = counted.select("figure", F.inline(F.array(enters, leaves))).groupBy("at").agg(
+        *[F.coalesce(F.sum(F.when(F.col("figure") == f, F.col("change"))), F.lit(0)).alias(f) for f in figures]
+    )
+    by_time = Window.orderBy("at")
+    hour = F.expr("interval 1 hour")
+    totals = changes.select("at", F.lead("at").over(by_time).alias("until"), *[F.sum(f).over(by_time).alias(f) for f in figures])
+    # Between two changes every hour has the same figures.
+    return totals.where("event_count > 0").select(
+        F.explode(F.sequence(F.col("at") + hour, F.col("until"), hour)).alias("window_end"), *figures
+    )
+
+
+def daily_figures_completeness(arrivals: DataFrame) -> DataFrame:
+    """Per event date and arrival date: the events that came in, and how many of the date's
+    events were known by then. ``arrivals`` has ``created_at`` and ``arrived_at`` per event."""
+    arrived = arrivals.groupBy(
+        F.to_date("created_at").alias("event_date"), F.to_date("arrived_at").alias("arrival_date")
+    ).agg(F.count(F.lit(1)).alias("arrived_count"))
+    date = Window.partitionBy("event_date")
+    known = arrived.withColumn("known_count", F.sum("arrived_count").over(date.orderBy("arrival_date")))
+    return known.withColumn("known_share", F.col("known_count") / F.sum("arrived_count").over(date))

@@ -453,6 +453,18 @@ def developer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.developer_retention(_snap(spark, data_dir).events())
 
 
+def developer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.developer_sessions(_snap(spark, data_dir).events())
+
+
+def trailing_24h_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.trailing_24h_history(_snap(spark, data_dir).events())
+
+
+def daily_figures_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.daily_figures_completeness(_snap(spark, data_dir).arrivals())
+
+
 def payload_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.payload_field_catalog(_snap(spark, data_dir).raw())
 

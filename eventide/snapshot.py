@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import schemas, session
-from eventide.operators.first_write import details_after_load, facts_after_load, raw_after_load
+from eventide.operators.first_write import arrivals_after_load, details_after_load, facts_after_load, raw_after_load
 from eventide.sources import tables
 
 #: Reporting instant of the bundled archive snapshot (the metrics' "now").
@@ -70,6 +70,10 @@ class Snapshot:
         """E: the fact table, every row of R flattened."""
         return facts_after_load(self.lines, self.stored_raw)
 
+    def arrivals(self) -> DataFrame:
+        """When each event of R came in."""
+        return arrivals_after_load(self.lines, self.stored_raw)
+
     def details(self, event_type: str) -> DataFrame:
         """Detail rows extracted from R for one supported event type."""
         return details_after_load(self.lines, self.stored_raw, event_type)

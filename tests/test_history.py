@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -153,3 +153,31 @@ def test_catalog_lists_fields_at_every_depth(spark):
         (None, "a.b[]", "array"): (1, 3, 3),
         (None, "a.b[][]", "number"): (1, 3, 3),
     }
+
+
+def test_sessions_end_after_more_than_half_an_hour(spark):
+    minutes = [(1, 0, 7), (1, 30, 8), (1, 61, 7), (1, 61, None), (1, 89, 9), (1, 119, 9), (2, 10, None), (2, 10, None), (None, 5, 7)]
+    made = events(spark, [{"id": i, "actor_id": a, "repo_id": r, "created_at": at(1, m // 60, m % 60)} for i, (a, m, r) in enumerate(minutes)])
+    got = sorted(tuple(r.values()) for r in rows(history.developer_sessions(made)))
+    assert got == [(1, at(1, 0), at(1, 0, 30), 2, 2), (1, at(1, 1, 1), at(1, 1, 59), 4, 2), (2, at(1, 0, 10), at(1, 0, 10), 2, 0)]
+
+
+def test_trailing_days_count_everybody_once(spark):
+    times = [(at(1, 0), 1, 1), (at(1, 0, 59), 1, 2), (at(1, 5), 1, None), (at(2, 4, 1), 2, 1), (at(5, 0), None, None)]
+    made = events(spark, [{"id": i, "actor_id": a, "repo_id": r, "created_at": t} for i, (t, a, r) in enumerate(times)])
+    want = {}
+    for hour in range(24 * 8):
+        end = at(1) + timedelta(hours=hour)
+        held = [(a, r) for t, a, r in times if end - timedelta(hours=24) <= t < end]
+        if held:
+            want[end] = (len(held), len({a for a, _ in held} - {None}), len({r for _, r in held} - {None}))
+    got = {r["window_end"]: (r["event_count"], r["developer_count"], r["repo_count"]) for r in rows(history.trailing_24h_history(made))}
+    assert got == want
+
+
+def test_days_become_complete_as_events_arrive(spark):
+    days = [(1, 1), (1, 1), (1, 3), (1, 2), (2, 1)]
+    made = spark.createDataFrame([(at(e, 23), at(a, 1)) for e, a in days], "created_at timestamp, arrived_at timestamp")
+    got = sorted(tuple(r.values()) for r in rows(history.daily_figures_completeness(made)))
+    first, second, third = (date(2024, 1, d) for d in (1, 2, 3))
+    assert got == [(first, first, 2, 2, 0.5), (first, second, 1, 3, 0.75), (first, third, 1, 4, 1.0), (second, first, 1, 1, 1.0)]
