@@ -39,14 +39,16 @@ def _as_datetime(as_of) -> datetime | None:
 
 class Tables:
     """Warehouse tables and, if given, landing lines as report inputs, with partition bounds
-    for windows. Without ``as_of`` each report takes the time at which it is read. ``live``
+    for windows. ``checked`` are the lines as :func:`~eventide.plans.landing.checked_lines` gives
+    them. Without ``as_of`` each report takes the time at which it is read. ``live``
     tables show what is stored then, others what is stored now."""
 
-    def __init__(self, wh: Warehouse, as_of=None, lines: DataFrame | None = None, live: bool = True):
+    def __init__(self, wh: Warehouse, as_of=None, lines: DataFrame | None = None, live: bool = True, checked: DataFrame | None = None):
         self.wh = wh
         self.live = live
         self.as_of = _as_datetime(as_of)
         self.lines = lines
+        self.checked = checked if checked is not None else lines
 
     def _recent(self, df: DataFrame, days: int = 2) -> DataFrame:
         return df.where(F.col("event_date") >= F.date_sub(F.to_date(instant(self.as_of)), days))
@@ -123,11 +125,11 @@ REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
 
 #: Reports that also read the landing lines.
 LANDING_REPORTS: dict[str, Callable[[Tables], DataFrame]] = {
-    "duplicate_event_report": lambda t: landing.duplicate_event_report(t.lines, t.raw()),
-    "late_event_report": lambda t: landing.late_event_report(t.lines),
+    "duplicate_event_report": lambda t: landing.duplicate_event_report(t.checked, t.raw()),
+    "late_event_report": lambda t: landing.late_event_report(t.checked),
     "ingest_lag_monitor": lambda t: landing.ingest_lag_monitor(t.lines, t.log()),
-    "missing_hour_report": lambda t: landing.missing_hour_report(t.wh.spark, t.lines, t.log(), *t.span()),
-    "redelivery_diff": lambda t: landing.redelivery_diff(t.lines, t.raw().withColumnRenamed("raw_event", "doc")),
+    "missing_hour_report": lambda t: landing.missing_hour_report(t.wh.spark, t.checked, t.log(), *t.span()),
+    "redelivery_diff": lambda t: landing.redelivery_diff(t.checked, t.raw().withColumnRenamed("raw_event", "doc")),
 }
 
 
@@ -291,7 +293,8 @@ def refresh(spark: SparkSession, wh: Warehouse, lines: DataFrame, as_of=None) ->
     else:
         incremental_refresh(spark, wh)
     register_views(spark, wh, as_of)
-    tables = Tables(wh, as_of or datetime.now(timezone.utc), lines)
+    checked = wh.stage(landing.checked_lines(lines), "checked-lines")
+    tables = Tables(wh, as_of or datetime.now(timezone.utc), lines, checked=checked)
     stamp = instant(tables.as_of)
     counts = spark.createDataFrame([], "report string, row_count long, as_of timestamp")
     for name, plan in (REPORTS | STORED_REPORTS | LANDING_REPORTS).items():
@@ -299,4 +302,5 @@ def refresh(spark: SparkSession, wh: Warehouse, lines: DataFrame, as_of=None) ->
         plan(tables).withColumn("as_of", stamp).write.mode("overwrite").parquet(path)
         written = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
         counts = counts.union(written.select(F.lit(name), "row_count", stamp))
+    wh.release_staging()
     return counts
