@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import schemas
-from eventide.operators.projection import detail_rows
+from eventide.operators.projection import detail_columns, shaped_details
 from eventide.sinks.warehouse import Warehouse
 
 
@@ -53,7 +53,9 @@ def backfill(
     if unknown:
         raise ValueError(f"unsupported event types: {unknown}")
     raw = wh.read("raw_events").withColumnRenamed("raw_event", "doc")
-    rows = wh.stage(replay_scan(raw, chosen, limit).select("id", "type", "created_at", "doc"), "replay")
+    # Each row holds the details of its own type only; its document, many times as large, stays behind.
+    details = [F.when(F.col("type") == t, F.struct(*detail_columns(t))).alias(t) for t in chosen]
+    rows = wh.stage(replay_scan(raw, chosen, limit).select("id", "type", *details), "replay")
 
     orphans = rows.join(wh.read("events").select("id"), "id", "left_anti")
     if orphans.limit(1).count() > 0:
@@ -61,7 +63,8 @@ def backfill(
 
     for event_type in chosen:
         table, _ = schemas.DETAIL_TABLES[event_type]
-        upsert_by_event_id(wh, table, detail_rows(rows, event_type))
+        own = rows.where(F.col("type") == event_type).select(f"{event_type}.*")
+        upsert_by_event_id(wh, table, shaped_details(own, event_type))
     per_type = rows.groupBy("type").agg(F.count(F.lit(1)).alias("rows_written"))
     names = spark.range(1).select(F.explode(F.array(*[F.lit(t) for t in schemas.SUPPORTED_TYPES])).alias("event_type"))
     counts = names.join(
