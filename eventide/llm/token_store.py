@@ -16,6 +16,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,8 +28,8 @@ from eventide.llm import staging
 SHARD_TOKENS = 1 << 21
 #: Words whose ids a tokenizing process remembers.
 KNOWN_WORDS = 1_000_000
-#: Characters of text whose new words are tokenised together.
-TOGETHER = 1 << 20
+#: Characters of text whose words are looked up, and tokenised if new, together.
+TOGETHER = 1 << 22
 #: A word put after each new word, so that one text brings the ids of ``IN_A_ROW`` of them.
 BETWEEN = "|"
 IN_A_ROW = 100
@@ -156,43 +158,56 @@ class Encoder:
         alone = list(words)
         self.known.update(zip(alone, self._ids(alone), strict=True))
 
-    def _words(self, text: str) -> list[str]:
-        """Parts of a text that the tokenizer treats alike alone and together. Small letters and
-        marks split off leave fewer different words. Texts with special tokens, whose spelling
-        counts, or with combining accents, which join small letters only, are cut at spaces."""
+    def _spaced(self, text: str) -> str:
+        """A text with spaces between parts that the tokenizer treats alike alone and together. Small
+        letters and marks split off leave fewer different words. Texts with special tokens, whose
+        spelling counts, or with combining accents, which join small letters only, are cut at spaces."""
         data = text.encode().lower()
         if b"\xcc" not in data and not any(s in data for s in self.special):
             raw = np.frombuffer(data, np.uint8)
             kinds = KINDS[raw]
             marks = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
             text = np.insert(raw, marks, 32).tobytes().decode()
-        return text.replace("\n", " ").split(" ")
+        return text.replace("\n", " ")
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order."""
         if not self.by_word:
             yield from (self._ids([text or ""])[0] for text in texts)
             return
-        waiting: list[list[str]] = []
+        waiting: list[str] = []
         size = 0
         for text in texts:
-            waiting.append(self._words(text or ""))
+            waiting.append(self._spaced(text or ""))
             size += len(text or "")
             if size >= TOGETHER:
                 yield from self._looked_up(waiting)
                 waiting, size = [], 0
         yield from self._looked_up(waiting)
 
-    def _looked_up(self, texts: list[list[str]]) -> Iterator[bytes]:
-        words = set().union(*texts)
-        new = words.difference(self.known)
+    def _looked_up(self, texts: list[str]) -> Iterator[bytes]:
+        """Each different word is looked up once; its ids are then copied to all its places."""
+        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        coded = split.values.dictionary_encode()
+        words, places = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        found = list(map(self.known.get, words))
+        new = {w for w, ids in zip(words, found, strict=True) if ids is None}
         if len(self.known) + len(new) > KNOWN_WORDS:
             self.known = {"": b""}
-            new = words - {""}
+            new = set(words) - {""}
         if new:
             self._learn(new)
-        for text in texts:
-            yield b"".join(map(self.known.__getitem__, text))
+            found = [self.known[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(lengths) - lengths
+        n = lengths[places]
+        ends = np.concatenate(([0], np.cumsum(n)))
+        source = np.repeat(starts[places] - ends[:-1], n)
+        source += np.arange(len(source))
+        ids = np.frombuffer(b"".join(found), np.uint32)[source]
+        cuts = ends[split.offsets.to_numpy()].tolist()
+        for start, end in zip(cuts, cuts[1:]):
+            yield ids[start:end].tobytes()
 
 
 _encoders: dict[tuple[str, bool], Encoder] = {}

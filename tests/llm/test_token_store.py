@@ -43,6 +43,26 @@ def test_forgetting_words_changes_nothing(monkeypatch):
     assert list(by_word.encode(texts)) == list(whole.encode(texts))
 
 
+def test_each_different_word_is_looked_up_once():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *args):
+            self.asked += 1
+            return super().get(*args)
+
+        def __getitem__(self, word):
+            self.asked += 1
+            return super().__getitem__(word)
+
+    encoder = token_store.Encoder(TOKENIZER, by_word=True)
+    texts = ["cat dog " * 5000, "dog cat"]
+    before = list(encoder.encode(texts))
+    encoder.known = Counted(encoder.known)
+    assert list(encoder.encode(texts)) == before == list(token_store.Encoder(TOKENIZER, by_word=False).encode(texts))
+    assert 0 < encoder.known.asked <= 3
+
+
 def test_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(token_store, "SHARD_TOKENS", 300)
     rng = random.Random(1)
