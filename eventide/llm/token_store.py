@@ -9,6 +9,7 @@ the shards as rows of Parquet files, so a lost task is simply written again.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import zlib
@@ -17,7 +18,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,9 +34,12 @@ TOGETHER = 1 << 22
 BETWEEN = "|"
 IN_A_ROW = 100
 #: Whether a word has only small letters that no normalising changes.
-LETTERS_ONLY = re.compile("[a-zà-öø-ÿ]+").fullmatch
+LETTERS_ONLY = re.compile("[a-zß-öø-ÿ]+").fullmatch
+#: Every byte with ASCII white space as a space; also with ASCII letters small.
+SPACES = bytes(32 if 9 <= c <= 13 else c for c in range(256))
+SMALL = SPACES.lower()
 #: A byte's kind: 1 for small ASCII letters, 2 for ASCII marks, else 0.
-KINDS = np.array([1 if 97 <= c <= 122 else 2 if 32 < c < 127 and not chr(c).isalnum() else 0 for c in range(256)], np.uint8)
+KINDS = bytes(1 if 97 <= c <= 122 else 2 if 32 < c < 127 and not chr(c).isalnum() else 0 for c in range(256))
 FORMAT = (
     "part int, number int, n_tokens long, doc_ids array<long>, lengths array<long>, "
     "zeros array<long>, planes array<binary>"
@@ -108,14 +111,14 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in order, rebuilt from the lowest plane upwards."""
-        row = np.zeros(self.n, np.uint32)
+        row = np.zeros(self.n, np.uint16 if len(self.zeros) <= 16 else np.uint32)
         for level in range(len(self.zeros) - 1, -1, -1):
             bit = np.unpackbits(self.words[level].view(np.uint8), count=self.n, bitorder="little").view(bool)
             up = np.empty_like(row)
             up[np.flatnonzero(~bit)] = row[: self.zeros[level]]
-            up[np.flatnonzero(bit)] = row[self.zeros[level] :] | np.uint32(1 << (len(self.zeros) - 1 - level))
+            up[np.flatnonzero(bit)] = row[self.zeros[level] :] | row.dtype.type(1 << (len(self.zeros) - 1 - level))
             row = up
-        return row
+        return row.astype(np.uint32)
 
 
 class Encoder:
@@ -130,71 +133,104 @@ class Encoder:
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        # Words of small letters need neither normalising nor splitting, which take half the time.
+        # Words of small letters need neither normalising nor splitting, which take half the time,
+        # if their last tokens can be told by a suffix.
         self.for_letters = Tokenizer.from_file(tokenizer_file)
         self.for_letters.normalizer = normalizers.Sequence([])
-        bytes_only = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.for_letters.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), bytes_only])
+        self.for_letters.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(BETWEEN)
+        spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {i: spelled(chr(i))[0][0] for i in range(ord("ß"), ord("ÿ") + 1)}
+        vocabulary = self.tokenizer.get_vocab()
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.is_last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self.by_word = by_word
         self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str], tokenizer=None) -> list[bytes]:
         found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
 
     def _learn(self, words: set[str]) -> None:
-        letters = [w for w in words if LETTERS_ONLY(w)]
-        others = [w for w in words.difference(letters) if BETWEEN not in w]
-        for some, tokenizer in ((letters, self.for_letters), (others, self.tokenizer)):
-            rows = [f" {BETWEEN} ".join([*some[i : i + IN_A_ROW], ""]) for i in range(0, len(some), IN_A_ROW)]
-            mark, *found = self._ids([BETWEEN, *rows], tokenizer)
-            joined = b"".join(found)
-            ends = 4 * np.flatnonzero(np.frombuffer(joined, np.uint32) == np.frombuffer(mark, np.uint32)[0]) if len(mark) == 4 else []
-            if len(ends) == len(some) > 0:
-                starts = [0, *(ends[:-1] + 4).tolist()]
-                self.known.update((w, joined[a:b]) for w, a, b in zip(some, starts, ends.tolist(), strict=True))
-                words = words.difference(some)
+        letters = [w for w in words if LETTERS_ONLY(w)] if self.is_last.any() else []
+        rows = [BETWEEN.join(letters[i : i + IN_A_ROW]).translate(self.spelling) for i in range(0, len(letters), IN_A_ROW)]
+        ids = np.frombuffer(b"".join(self._ids(rows, self.for_letters)), np.uint32)
+        words = words.difference(self._keep(letters, ids, np.flatnonzero(self.is_last[ids]) + 1, 0))
+        others = [w for w in words if BETWEEN not in w]
+        rows = [f" {BETWEEN} ".join([*others[i : i + IN_A_ROW], ""]) for i in range(0, len(others), IN_A_ROW)]
+        mark, *found = self._ids([BETWEEN, *rows])
+        ids = np.frombuffer(b"".join(found), np.uint32)
+        if len(mark) == 4:
+            words = words.difference(self._keep(others, ids, np.flatnonzero(ids == np.frombuffer(mark, np.uint32)[0]), 1))
         alone = list(words)
         self.known.update(zip(alone, self._ids(alone), strict=True))
 
-    def _spaced(self, text: str) -> str:
-        """A text with spaces between parts that the tokenizer treats alike alone and together. Small
-        letters and marks split off leave fewer different words. Texts with special tokens, whose
-        spelling counts, or with combining accents, which join small letters only, are cut at spaces."""
-        data = text.encode().lower()
-        if b"\xcc" not in data and not any(s in data for s in self.special):
-            raw = np.frombuffer(data, np.uint8)
-            kinds = KINDS[raw]
-            marks = np.flatnonzero((kinds[:-1] == 1) & (kinds[1:] == 2)) + 1
-            text = np.insert(raw, marks, 32).tobytes().decode()
-        return text.replace("\n", " ")
+    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, between: int) -> list[str]:
+        """Remember the words' ids, with some ``between`` them, if each word has an end; the words kept."""
+        if len(ends) != len(words):
+            return []
+        joined, ends = ids.tobytes(), 4 * ends
+        starts = [0, *(ends[:-1] + 4 * between).tolist()]
+        self.known.update((w, joined[a:b]) for w, a, b in zip(words, starts, ends.tolist()))
+        return words
+
+    def _as_written(self, text: bytes) -> bool:
+        """Whether a text's capitals and marks must stay: it has special tokens, whose spelling
+        counts, or combining accents, which join small letters only."""
+        small = text.lower()
+        return b"\xcc" in small or b"\xcd" in small or any(s in small for s in self.special)
+
+    def _words(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut at white space, and how many words come before each text and before the
+        end. Letters are made small, and marks after them cut off, where the tokenizer treats that
+        alike: it leaves fewer different words."""
+        small = bytearray().join(texts).translate(SMALL)
+        row, kinds = np.frombuffer(small, np.uint8), np.frombuffer(small.translate(KINDS), np.uint8)
+        bounds = np.cumsum([0, *map(len, texts)])
+        latin = np.flatnonzero(row[:-1] == 0xC3) + 1  # The second bytes of À to ÿ.
+        letter = row[latin]
+        kinds[latin] = (letter != 0x97) & (letter != 0xB7)  # All but × and ÷.
+        row[latin] += np.where((letter < 0x9F) & (letter != 0x97), np.uint8(32), np.uint8(0))
+        for i, text in enumerate(texts):
+            if self._as_written(text):
+                here = slice(bounds[i], bounds[i + 1])
+                row[here], kinds[here] = np.frombuffer(text.translate(SPACES), np.uint8), 0
+        solid = row != 32
+        first = np.ones(len(row) + 1, bool)
+        first[1:-1] = ~solid[:-1] | (kinds[:-1] == 1) & (kinds[1:] == 2)
+        first[bounds] = True
+        kept = np.flatnonzero(solid)
+        starts = np.flatnonzero(first[kept])
+        offsets = np.append(starts, len(kept))
+        words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(row[kept]))
+        return words, np.searchsorted(starts, np.searchsorted(kept, bounds))
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order."""
         if not self.by_word:
             yield from (self._ids([text or ""])[0] for text in texts)
             return
-        waiting: list[str] = []
+        waiting: list[bytes] = []
         size = 0
         for text in texts:
-            waiting.append(self._spaced(text or ""))
-            size += len(text or "")
+            waiting.append((text or "").encode())
+            size += len(waiting[-1])
             if size >= TOGETHER:
                 yield from self._looked_up(waiting)
                 waiting, size = [], 0
         yield from self._looked_up(waiting)
 
-    def _looked_up(self, texts: list[str]) -> Iterator[bytes]:
+    def _looked_up(self, texts: list[bytes]) -> Iterator[bytes]:
         """Each different word is looked up once; its ids are then copied to all its places."""
-        split = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
-        coded = split.values.dictionary_encode()
+        split, bounds = self._words(texts)
+        coded = split.dictionary_encode()
         words, places = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
         found = list(map(self.known.get, words))
         new = {w for w, ids in zip(words, found, strict=True) if ids is None}
         if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {"": b""}
-            new = set(words) - {""}
+            self.known = {}
+            new = set(words)
         if new:
             self._learn(new)
             found = [self.known[w] if ids is None else ids for w, ids in zip(words, found, strict=True)]
@@ -205,12 +241,16 @@ class Encoder:
         source = np.repeat(starts[places] - ends[:-1], n)
         source += np.arange(len(source))
         ids = np.frombuffer(b"".join(found), np.uint32)[source]
-        cuts = ends[split.offsets.to_numpy()].tolist()
+        cuts = ends[bounds].tolist()
         for start, end in zip(cuts, cuts[1:]):
             yield ids[start:end].tobytes()
 
 
-_encoders: dict[tuple[str, bool], Encoder] = {}
+@functools.cache
+def encoder(tokenizer_file: str, by_word: bool) -> Encoder:
+    """The process's encoder. Tasks reach it by this function's name: a variable of this module
+    that their own code used would be copied to each of them, empty."""
+    return Encoder(tokenizer_file, by_word)
 
 
 def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
@@ -222,8 +262,6 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word:
     staging.prepare(docs.sparkSession)
 
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoders.setdefault((tokenizer_file, by_word), None) or Encoder(tokenizer_file, by_word)
-        _encoders[tokenizer_file, by_word] = encoder
         part, number, end = TaskContext.get().partitionId(), 0, np.uint32(end_id).tobytes()
         names: list = []
         texts: list[bytes] = []
@@ -235,7 +273,7 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word:
             return pd.DataFrame([row], columns=["part", "number", "n_tokens", "doc_ids", "lengths", "zeros", "planes"])
 
         for batch in batches:
-            for doc_id, ids in zip(batch["id"], encoder.encode(batch["text"]), strict=True):
+            for doc_id, ids in zip(batch["id"], encoder(tokenizer_file, by_word).encode(batch["text"]), strict=True):
                 names.append(int(doc_id) if doc_id else None)
                 texts.append(ids + end)
                 size += len(texts[-1]) // 4

@@ -2,9 +2,12 @@ import os
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext, cloudpickle
 
 from eventide.llm import token_store
 from tests.llm.helpers import documents
@@ -35,6 +38,28 @@ def test_word_by_word_equals_whole_texts():
         assert [np.frombuffer(ids, np.uint32).tolist() for ids in encoder.encode(texts)] == whole
 
 
+def test_accented_capitals_and_marks():
+    rng = random.Random(5)
+    pieces = ["É", "À", "Þ", "×", "÷", "ß", "ÿ", "Ÿ", "a", "T", "T\u0344", "É\u0301", ",", "'s", "|", "1", "\t", "\x0b", "\x1f", "\xa0", "<|endoftext|>"]
+    encoder = token_store.Encoder(TOKENIZER, by_word=True)
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 9))) for _ in range(4000)]
+    whole = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, np.uint32).tolist() for ids in encoder.encode(texts)] == whole
+
+
+def test_tasks_of_a_process_share_an_encoder(spark, tmp_path, monkeypatch):
+    docs, sent, loaded = documents(spark, [(1, "cat")]), [], []
+    send, load = type(docs).mapInPandas, token_store.Encoder.__init__
+    monkeypatch.setattr(type(docs), "mapInPandas", lambda df, task, schema: sent.append(cloudpickle.dumps(task)) or send(df, task, schema))
+    token_store.write(docs, str(tmp_path / "t"), TOKENIZER, end_id=1, by_word=True)
+    monkeypatch.setattr(token_store.Encoder, "__init__", lambda self, *given: loaded.append(given) or load(self, *given))
+    monkeypatch.setattr(TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    for _ in range(2):
+        task = cloudpickle.loads(sent[0])
+        assert len(list(task(iter([pd.DataFrame({"id": ["1"], "text": ["cat"]})])))) == 1
+    assert len(loaded) <= 1
+
+
 def test_forgetting_words_changes_nothing(monkeypatch):
     monkeypatch.setattr(token_store, "KNOWN_WORDS", 5)
     monkeypatch.setattr(token_store, "TOGETHER", 8)
